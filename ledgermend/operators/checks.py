@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgermend.schemas import ACCOUNTS, ITEM_STATES, JOB_STATUSES, PAYMENT_STATUSES
+from ledgermend.schemas import ACCOUNTS, ITEM_STATES, JOB_STATUSES, PAYMENT_STATUSES, TABLE_SCHEMAS
 
 
 def distinct_payments(payments: DataFrame) -> DataFrame:
@@ -242,3 +242,6 @@ UNION
 SELECT DISTINCT 'item_payment', job_id || ':' || payment_id, payment_id
 FROM repair_items i WHERE NOT EXISTS (SELECT 1 FROM payments p WHERE p.payment_id = i.payment_id)
 """
+
+
+CONSTRAINT_VIOLATIONS_SQL = constraint_violations_sql({name: TABLE_SCHEMAS[name].fieldNames() for name in RULES})

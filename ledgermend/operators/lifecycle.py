@@ -21,6 +21,7 @@ from ledgermend.functions.keys import natural_uuid
 from ledgermend.functions.pricing import bps_valid, fee_due
 from ledgermend.operators.checks import distinct_payments
 from ledgermend.schemas import PAYMENT_COLUMNS
+from ledgermend.session import ship_package
 
 MAX_BPS = 10_000
 
@@ -217,6 +218,7 @@ def fold_commands(commands: DataFrame, seed: DataFrame | None = None) -> DataFra
     ``payment_id`` and a sort within each partition bring each payment's rows together in
     order; exact repeats of a command end up adjacent and are skipped.
     """
+    ship_package(commands.sparkSession)
     rows = command_rows(commands)
     if seed is not None:
         rows = rows.unionByName(seed_rows(seed))

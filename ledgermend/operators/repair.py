@@ -237,3 +237,11 @@ SELECT i.job_id, i.payment_id,
 FROM repair_items i LEFT JOIN (SELECT DISTINCT * FROM payments) p ON p.payment_id = i.payment_id
 WHERE i.state = 'ROLLED_BACK'
 """
+
+
+def items_after(items: DataFrame, outcomes: DataFrame, job_id: str) -> DataFrame:
+    """Every item, the job's items carrying the state ``outcomes`` gives them."""
+    states = outcomes.filter(F.col("job_id") == F.lit(job_id)).select(
+        "job_id", "payment_id", F.col("state").alias("_after"))
+    return (items.join(states, ["job_id", "payment_id"], "left")
+            .withColumn("state", F.coalesce(F.col("_after"), F.col("state"))).drop("_after"))

@@ -55,3 +55,31 @@ def fresh_dir(spark: SparkSession, label: str, parent: str | None = None) -> str
     """A new, unused folder for one run's outputs under ``parent`` or the shared root."""
     base = (parent or shared_root(spark)).rstrip("/")
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers, once per application.
+
+    Jobs with Python stages (the lifecycle fold, the database write-back) need it on every
+    executor. When the package was not installed there or passed with ``--py-files``, a zip
+    of it is added to the application's files, which Spark copies to each executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="ledgermend-code-"), "ledgermend.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
+        for folder, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    path = os.path.join(folder, name)
+                    bundle.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
