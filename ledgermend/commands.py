@@ -326,3 +326,112 @@ def dry_run_proof(spark: SparkSession, data_dir: str, job_id: str | None = None)
         raise repair.RepairRefused(f"job {job} is not a dry run: its run was not refused")
     # Nothing was written, so the snapshot after the attempt is the snapshot before it.
     return jobs.dry_run_proof(t.payments, t.payments, t.audit_log, t.repair_jobs, job_id)
+
+
+# Workflows that write: each run gets a fresh work folder under the cluster's shared folder.
+
+def open_store(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> "store_mod.RepairStore":
+    from ledgermend.plans import store as store_mod
+    from ledgermend.session import fresh_dir
+
+    return store_mod.RepairStore(spark, data_dir, work_dir or fresh_dir(spark, "repair"))
+
+
+def repair_plan_create(spark: SparkSession, data_dir: str, bad_config: str = BAD_CONFIG,
+                       target_bps: int = TARGET_BPS, partitions: int = PARTITIONS, job_id: str | None = None,
+                       dry_run: bool = False, work_dir: str | None = None) -> DataFrame:
+    """Plan and persist the corrections; returns the stored plan's items with flat images."""
+    from ledgermend.plans import store as store_mod
+
+    store = open_store(spark, data_dir, work_dir)
+    job = job_id or default_plan_job_id(bad_config, target_bps, partitions)
+    stored = store_mod.create_plan(store, job, bad_config, target_bps, partitions, dry_run)
+    return planning.flat_items(stored)
+
+
+def repair_run(spark: SparkSession, data_dir: str, job_id: str | None = None, worker: str = "spark",
+               work_dir: str | None = None) -> DataFrame:
+    """Run the job's pending items and write everything that follows; returns the stored outcomes."""
+    from ledgermend.plans import store as store_mod
+
+    store = open_store(spark, data_dir, work_dir)
+    job = default_job(store.base, job_id)
+    return store_mod.run_job(store, job, worker).outcomes
+
+
+def repair_resume(spark: SparkSession, data_dir: str, job_id: str | None = None, stale_after_ms: int = 2000,
+                  worker: str = "spark-resume", work_dir: str | None = None) -> DataFrame:
+    """Release stale claims and finish the job's unfinished items; returns their stored outcomes."""
+    from ledgermend.plans import store as store_mod
+
+    store = open_store(spark, data_dir, work_dir)
+    job = default_job(store.base, job_id)
+    return store_mod.run_job(store, job, worker, resume=True, stale_after_ms=stale_after_ms).outcomes
+
+
+def followup_plan(spark: SparkSession, data_dir: str, job_id: str | None = None, new_job_id: str | None = None,
+                  partitions: int = PARTITIONS, work_dir: str | None = None) -> DataFrame:
+    """Resume the run, then plan what is still wrong as a new job; returns the new plan's items."""
+    from ledgermend.plans import store as store_mod
+
+    store = open_store(spark, data_dir, work_dir)
+    job = default_job(store.base, job_id)
+    store_mod.run_job(store, job, "spark-resume", resume=True)
+    header = store.jobs().filter(F.col("job_id") == F.lit(job)).collect()[0]
+    new_job = new_job_id or natural_uuid_text("followup", job)
+    stored = store_mod.create_plan(store, new_job, header["bad_config_version"], header["target_fee_bps"],
+                                   partitions)
+    return planning.flat_items(stored)
+
+
+def affected_discovery_export(spark: SparkSession, data_dir: str, bad_config: str = BAD_CONFIG,
+                              output_path: str | None = None, metrics_path: str | None = None) -> DataFrame:
+    """Export the affected payments as a Parquet review copy with count metrics; returns the copy."""
+    from ledgermend.session import fresh_dir
+    from ledgermend.sources import export
+
+    out = output_path or fresh_dir(spark, "affected")
+    t = _t(spark, data_dir)
+    export.affected_export(lineage.discover_affected(t.payments, t.record_lineage, bad_config), out,
+                           metrics_path or f"{out.rstrip('/')}-metrics.json")
+    return spark.read.parquet(out)
+
+
+def run_report(spark: SparkSession, data_dir: str, job_id: str | None = None, work_dir: str | None = None,
+               report_path: str | None = None) -> DataFrame:
+    """Resume the interrupted job, plan and run the follow-up, and report the three runs as one row.
+
+    The first run is the one already recorded in the stored items (its applies and the span
+    of its completion times); the resumed and follow-up runs are timed here. The report is
+    also written as JSON next to the work folder.
+    """
+    from ledgermend.plans import store as store_mod
+    from ledgermend.sources.tables import write_json
+
+    store = open_store(spark, data_dir, work_dir)
+    job = default_job(store.base, job_id)
+    first_items = store.items().filter(F.col("job_id") == F.lit(job))
+    first = reports.run_summary("first", first_items.filter(F.col("state").isin("APPLIED", "CONFLICT",
+                                                                                "ROLLED_BACK")),
+                                F.lit(0.0))
+    first_elapsed = first_items.agg(
+        ((F.unix_micros(F.max("completed_at")) - F.unix_micros(F.min("claimed_at"))) / 1000.0).alias("ms"))
+    first = first.drop("elapsed_ms").crossJoin(first_elapsed.select(
+        F.coalesce(F.col("ms"), F.lit(0.0)).alias("elapsed_ms")))
+    resumed = store_mod.run_job(store, job, "spark-resume", resume=True)
+    header = store.jobs().filter(F.col("job_id") == F.lit(job)).collect()[0]
+    followup_job = natural_uuid_text("followup", job)
+    followup_items = store_mod.create_plan(store, followup_job, header["bad_config_version"],
+                                           header["target_fee_bps"], PARTITIONS)
+    followup = store_mod.run_job(store, followup_job, "spark-followup")
+    summaries = (first.unionByName(reports.run_summary("resumed", resumed.outcomes, resumed.elapsed_ms))
+                 .unionByName(reports.run_summary("followup", followup.outcomes, followup.elapsed_ms)))
+    t = store.tables()
+    report = reports.run_report(
+        summaries, checks.invariant_validation(t.payments, t.ledger_entries, t.record_lineage),
+        checks.remaining_wrong_fees(t.payments, header["target_fee_bps"]), jobs.duplicate_applies(t.audit_log),
+        followup_items)
+    stored = store.write(report, f"{store.work}/report")
+    row = stored.collect()[0].asDict()
+    write_json(spark, report_path or f"{store.work}/report.json", row)
+    return stored
