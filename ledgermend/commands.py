@@ -435,3 +435,37 @@ def run_report(spark: SparkSession, data_dir: str, job_id: str | None = None, wo
     row = stored.collect()[0].asDict()
     write_json(spark, report_path or f"{store.work}/report.json", row)
     return stored
+
+
+# Streams, run to the end of their input (trigger availableNow) with a checkpoint each.
+
+def _stream_dirs(spark: SparkSession, label: str, *names: str) -> list[str]:
+    from ledgermend.session import fresh_dir
+
+    root = fresh_dir(spark, label)
+    return [f"{root}/{name}" for name in names]
+
+
+def outbox_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish every unsent outbox event to a topic folder, at least once; returns the records sent."""
+    from ledgermend.streaming import jobs as streams
+
+    topic, acks, checkpoint = _stream_dirs(spark, "relay", "topic", "acks", "checkpoint")
+    return streams.outbox_relay(spark, data_dir, topic, acks, checkpoint)
+
+
+def lineage_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consume the change records into new lineage rows; returns what was appended."""
+    from ledgermend.streaming import jobs as streams
+
+    added, quarantine, checkpoint = _stream_dirs(spark, "ingest", "lineage", "quarantine", "checkpoint")
+    return streams.lineage_ingest_stream(spark, data_dir, _t(spark, data_dir).record_lineage, added, quarantine,
+                                         checkpoint)
+
+
+def payment_lifecycle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the command log as a stream with per-payment state; returns the payments."""
+    from ledgermend.streaming import jobs as streams
+
+    transitions, checkpoint = _stream_dirs(spark, "lifecycle", "transitions", "checkpoint")
+    return streams.payment_lifecycle_stream(spark, data_dir, transitions, checkpoint).payments
