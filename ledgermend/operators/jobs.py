@@ -138,9 +138,9 @@ WHERE action = 'ITEM_APPLIED' AND payment_id IS NOT NULL GROUP BY payment_id HAV
 
 
 def real_job_items(items: DataFrame, jobs: DataFrame) -> DataFrame:
-    """Items of known jobs that are not dry runs; the header table is small and broadcast."""
+    """Items of known jobs that are not dry runs (a semi-join against the job headers)."""
     real = jobs.filter(~F.col("dry_run")).select("job_id").distinct()
-    return items.join(F.broadcast(real), "job_id", "left_semi")
+    return items.join(real, "job_id", "left_semi")
 
 
 def retries(items: DataFrame) -> Column:

@@ -135,11 +135,12 @@ def detect_conflicts(evaluated: DataFrame) -> DataFrame:
 
 
 def written_payments(payments: DataFrame, evaluated: DataFrame, as_of: Column,
-                     honour_postcondition: bool) -> DataFrame:
+                     honour_postcondition: bool, only_changed: bool = False) -> DataFrame:
     """The whole payments table after the items: written rows changed, every other row as it was.
 
     With ``honour_postcondition`` rolled-back rows carry their restored values (version + 2);
     without it every version match carries the written fee, as the write itself leaves it.
+    ``only_changed`` returns just the written rows, the delta a run stores.
     """
     if honour_postcondition:
         changes = evaluated.filter(F.col("state").isin("APPLIED", "ROLLED_BACK")).select(
@@ -150,7 +151,7 @@ def written_payments(payments: DataFrame, evaluated: DataFrame, as_of: Column,
             "payment_id", F.col("w_fee_bps").alias("n_fee_bps"), F.col("w_fee_cents").alias("n_fee_cents"),
             F.col("w_net_cents").alias("n_net"), (F.col("expected_row_version") + 1).alias("n_row_version"))
     changed = F.col("n_row_version").isNotNull()
-    merged = distinct_payments(payments).join(changes.withColumn("_hit", F.lit(True)), "payment_id", "left")
+    merged = distinct_payments(payments).join(changes, "payment_id", "inner" if only_changed else "left")
     out = {c: F.col(c) for c in PAYMENT_COLUMNS}
     out["fee_bps"] = F.when(changed, F.col("n_fee_bps")).otherwise(F.col("fee_bps"))
     out["fee_cents"] = F.when(changed, F.col("n_fee_cents")).otherwise(F.col("fee_cents"))

@@ -76,7 +76,7 @@ def nearest_rank(values: DataFrame, group: str, value: str, quantiles: tuple[flo
         .withColumn("_rank", F.ceil(F.col("quantile") * F.col("_total")).cast("long")))
     located = wanted.join(spans, group).filter(
         (F.col("_rank") > F.col("_start")) & (F.col("_rank") <= F.col("_start") + F.col("_span")))
-    picked = (ranged.join(F.broadcast(located.select(group, "_pid", "quantile", "_rank", "_start")), [group, "_pid"])
+    picked = (ranged.join(located.select(group, "_pid", "quantile", "_rank", "_start"), [group, "_pid"])
               .withColumn("_upto", F.col("_start") + F.sum("_n").over(
                   Window.partitionBy(group, "_pid", "quantile").orderBy(value)
                   .rowsBetween(Window.unboundedPreceding, 0)))

@@ -2,14 +2,14 @@
 
 Parquet has no multi-table transaction, so a run never edits what it read. Each run
 attempt gets its own numbered folder; it first writes the item outcomes, then derives every
-other output from that stored copy (the new payments snapshot, the ledger legs, item
+other output from that stored copy (the payment rows it wrote, the ledger legs, item
 states, audit rows, per-partition progress) and writes the job status last. An attempt
 counts only once its status folder is committed, so a run stopped half way is simply
 ignored and the next attempt recomputes the same outcomes from the same snapshot.
 
 The current state of every table is the stored base table plus what committed attempts
-and plans add: ledger and audit rows are appended, item states and job statuses are
-overlaid by the latest attempt, and payments come from the latest committed snapshot.
+and plans add: ledger and audit rows are appended, and payments, item states and job
+statuses are overlaid by the latest attempt that wrote them.
 """
 
 from __future__ import annotations
@@ -24,7 +24,8 @@ from pyspark.sql import types as T
 from ledgermend.operators import jobs as job_ops
 from ledgermend.operators import repair
 from ledgermend.plans import planning
-from ledgermend.schemas import ITEM_COLUMNS, JOBS, UNFINISHED_STATES
+from ledgermend.operators.checks import distinct_payments
+from ledgermend.schemas import ITEM_COLUMNS, JOBS, PAYMENT_COLUMNS, UNFINISHED_STATES
 from ledgermend.sources.tables import Tables, committed, committed_children, list_children, read_many
 
 HEADER_COLUMNS = (*JOBS.fieldNames(), "plan_fingerprint")
@@ -80,8 +81,20 @@ class RepairStore:
     # Current tables.
 
     def payments(self) -> DataFrame:
-        snapshots = self._parts("payments")
-        return self.spark.read.parquet(snapshots[-1]) if snapshots else self.base.payments
+        """Base payments with each run's written rows laid over them, the latest attempt winning.
+
+        Runs store only the rows they wrote, so a run costs in proportion to its plan, not
+        to the payments table.
+        """
+        deltas = self._parts("payments")
+        if not deltas:
+            return self.base.payments
+        fields = [c for c in PAYMENT_COLUMNS if c != "payment_id"]
+        latest = (self.spark.read.parquet(*deltas).groupBy("payment_id")
+                  .agg(F.max_by(F.struct(*fields), F.col("attempt")).alias("p"))
+                  .select("payment_id", *[F.col(f"p.{c}").alias(c) for c in fields]))
+        kept = distinct_payments(self.base.payments).join(latest.select("payment_id"), "payment_id", "left_anti")
+        return kept.unionByName(latest)
 
     def ledger(self) -> DataFrame:
         return self.base.ledger_entries.unionByName(read_many(self.spark, self._parts("ledger"), "ledger_entries"))
@@ -237,7 +250,8 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
         "attempt_count", "conflict", "delta", "new_fee_leg", "new_merchant_leg", "ledger_sum", "valid", "state",
         "error", "fee_bps", "fee_cents", "merchant_net_cents", "row_version"), f"{attempt_dir}/outcomes")
 
-    store.write(repair.written_payments(store.payments(), outcomes, as_of_col, honour_postcondition=True),
+    store.write(repair.written_payments(store.payments(), outcomes, as_of_col, honour_postcondition=True,
+                                        only_changed=True).withColumn("attempt", F.lit(attempt_no)),
                 f"{attempt_dir}/payments")
     legs = repair.repair_postings(outcomes).unionByName(repair.rollback_postings(outcomes))
     store.write(repair.as_ledger_rows(legs, as_of_col), f"{attempt_dir}/ledger")
@@ -246,31 +260,37 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
         F.lit(worker).alias("worker_id"), as_of_col.alias("claimed_at"), as_of_col.alias("completed_at"),
         F.lit(attempt_no).alias("attempt")), f"{attempt_dir}/items")
 
+    # One small aggregate gives this attempt's counts and the job's state counts after it.
     after = repair.items_after(job_items, updates, job_id)
-    status = job_ops.job_status(store.jobs().filter(F.col("job_id") == F.lit(job_id)), after)
-    rows = job_ops.job_audit_rows(job_id, status)
-    start_details = F.to_json(F.struct(F.lit(fingerprint).alias("planHash"), F.lit(worker).alias("worker")))
-    first = rows.filter(F.col("action") == "JOB_STARTED").withColumn("details", start_details)
-    audit_rows = first
+    state = F.col("state")
+    tally = after.agg(
+        F.count_if(state.isin(*UNFINISHED_STATES)).alias("_unfinished"),
+        F.count_if(state == "CONFLICT").alias("_conflicts"), F.count_if(state == "ROLLED_BACK").alias("_rollbacks"),
+    ).crossJoin(outcomes.agg(*[F.count_if(state == s).alias(s) for s in ("APPLIED", "CONFLICT", "ROLLED_BACK")])
+                ).collect()[0]
+    status = ("FAILED" if tally["_unfinished"] else "COMPLETED_WITH_CONFLICTS" if tally["_conflicts"]
+              else "ROLLED_BACK" if tally["_rollbacks"] else "COMPLETED")
+    counts = {s: int(tally[s]) for s in ("APPLIED", "CONFLICT", "ROLLED_BACK")}
+
+    def job_row(action: str, details: Column) -> DataFrame:
+        return spark.range(1).select(F.lit(job_id).alias("job_id"), F.lit(None).cast("string").alias("payment_id"),
+                                     F.lit(action).alias("action"), details.alias("details"))
+
+    audit_rows = job_row("JOB_STARTED", F.to_json(F.struct(F.lit(fingerprint).alias("planHash"),
+                                                           F.lit(worker).alias("worker"))))
     if claims_reset:
-        recovery = spark.range(1).select(
-            F.lit(job_id).alias("job_id"), F.lit(None).cast("string").alias("payment_id"),
-            F.lit("CRASH_RECOVERY").alias("action"),
-            F.to_json(F.struct(F.lit(claims_reset).cast("long").alias("claimsReset"),
-                               F.lit(int(stale_after_ms)).cast("long").alias("olderThanMs"))).alias("details"))
-        audit_rows = audit_rows.unionByName(recovery)
+        audit_rows = audit_rows.unionByName(job_row("CRASH_RECOVERY", F.to_json(F.struct(
+            F.lit(claims_reset).cast("long").alias("claimsReset"),
+            F.lit(int(stale_after_ms)).cast("long").alias("olderThanMs")))))
     audit_rows = (audit_rows.unionByName(job_ops.outcome_audit_rows(outcomes, written_fee is not None))
-                  .unionByName(rows.filter(F.col("action") != "JOB_STARTED")))
+                  .unionByName(job_row(f"JOB_{status}", F.lit("{}"))))
     store.write(job_ops.as_audit_log(audit_rows, job_ops.next_audit_base(store.audit()), worker, as_of_col),
                 f"{attempt_dir}/audit")
     store.write(job_ops.partition_progress(after), f"{attempt_dir}/progress")
-
-    counts_row = outcomes.agg(*[F.count_if(F.col("state") == s).alias(s) for s in
-                                ("APPLIED", "CONFLICT", "ROLLED_BACK")]).collect()[0]
-    status.select("job_id", "status", as_of_col.alias("started_at"), as_of_col.alias("completed_at"),
-                  F.lit(attempt_no).alias("attempt")).coalesce(1).write.mode("errorifexists") \
-        .parquet(f"{attempt_dir}/status")
-    return RunResult(job_id, attempt_dir, outcomes.select(*OUTCOME_COLUMNS), counts_row.asDict(), claims_reset,
+    spark.createDataFrame([(job_id, status, stamp, stamp, attempt_no)],
+                          "job_id string, status string, started_at timestamp, completed_at timestamp, attempt int") \
+        .coalesce(1).write.mode("errorifexists").parquet(f"{attempt_dir}/status")
+    return RunResult(job_id, attempt_dir, outcomes.select(*OUTCOME_COLUMNS), counts, claims_reset,
                      (time.monotonic() - started) * 1000.0)
 
 
