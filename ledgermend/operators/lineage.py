@@ -37,11 +37,11 @@ def discover_affected(payments: DataFrame, lineage: DataFrame, bad_config: str =
     payment, because a refund overwrites the payment's versions.
     """
     hits = (lineage_by_version(lineage, bad_config)
-            .select(F.col("record_id").alias("payment_id"), "code_version", "config_version")
-            .repartition("payment_id")
-            .dropDuplicates(["payment_id", "code_version", "config_version"]))
-    current = distinct_payments(payments.select(*DISCOVERY_COLUMNS[:8]))
-    return hits.join(current, "payment_id", "inner").select(*DISCOVERY_COLUMNS)
+            .select(F.col("record_id").alias("payment_id"), "code_version", "config_version"))
+    # Join first, then de-duplicate once: repeated lineage rows and copied payment rows both
+    # collapse in one aggregate that reuses the join's partitioning on payment_id.
+    joined = payments.select(*DISCOVERY_COLUMNS[:8]).join(hits, "payment_id", "inner")
+    return joined.dropDuplicates(["payment_id", "code_version", "config_version"]).select(*DISCOVERY_COLUMNS)
 
 
 DISCOVER_AFFECTED_SQL = """

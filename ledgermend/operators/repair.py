@@ -69,12 +69,14 @@ def evaluate_items(items: DataFrame, payments: DataFrame, ledger: DataFrame, job
     todo = items.filter(F.col("job_id") == F.lit(job_id)).select(
         "job_id", "payment_id", "repair_key", "partition_id", "expected_row_version", "before_image",
         "after_image", "attempt_count")
-    current = distinct_payments(payments).select(
+    ids = todo.select("payment_id")
+    # Only the planned payments are looked up: the semi-join runs before the de-duplication,
+    # so the payments table is never de-duplicated as a whole.
+    current = distinct_payments(payments.join(ids, "payment_id", "left_semi")).select(
         "payment_id", F.lit(True).alias("_exists"), F.col("fee_bps").alias("cur_fee_bps"),
         F.col("fee_cents").alias("cur_fee_cents"), F.col("merchant_net_cents").alias("cur_net_cents"),
         F.col("captured_cents").alias("cur_captured_cents"), F.col("refunded_cents").alias("cur_refunded_cents"),
         F.col("row_version").alias("cur_row_version"))
-    ids = todo.select("payment_id")
     legs = ledger.join(ids, "payment_id", "left_semi")
     sums = distinct_legs(legs).groupBy("payment_id").agg(F.sum("amount_cents").alias("_prior_sum"))
     posted = (legs.filter((F.col("entry_kind") == "REPAIR") & (F.col("repair_job_id") == F.lit(job_id)))
@@ -216,7 +218,8 @@ def item_outcomes(items: DataFrame, evaluated: DataFrame, job_id: str) -> DataFr
 def restoration_check(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Whether each rolled-back payment carries exactly its business state from before the repair."""
     rolled = items.filter(F.col("state") == "ROLLED_BACK").select("job_id", "payment_id", "before_image")
-    current = distinct_payments(payments).select(
+    ids = rolled.select("payment_id")
+    current = distinct_payments(payments.join(ids, "payment_id", "left_semi")).select(
         "payment_id", F.lit(True).alias("_exists"), "fee_bps", "fee_cents", "merchant_net_cents",
         "captured_cents", "refunded_cents")
     pairs = (("fee_bps", "feeBps"), ("fee_cents", "feeCents"), ("merchant_net_cents", "merchantNetCents"),
