@@ -132,7 +132,7 @@ FROM h
 def plan_head(items: DataFrame, job_id: str, n: int = 20) -> DataFrame:
     """The ``n`` items of a job with the lowest payment ids, ranked; a bounded top-k."""
     top = items.filter(F.col("job_id") == F.lit(job_id)).orderBy("payment_id").limit(n)
-    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy("payment_id")))
+    ranked = top.withColumn("rank", F.row_number().over(Window.partitionBy("job_id").orderBy("payment_id")))
     return ranked.select("rank", "payment_id", "partition_id", *flatten_image("before_image", "before"),
                          *flatten_image("after_image", "after"))
 
