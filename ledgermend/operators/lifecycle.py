@@ -326,15 +326,20 @@ def payment_lifecycle(commands: DataFrame) -> Lifecycle:
     return Lifecycle(fold_commands(commands))
 
 
-def refund(commands: DataFrame, payments: DataFrame) -> DataFrame:
-    """Apply refund commands in order to stored payments; one row per payment with an accepted refund."""
+def refund_transitions(commands: DataFrame, payments: DataFrame) -> DataFrame:
+    """The fold of refund commands over the stored state of the payments they name.
+
+    Only payments with at least one refund command are seeded, so the fold moves the
+    refunded payments, not the whole payments table.
+    """
     refunds = commands.filter(F.col("command") == "REFUND")
-    return final_states(fold_commands(refunds, seed=distinct_payments(payments)), changed_only=True)
+    targets = payments.join(refunds.select("payment_id"), "payment_id", "left_semi")
+    return fold_commands(refunds, seed=distinct_payments(targets))
 
 
-def refund_transitions(commands: DataFrame, payments: DataFrame) -> DataFrame:
-    refunds = commands.filter(F.col("command") == "REFUND")
-    return fold_commands(refunds, seed=distinct_payments(payments))
+def refund(commands: DataFrame, payments: DataFrame) -> DataFrame:
+    """Apply refund commands in order to stored payments; one row per payment with an accepted refund."""
+    return final_states(refund_transitions(commands, payments), changed_only=True)
 
 
 def _first_by_seq(commands: DataFrame, fields: list[str]) -> DataFrame:

@@ -152,6 +152,14 @@ class RepairStore:
         frame.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
 
+    def write_all(self, outputs: list[tuple[DataFrame, str]]) -> list[DataFrame]:
+        """Write independent datasets as concurrent Spark jobs; all must finish, or it raises."""
+        from concurrent.futures import ThreadPoolExecutor
+
+        with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+            futures = [pool.submit(self.write, frame, path) for frame, path in outputs]
+            return [f.result() for f in futures]
+
 
 # Planning.
 
@@ -250,15 +258,20 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
         "attempt_count", "conflict", "delta", "new_fee_leg", "new_merchant_leg", "ledger_sum", "valid", "state",
         "error", "fee_bps", "fee_cents", "merchant_net_cents", "row_version"), f"{attempt_dir}/outcomes")
 
-    store.write(repair.written_payments(store.payments(), outcomes, as_of_col, honour_postcondition=True,
-                                        only_changed=True).withColumn("attempt", F.lit(attempt_no)),
-                f"{attempt_dir}/payments")
+    # Everything below derives from the stored outcomes; independent outputs are written by
+    # concurrent Spark jobs, which share the executors.
     legs = repair.repair_postings(outcomes).unionByName(repair.rollback_postings(outcomes))
-    store.write(repair.as_ledger_rows(legs, as_of_col), f"{attempt_dir}/ledger")
-    updates = store.write(outcomes.select(
-        "job_id", "payment_id", "state", "error", (F.col("attempt_count") + 1).cast("int").alias("attempt_count"),
-        F.lit(worker).alias("worker_id"), as_of_col.alias("claimed_at"), as_of_col.alias("completed_at"),
-        F.lit(attempt_no).alias("attempt")), f"{attempt_dir}/items")
+    _, _, updates = store.write_all([
+        (repair.written_payments(store.payments(), outcomes, as_of_col, honour_postcondition=True,
+                                 only_changed=True).withColumn("attempt", F.lit(attempt_no)),
+         f"{attempt_dir}/payments"),
+        (repair.as_ledger_rows(legs, as_of_col), f"{attempt_dir}/ledger"),
+        (outcomes.select("job_id", "payment_id", "state", "error",
+                         (F.col("attempt_count") + 1).cast("int").alias("attempt_count"),
+                         F.lit(worker).alias("worker_id"), as_of_col.alias("claimed_at"),
+                         as_of_col.alias("completed_at"), F.lit(attempt_no).alias("attempt")),
+         f"{attempt_dir}/items"),
+    ])
 
     # One small aggregate gives this attempt's counts and the job's state counts after it.
     after = repair.items_after(job_items, updates, job_id)
@@ -284,9 +297,11 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
             F.lit(int(stale_after_ms)).cast("long").alias("olderThanMs")))))
     audit_rows = (audit_rows.unionByName(job_ops.outcome_audit_rows(outcomes, written_fee is not None))
                   .unionByName(job_row(f"JOB_{status}", F.lit("{}"))))
-    store.write(job_ops.as_audit_log(audit_rows, job_ops.next_audit_base(store.audit()), worker, as_of_col),
-                f"{attempt_dir}/audit")
-    store.write(job_ops.partition_progress(after), f"{attempt_dir}/progress")
+    store.write_all([
+        (job_ops.as_audit_log(audit_rows, job_ops.next_audit_base(store.audit()), worker, as_of_col),
+         f"{attempt_dir}/audit"),
+        (job_ops.partition_progress(after), f"{attempt_dir}/progress"),
+    ])
     spark.createDataFrame([(job_id, status, stamp, stamp, attempt_no)],
                           "job_id string, status string, started_at timestamp, completed_at timestamp, attempt int") \
         .coalesce(1).write.mode("errorifexists").parquet(f"{attempt_dir}/status")
