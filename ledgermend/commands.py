@@ -106,9 +106,19 @@ def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.envelope_decode(_t(spark, data_dir).cdc_records)
 
 
-def lineage_merge(spark: SparkSession, data_dir: str, observed_at: Column | None = None) -> DataFrame:
+def lineage_merge(spark: SparkSession, data_dir: str, observed_at: Column | None = None,
+                  append_dir: str | None = None) -> DataFrame:
+    """Append the change events lineage does not hold yet; returns the appended rows.
+
+    The rows go to a new folder (by default under the shared folder) next to the stored
+    lineage, which is never rewritten; their count is the inserted count.
+    """
+    from ledgermend.session import fresh_dir
+
     t = _t(spark, data_dir)
-    return lineage.lineage_merge(t.cdc_records, t.record_lineage, observed_at)
+    target = append_dir or fresh_dir(spark, "lineage-append")
+    lineage.lineage_merge(t.cdc_records, t.record_lineage, observed_at).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
 
 
 def lineage_backfill(spark: SparkSession, data_dir: str, observed_at: Column | None = None) -> DataFrame:
@@ -137,8 +147,30 @@ def outbox_replay(spark: SparkSession, data_dir: str, limit: int | None = None)
 
 # The payment lifecycle.
 
-def payment_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.payment_lifecycle(_t(spark, data_dir).payment_commands).payments
+def payment_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the command log and write payments, ledger legs, outbox events and rejects.
+
+    The fold runs once: its transitions are stored first (which also cuts the lineage of
+    the Python stage), and the four outputs are projections of the stored copy, written
+    as concurrent jobs under ``out_dir`` (default a new folder under the shared folder).
+    Returns the stored payments.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    from ledgermend.session import fresh_dir
+
+    root = (out_dir or fresh_dir(spark, "lifecycle")).rstrip("/")
+    life = lifecycle.payment_lifecycle(_t(spark, data_dir).payment_commands)
+    life.transitions.write.mode("errorifexists").parquet(f"{root}/transitions")
+    stored = lifecycle.Lifecycle(spark.read.parquet(f"{root}/transitions"))
+    outputs = {"payments": stored.payments, "ledger_entries": stored.ledger, "outbox_events": stored.outbox,
+               "rejects": stored.rejects}
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        done = [pool.submit(frame.write.mode("errorifexists").parquet, f"{root}/{name}")
+                for name, frame in outputs.items()]
+        for future in done:
+            future.result()
+    return spark.read.parquet(f"{root}/payments")
 
 
 def command_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,9 @@ def test_a_second_job_over_the_same_plan_ends_in_conflicts(spark, data_root):
     second = S.run_job(store, "job-2")
     assert second.counts["CONFLICT"] == first.count()
     assert second.counts["APPLIED"] == 0
+
+
+def test_validate_command_fails_on_broken_invariants(spark, data_root):
+    from ledgermend.__main__ import main
+
+    assert main(["validate", f"{data_root}/sf0.001"]) == 1
