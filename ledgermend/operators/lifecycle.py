@@ -422,3 +422,39 @@ def payment_events(rows: DataFrame, event_type: str) -> DataFrame:
                        F.col("payment_id").alias("aggregate_id"), F.lit(event_type).alias("event_type"),
                        "code_version", "config_version", payload.alias("payload"),
                        F.col("updated_at").alias("created_at"))
+
+
+_FIRST_SQL = """
+WITH f AS (SELECT *, row_number() OVER (PARTITION BY payment_id ORDER BY seq) AS rn FROM payment_commands
+           WHERE {where})
+"""
+
+AUTHORIZE_SQL = _FIRST_SQL.format(where="command = 'AUTHORIZE' AND amount_cents > 0 AND merchant_id IS NOT NULL") + """
+SELECT payment_id, merchant_id, amount_cents, 0 AS fee_bps, CAST(0 AS BIGINT) AS fee_cents,
+       CAST(0 AS BIGINT) AS merchant_net_cents, 'AUTHORIZED' AS status, CAST(0 AS BIGINT) AS captured_cents,
+       CAST(0 AS BIGINT) AS refunded_cents, code_version, config_version, CAST(0 AS BIGINT) AS row_version,
+       ts AS updated_at
+FROM f WHERE rn = 1 AND payment_id NOT IN (SELECT payment_id FROM payments)
+"""
+
+CAPTURE_DIRECT_SQL = _FIRST_SQL.format(
+    where="command = 'DIRECT_CAPTURE' AND amount_cents > 0 AND merchant_id IS NOT NULL "
+          "AND fee_bps BETWEEN 0 AND 10000") + """
+SELECT payment_id, merchant_id, amount_cents, fee_bps,
+       CAST((amount_cents * fee_bps + 5000) // 10000 AS BIGINT) AS fee_cents,
+       CAST(amount_cents - (amount_cents * fee_bps + 5000) // 10000 AS BIGINT) AS merchant_net_cents,
+       'CAPTURED' AS status, amount_cents AS captured_cents, CAST(0 AS BIGINT) AS refunded_cents, code_version,
+       config_version, CAST(0 AS BIGINT) AS row_version, ts AS updated_at
+FROM f WHERE rn = 1 AND payment_id NOT IN (SELECT payment_id FROM payments)
+"""
+
+CAPTURE_AUTHORIZED_SQL = _FIRST_SQL.format(where="command = 'CAPTURE'") + """
+SELECT p.payment_id, p.merchant_id, p.amount_cents, f.fee_bps,
+       CAST((p.amount_cents * f.fee_bps + 5000) // 10000 AS BIGINT) AS fee_cents,
+       CAST(p.amount_cents - (p.amount_cents * f.fee_bps + 5000) // 10000 AS BIGINT) AS merchant_net_cents,
+       'CAPTURED' AS status, p.amount_cents AS captured_cents, CAST(0 AS BIGINT) AS refunded_cents, f.code_version,
+       f.config_version, p.row_version + 1 AS row_version, f.ts AS updated_at
+FROM (SELECT DISTINCT payment_id, merchant_id, amount_cents, row_version, status FROM payments) p
+JOIN f ON f.payment_id = p.payment_id AND f.rn = 1
+WHERE p.status = 'AUTHORIZED' AND f.fee_bps BETWEEN 0 AND 10000
+"""

@@ -249,3 +249,79 @@ def items_after(items: DataFrame, outcomes: DataFrame, job_id: str) -> DataFrame
         "job_id", "payment_id", F.col("state").alias("_after"))
     return (items.join(states, ["job_id", "payment_id"], "left")
             .withColumn("state", F.coalesce(F.col("_after"), F.col("state"))).drop("_after"))
+
+
+def _flat_sql(image: str, prefix: str) -> str:
+    from ledgermend.schemas import IMAGE_VALUE_FIELDS
+
+    return ", ".join(f"{image}.{field} AS {prefix}_{column}" for field, column, _ in IMAGE_VALUE_FIELDS)
+
+
+RUNNABLE_ITEMS_SQL = f"""
+SELECT job_id, payment_id, repair_key, partition_id, expected_row_version,
+       {_flat_sql("before_image", "before")}, {_flat_sql("after_image", "after")}, state, attempt_count
+FROM repair_items
+WHERE job_id = (SELECT job_id FROM repair_jobs WHERE status = 'RUNNING') AND state = 'PENDING'
+"""
+
+# The running job's pending items evaluated in SQL: conflicts, new legs, ledger sums, validity.
+_EVALUATION_SQL = """
+WITH j AS (SELECT job_id FROM repair_jobs WHERE status = 'RUNNING'),
+i AS (SELECT * FROM repair_items WHERE job_id = (SELECT job_id FROM j) AND state = 'PENDING'),
+p AS (SELECT DISTINCT payment_id, fee_bps, fee_cents, merchant_net_cents, captured_cents, refunded_cents,
+             row_version FROM payments),
+e AS (SELECT i.*, p.payment_id AS p_id, p.fee_cents AS cur_fee, p.fee_bps AS cur_bps,
+             p.merchant_net_cents AS cur_net, p.captured_cents AS cur_captured, p.refunded_cents AS cur_refunded,
+             p.row_version AS cur_version,
+             p.payment_id IS NULL OR p.row_version <> i.expected_row_version AS conflict
+      FROM i LEFT JOIN p ON p.payment_id = i.payment_id),
+legs AS (SELECT e.payment_id, a.account, CASE WHEN a.account = 'PLATFORM_FEE' THEN 1 ELSE -1 END
+                * (e.after_image.feeCents - e.cur_fee) AS amount_cents, e.job_id
+         FROM e, (VALUES ('PLATFORM_FEE'), ('MERCHANT')) a(account) WHERE NOT e.conflict),
+new_legs AS (SELECT * FROM legs l WHERE NOT EXISTS (
+               SELECT 1 FROM ledger_entries x WHERE x.payment_id = l.payment_id AND x.account = l.account
+                 AND x.entry_kind = 'REPAIR' AND x.repair_job_id = l.job_id)),
+prior AS (SELECT payment_id, sum(amount_cents) AS s
+          FROM (SELECT DISTINCT ON (entry_id) entry_id, payment_id, amount_cents FROM ledger_entries)
+          WHERE payment_id IN (SELECT payment_id FROM i) GROUP BY payment_id),
+added AS (SELECT payment_id, sum(amount_cents) AS s FROM new_legs GROUP BY payment_id),
+v AS (SELECT e.*, CAST(coalesce(prior.s, 0) + coalesce(added.s, 0) AS BIGINT) AS ledger_sum
+      FROM e LEFT JOIN prior ON prior.payment_id = e.payment_id LEFT JOIN added ON added.payment_id = e.payment_id),
+r AS (SELECT v.*, NOT conflict AND after_image.merchantNetCents = cur_captured - cur_refunded - after_image.feeCents
+                  AND ledger_sum = 0 AS valid FROM v)
+"""
+
+DETECT_CONFLICTS_SQL = _EVALUATION_SQL + """
+SELECT job_id, payment_id, expected_row_version, cur_version AS current_row_version, 'CONFLICT' AS state,
+       'row version changed' AS error
+FROM r WHERE conflict
+"""
+
+REPAIR_POSTINGS_SQL = _EVALUATION_SQL + """
+SELECT payment_id, account, CAST(amount_cents AS BIGINT) AS amount_cents, 'REPAIR' AS entry_kind,
+       job_id AS repair_job_id
+FROM new_legs
+"""
+
+REPAIR_POSTCONDITION_SQL = _EVALUATION_SQL + """
+SELECT job_id, payment_id, ledger_sum, valid FROM r WHERE NOT conflict
+"""
+
+COMPENSATING_ROLLBACK_SQL = _EVALUATION_SQL + """
+SELECT job_id, payment_id, before_image.feeBps AS fee_bps, before_image.feeCents AS fee_cents,
+       before_image.merchantNetCents AS merchant_net_cents, expected_row_version + 2 AS row_version,
+       'ROLLED_BACK' AS state, 'postcondition failed' AS error
+FROM r WHERE NOT conflict AND NOT valid
+"""
+
+ITEM_OUTCOMES_SQL = _EVALUATION_SQL + """
+SELECT a.job_id, a.payment_id,
+       CASE WHEN a.state = 'PENDING' THEN
+              CASE WHEN r.conflict THEN 'CONFLICT' WHEN r.valid THEN 'APPLIED' ELSE 'ROLLED_BACK' END
+            ELSE a.state END AS state,
+       CASE WHEN a.state = 'PENDING' THEN
+              CASE WHEN r.conflict THEN 'row version changed' WHEN r.valid THEN NULL ELSE 'postcondition failed' END
+            WHEN a.state = 'APPLYING' THEN NULL ELSE a.error END AS error
+FROM repair_items a LEFT JOIN r ON r.payment_id = a.payment_id
+WHERE a.job_id = (SELECT job_id FROM j)
+"""

@@ -164,3 +164,45 @@ def fingerprint_of(items: DataFrame, by: tuple[str, ...] = ("job_id",)) -> DataF
 def plan_fingerprint(items: DataFrame) -> DataFrame:
     """Fingerprint of every job's plan: ``job_id``, ``items``, ``fingerprint``."""
     return fingerprint_of(items)
+
+
+def _image_select_sql(source: str, prefix: str) -> str:
+    return ", ".join(f"{source}.{field} AS {prefix}_{column}" for field, column, _ in IMAGE_VALUE_FIELDS)
+
+
+# The repair partition in SQL: XOR of the id's four 32-bit words, signed, floor modulo 32.
+_PARTITION_SQL = """CAST(((CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END) % 32 + 32) % 32 AS INTEGER)"""
+_WORDS_SQL = """xor(xor(CAST(('0x' || substr(replace(lower(payment_id), '-', ''), 1, 8)) AS BIGINT),
+                    CAST(('0x' || substr(replace(lower(payment_id), '-', ''), 9, 8)) AS BIGINT)),
+                xor(CAST(('0x' || substr(replace(lower(payment_id), '-', ''), 17, 8)) AS BIGINT),
+                    CAST(('0x' || substr(replace(lower(payment_id), '-', ''), 25, 8)) AS BIGINT)))"""
+
+REPRICE_SQL = f"""
+SELECT payment_id,
+       {", ".join(f"{column} AS before_{column}" for _, column, _ in IMAGE_VALUE_FIELDS)},
+       amount_cents AS after_amount_cents, 290 AS after_fee_bps,
+       CAST(((captured_cents - refunded_cents) * 290 + 5000) // 10000 AS BIGINT) AS after_fee_cents,
+       captured_cents AS after_captured_cents, refunded_cents AS after_refunded_cents,
+       CAST(captured_cents - refunded_cents - ((captured_cents - refunded_cents) * 290 + 5000) // 10000 AS BIGINT)
+         AS after_merchant_net_cents,
+       status AS after_status, code_version AS after_code_version, config_version AS after_config_version,
+       row_version AS after_row_version
+FROM (SELECT DISTINCT * FROM payments)
+"""
+
+PLAN_ITEM_KEYS_SQL = f"""
+WITH j AS (SELECT job_id FROM repair_jobs WHERE status = 'RUNNING'),
+     p AS (SELECT DISTINCT lower(payment_id) AS payment_id FROM payments),
+     h AS (SELECT payment_id, {_WORDS_SQL} AS u FROM p)
+SELECT payment_id, {_PARTITION_SQL} AS partition_id,
+       sha256(lower((SELECT job_id FROM j)) || ':' || payment_id) AS repair_key
+FROM h
+"""
+
+PLAN_HEAD_SQL = f"""
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY payment_id) AS INTEGER) AS rank, payment_id, partition_id,
+         {_image_select_sql("before_image", "before")}, {_image_select_sql("after_image", "after")}
+  FROM repair_items WHERE job_id = (SELECT job_id FROM repair_jobs WHERE status = 'RUNNING'))
+WHERE rank <= 20
+"""

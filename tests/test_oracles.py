@@ -10,7 +10,7 @@ from __future__ import annotations
 import pytest
 
 from ledgermend import commands
-from ledgermend.operators import checks, jobs, lineage, outbox, repair, reports
+from ledgermend.operators import checks, jobs, lifecycle, lineage, outbox, repair, reports
 from ledgermend.plans import planning
 
 from conftest import duck, rows_of
@@ -44,6 +44,18 @@ CASES = {
     "merchant_refund_due": (commands.merchant_refund_due, reports.MERCHANT_REFUND_DUE_SQL),
     "latency_impact": (commands.latency_impact, reports.LATENCY_IMPACT_SQL),
     "lineage_backfill": (commands.lineage_backfill, lineage.LINEAGE_BACKFILL_SQL),
+    "reprice": (commands.reprice, planning.REPRICE_SQL),
+    "plan_item_keys": (commands.plan_item_keys, planning.PLAN_ITEM_KEYS_SQL),
+    "plan_head": (commands.plan_head, planning.PLAN_HEAD_SQL),
+    "runnable_items": (commands.runnable_items, repair.RUNNABLE_ITEMS_SQL),
+    "detect_conflicts": (commands.detect_conflicts, repair.DETECT_CONFLICTS_SQL),
+    "repair_postings": (commands.repair_postings, repair.REPAIR_POSTINGS_SQL),
+    "repair_postcondition": (commands.repair_postcondition, repair.REPAIR_POSTCONDITION_SQL),
+    "compensating_rollback": (commands.compensating_rollback, repair.COMPENSATING_ROLLBACK_SQL),
+    "item_outcomes": (commands.item_outcomes, repair.ITEM_OUTCOMES_SQL),
+    "authorize": (commands.authorize, lifecycle.AUTHORIZE_SQL),
+    "capture_direct": (commands.capture_direct, lifecycle.CAPTURE_DIRECT_SQL),
+    "capture_authorized": (commands.capture_authorized, lifecycle.CAPTURE_AUTHORIZED_SQL),
 }
 
 # Queries the damaged copy must give rows for, so that an empty answer cannot pass.
