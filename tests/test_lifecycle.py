@@ -126,3 +126,63 @@ def test_fold_reproduces_stored_payments(spark, data_root):
     both = untouched.select(*cols).join(replay.select(*cols), cols, "inner").count()
     assert untouched.count() > 0
     assert both / untouched.count() > 0.95
+
+
+def _replay_in_python(rows):
+    """A plain single-process replay of the rules, used as the brute-force reference."""
+    state, rejects = {}, {}
+    last = {}
+    for r in sorted(rows, key=lambda r: r["seq"]):
+        pid, seq, cmd = r["payment_id"], r["seq"], r["command"]
+        if last.get(pid) == seq:
+            continue
+        last[pid] = seq
+        p = state.get(pid)
+        amount, bps = r["amount_cents"], r["fee_bps"]
+        ok = False
+        if cmd in ("AUTHORIZE", "DIRECT_CAPTURE"):
+            ok = (p is None and amount is not None and amount > 0 and r["merchant_id"] is not None
+                  and (cmd == "AUTHORIZE" or (bps is not None and 0 <= bps <= 10_000)))
+            if ok:
+                captured = amount if cmd == "DIRECT_CAPTURE" else 0
+                p = {"amount": amount, "bps": bps if cmd == "DIRECT_CAPTURE" else 0, "captured": captured,
+                     "refunded": 0, "version": 0,
+                     "status": "CAPTURED" if cmd == "DIRECT_CAPTURE" else "AUTHORIZED"}
+        elif cmd == "CAPTURE":
+            ok = p is not None and p["status"] == "AUTHORIZED" and bps is not None and 0 <= bps <= 10_000
+            if ok:
+                p = dict(p, captured=p["amount"], bps=bps, status="CAPTURED", version=p["version"] + 1)
+        elif cmd == "REFUND":
+            ok = p is not None and amount is not None and amount > 0 and p["refunded"] + amount <= p["captured"]
+            if ok:
+                refunded = p["refunded"] + amount
+                p = dict(p, refunded=refunded, version=p["version"] + 1,
+                         status="REFUNDED" if refunded == p["captured"] else "PARTIALLY_REFUNDED")
+        if ok:
+            p["fee"] = ((p["captured"] - p["refunded"]) * p["bps"] + 5000) // 10000
+            state[pid] = p
+        else:
+            rejects[seq] = pid
+    return state, rejects
+
+
+def test_fold_equals_a_brute_force_replay(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        commands = spark.read.parquet(f"{data_root}/{folder}/payment_commands.parquet")
+        rows = [r.asDict() for r in commands.collect()]
+        by_payment = {}
+        for r in rows:
+            by_payment.setdefault(r["payment_id"], []).append(r)
+        state, rejected = {}, {}
+        for group in by_payment.values():
+            s, rj = _replay_in_python(group)
+            state.update(s)
+            rejected.update(rj)
+        life = lifecycle.payment_lifecycle(commands)
+        got = {r["payment_id"]: r for r in life.payments.collect()}
+        assert set(got) == set(state)
+        for pid, p in state.items():
+            g = got[pid]
+            assert (g["status"], g["captured_cents"], g["refunded_cents"], g["fee_bps"], g["fee_cents"],
+                    g["row_version"]) == (p["status"], p["captured"], p["refunded"], p["bps"], p["fee"], p["version"])
+        assert {r["seq"]: r["payment_id"] for r in life.rejects.collect()} == rejected
