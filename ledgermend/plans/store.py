@@ -205,8 +205,14 @@ def create_plan(store: RepairStore, job_id: str, bad_config: str, target_bps: in
 
 # Running.
 
-def _header(store: RepairStore, job_id: str):
-    rows = store.jobs().filter(F.col("job_id") == F.lit(job_id)).limit(2).collect()
+def _header(store: RepairStore, job_id: str, job_items: DataFrame | None = None):
+    """The job's header row; with ``job_items`` it also carries their fingerprint now, read in
+    the same Spark action. Raises for an unknown or dry-run job."""
+    header = store.jobs().filter(F.col("job_id") == F.lit(job_id)).limit(1)
+    if job_items is not None:
+        header = header.crossJoin(planning.fingerprint_of(job_items, by=()).select(
+            F.col("fingerprint").alias("_fingerprint_now")))
+    rows = header.collect()
     if not rows:
         raise repair.RepairRefused(f"unknown repair job {job_id}")
     if rows[0]["dry_run"]:
@@ -214,9 +220,17 @@ def _header(store: RepairStore, job_id: str):
     return rows[0]
 
 
-def verify_fingerprint(header, job_items: DataFrame) -> str:
-    """The plan's fingerprint now; raises when the header recorded a different one."""
-    now = planning.fingerprint_of(job_items, by=()).collect()[0]["fingerprint"]
+def verify_fingerprint(header, job_items: DataFrame | None = None) -> str:
+    """The plan's fingerprint now; raises when the header recorded a different one.
+
+    Uses the fingerprint already read with the header when there is one, else computes it
+    from ``job_items``.
+    """
+    fields = header.asDict() if hasattr(header, "asDict") else dict(header)
+    if "_fingerprint_now" in fields:
+        now = fields["_fingerprint_now"]
+    else:
+        now = planning.fingerprint_of(job_items, by=()).collect()[0]["fingerprint"]
     recorded = header["plan_fingerprint"]
     if recorded is not None and recorded != now:
         raise repair.RepairRefused(f"plan of job {header['job_id']} changed since it was persisted")
@@ -237,10 +251,10 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
     started = time.monotonic()
     stamp = _ts(as_of)
     as_of_col = F.lit(stamp).cast("timestamp")
-    header = _header(store, job_id)
     all_items = store.items()
     job_items = all_items.filter(F.col("job_id") == F.lit(job_id))
-    fingerprint = verify_fingerprint(header, job_items)
+    header = _header(store, job_id, job_items)
+    fingerprint = verify_fingerprint(header)
 
     pending = job_items.filter(F.col("state") == "PENDING")
     claims_reset = 0
@@ -258,23 +272,9 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
         "attempt_count", "conflict", "delta", "new_fee_leg", "new_merchant_leg", "ledger_sum", "valid", "state",
         "error", "fee_bps", "fee_cents", "merchant_net_cents", "row_version"), f"{attempt_dir}/outcomes")
 
-    # Everything below derives from the stored outcomes; independent outputs are written by
-    # concurrent Spark jobs, which share the executors.
-    legs = repair.repair_postings(outcomes).unionByName(repair.rollback_postings(outcomes))
-    _, _, updates = store.write_all([
-        (repair.written_payments(store.payments(), outcomes, as_of_col, honour_postcondition=True,
-                                 only_changed=True).withColumn("attempt", F.lit(attempt_no)),
-         f"{attempt_dir}/payments"),
-        (repair.as_ledger_rows(legs, as_of_col), f"{attempt_dir}/ledger"),
-        (outcomes.select("job_id", "payment_id", "state", "error",
-                         (F.col("attempt_count") + 1).cast("int").alias("attempt_count"),
-                         F.lit(worker).alias("worker_id"), as_of_col.alias("claimed_at"),
-                         as_of_col.alias("completed_at"), F.lit(attempt_no).alias("attempt")),
-         f"{attempt_dir}/items"),
-    ])
-
-    # One small aggregate gives this attempt's counts and the job's state counts after it.
-    after = repair.items_after(job_items, updates, job_id)
+    # One small aggregate gives this attempt's counts and the job's state counts after it;
+    # everything else derives from the stored outcomes.
+    after = repair.items_after(job_items, outcomes, job_id)
     state = F.col("state")
     tally = after.agg(
         F.count_if(state.isin(*UNFINISHED_STATES)).alias("_unfinished"),
@@ -297,7 +297,20 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
             F.lit(int(stale_after_ms)).cast("long").alias("olderThanMs")))))
     audit_rows = (audit_rows.unionByName(job_ops.outcome_audit_rows(outcomes, written_fee is not None))
                   .unionByName(job_row(f"JOB_{status}", F.lit("{}"))))
+
+    # The outputs are independent of each other, so concurrent Spark jobs write them; they
+    # share the executors.
+    legs = repair.repair_postings(outcomes).unionByName(repair.rollback_postings(outcomes))
     store.write_all([
+        (repair.written_payments(store.payments(), outcomes, as_of_col, honour_postcondition=True,
+                                 only_changed=True).withColumn("attempt", F.lit(attempt_no)),
+         f"{attempt_dir}/payments"),
+        (repair.as_ledger_rows(legs, as_of_col), f"{attempt_dir}/ledger"),
+        (outcomes.select("job_id", "payment_id", "state", "error",
+                         (F.col("attempt_count") + 1).cast("int").alias("attempt_count"),
+                         F.lit(worker).alias("worker_id"), as_of_col.alias("claimed_at"),
+                         as_of_col.alias("completed_at"), F.lit(attempt_no).alias("attempt")),
+         f"{attempt_dir}/items"),
         (job_ops.as_audit_log(audit_rows, job_ops.next_audit_base(store.audit()), worker, as_of_col),
          f"{attempt_dir}/audit"),
         (job_ops.partition_progress(after), f"{attempt_dir}/progress"),

@@ -66,8 +66,10 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs with Python stages (the lifecycle fold, the database write-back) need it on every
     executor. When the package was not installed there or passed with ``--py-files``, a zip
-    of it is added to the application's files, which Spark copies to each executor.
+    of it is built in memory, stored in a fresh folder under the shared root and added to the
+    application's files, which Spark copies to each executor.
     """
+    import io
     import os
     import zipfile
 
@@ -75,12 +77,20 @@ def ship_package(spark: SparkSession) -> None:
     if sc.applicationId in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    archive = os.path.join(tempfile.mkdtemp(prefix="ledgermend-code-"), "ledgermend.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as bundle:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as bundle:
         for folder, _, files in os.walk(package_dir):
             for name in files:
                 if name.endswith(".py") or name.endswith(".sql"):
                     path = os.path.join(folder, name)
                     bundle.write(path, os.path.relpath(path, os.path.dirname(package_dir)))
+    archive = f"{fresh_dir(spark, 'code')}/ledgermend.zip"
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(archive)
+    stream = hpath.getFileSystem(sc._jsc.hadoopConfiguration()).create(hpath, False)
+    try:
+        stream.write(bytearray(buffer.getvalue()))
+    finally:
+        stream.close()
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
