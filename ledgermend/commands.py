@@ -75,6 +75,14 @@ def fee_assess(spark: SparkSession, data_dir: str, bps: int | None = None) -> Da
     return reports.fee_assess(_t(spark, data_dir).payments, bps)
 
 
+def fee_formula_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.fee_formula_drift(_t(spark, data_dir).payments)
+
+
+def ledger_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.ledger_account_totals(_t(spark, data_dir).ledger_entries)
+
+
 # Lineage and the change stream.
 
 def lineage_by_version(spark: SparkSession, data_dir: str, config_version: str = BAD_CONFIG,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgermend.functions.pricing import checked_fee_due
+from ledgermend.functions.pricing import checked_fee_due, fee_due, fee_inputs_invalid
 from ledgermend.operators.checks import distinct_payments
 
 
@@ -31,6 +31,69 @@ FROM (SELECT DISTINCT * FROM payments)
 """
 
 
+def fee_formula_drift(payments: DataFrame) -> DataFrame:
+    """Per configuration version: payments whose stored fee is not the fee due at their own rate.
+
+    Planning selects on the rate alone, so a wrong fee written at the right rate is never
+    planned, and the invariant checks do not test the fee formula either. This report
+    closes that gap. The version is the payment's own ``config_version``, the configuration
+    of the last business write, which is also the one that priced the stored fee (a refund
+    reprices and restamps; a repair changes the fee but keeps the version). Rows that cannot
+    be priced (negative amounts, refund above capture, rate outside 0..10000) are counted
+    as ``unpriceable`` rather than failing the report. ``fee_gap_cents`` sums stored minus
+    due fees. Each task aggregates its own rows before the shuffle, so a version holding
+    most payments is no hot spot.
+    """
+    rows = distinct_payments(payments.select("payment_id", "config_version", "captured_cents", "refunded_cents",
+                                             "fee_bps", "fee_cents"))
+    captured, refunded, bps = F.col("captured_cents"), F.col("refunded_cents"), F.col("fee_bps")
+    unpriceable = fee_inputs_invalid(captured, refunded, bps)
+    gap = F.when(~unpriceable, F.col("fee_cents") - fee_due(captured, refunded, bps))
+    return rows.groupBy("config_version").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_if(unpriceable).alias("unpriceable"),
+        F.count_if(gap != 0).alias("fee_mismatches"),
+        F.coalesce(F.sum(gap), F.lit(0)).cast("long").alias("fee_gap_cents"))
+
+
+FEE_FORMULA_DRIFT_SQL = """
+WITH p AS (
+  SELECT DISTINCT payment_id, config_version, captured_cents, refunded_cents, fee_bps, fee_cents FROM payments),
+d AS (
+  SELECT config_version,
+         captured_cents < 0 OR refunded_cents < 0 OR refunded_cents > captured_cents
+           OR fee_bps < 0 OR fee_bps > 10000 AS unpriceable,
+         fee_cents - CAST(((captured_cents - refunded_cents) * CAST(fee_bps AS HUGEINT) + 5000) // 10000 AS BIGINT)
+           AS gap
+  FROM p)
+SELECT config_version, count(*) AS payments, count_if(unpriceable) AS unpriceable,
+       count_if(NOT unpriceable AND gap <> 0) AS fee_mismatches,
+       CAST(coalesce(sum(CASE WHEN NOT unpriceable THEN gap END), 0) AS BIGINT) AS fee_gap_cents
+FROM d GROUP BY config_version
+"""
+
+
+def ledger_account_totals(ledger: DataFrame) -> DataFrame:
+    """Per account, entry kind and repair job: the number of legs and their total.
+
+    Business legs carry no repair job, so they form one row per account and kind; repair
+    and rollback legs form one row per job. After a repair, the ``PLATFORM_FEE`` total of a
+    job's ``REPAIR`` legs is the fee the job moved, to be reconciled against the planned
+    refunds, and the ``MERCHANT`` row of the same job must be its negative. Each leg counts
+    once per entry id; the groups are few, so every task combines its rows before the
+    shuffle.
+    """
+    legs = ledger.select("entry_id", "account", "entry_kind", "repair_job_id", "amount_cents")         .dropDuplicates(["entry_id"])
+    return legs.groupBy("account", "entry_kind", "repair_job_id").agg(
+        F.count(F.lit(1)).alias("legs"), F.sum("amount_cents").cast("long").alias("total_cents"))
+
+
+LEDGER_ACCOUNT_TOTALS_SQL = """
+SELECT account, entry_kind, repair_job_id, count(*) AS legs, CAST(sum(amount_cents) AS BIGINT) AS total_cents
+FROM (SELECT DISTINCT entry_id, account, entry_kind, repair_job_id, amount_cents FROM ledger_entries)
+GROUP BY account, entry_kind, repair_job_id
+"""
+
+
 def merchant_refund_due(drift: DataFrame) -> DataFrame:
     """Per merchant: planned payments and the total fee change (negative when fees come back).
 

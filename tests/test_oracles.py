@@ -42,6 +42,8 @@ CASES = {
     "job_scorecard": (commands.job_scorecard, jobs.JOB_SCORECARD_SQL),
     "restoration_check": (commands.restoration_check, repair.RESTORATION_CHECK_SQL),
     "merchant_refund_due": (commands.merchant_refund_due, reports.MERCHANT_REFUND_DUE_SQL),
+    "fee_formula_drift": (commands.fee_formula_drift, reports.FEE_FORMULA_DRIFT_SQL),
+    "ledger_account_totals": (commands.ledger_account_totals, reports.LEDGER_ACCOUNT_TOTALS_SQL),
     "latency_impact": (commands.latency_impact, reports.LATENCY_IMPACT_SQL),
     "lineage_backfill": (commands.lineage_backfill, lineage.LINEAGE_BACKFILL_SQL),
     "reprice": (commands.reprice, planning.REPRICE_SQL),

@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from ledgermend.operators import checks, lineage, repair
+from ledgermend.operators import checks, lineage, repair, reports
 from ledgermend.plans import planning
 from ledgermend.plans import store as S
 from ledgermend.schemas import ITEM_COLUMNS, LEDGER, LINEAGE, PAYMENTS
@@ -94,3 +94,28 @@ def test_validate_command_fails_on_broken_invariants(spark, data_root):
     from ledgermend.__main__ import main
 
     assert main(["validate", f"{data_root}/sf0.001"]) == 1
+
+
+def test_fee_formula_drift_finds_a_wrong_fee_at_the_right_rate(spark):
+    # A copied row counts once; a refund above capture cannot be priced and is counted apart.
+    rows = [_payment("ok", bps=290, config="v1"), _payment("wrong", bps=290, fee=999, config="v1"),
+            _payment("wrong", bps=290, fee=999, config="v1"), _payment("half", bps=290, captured=50, config="v2"),
+            _payment("unpriceable", bps=290, captured=100, refunded=200, fee=0, config="v2")]
+    drift = {r["config_version"]: r.asDict() for r in
+             reports.fee_formula_drift(spark.createDataFrame(rows, PAYMENTS)).collect()}
+    assert drift["v1"] == {"config_version": "v1", "payments": 2, "unpriceable": 0, "fee_mismatches": 1,
+                           "fee_gap_cents": 999 - 290}
+    # 50 cents at 290 bps is 1.45 cents, due 1 after rounding half up; the stored fee is that.
+    assert drift["v2"] == {"config_version": "v2", "payments": 2, "unpriceable": 1, "fee_mismatches": 0,
+                           "fee_gap_cents": 0}
+
+
+def test_ledger_account_totals_split_repair_legs_by_job(spark):
+    legs = [_leg("c1", "p1", "CUSTOMER", -100), _leg("m1", "p1", "MERCHANT", 97), _leg("f1", "p1", "PLATFORM_FEE", 3),
+            _leg("f1", "p1", "PLATFORM_FEE", 3), _leg("r1", "p1", "PLATFORM_FEE", -2, "REPAIR", "job-a"),
+            _leg("r2", "p1", "MERCHANT", 2, "REPAIR", "job-a"), _leg("r3", "p2", "PLATFORM_FEE", -5, "REPAIR", "job-b")]
+    totals = {(r["account"], r["entry_kind"], r["repair_job_id"]): (r["legs"], r["total_cents"]) for r in
+              reports.ledger_account_totals(spark.createDataFrame(legs, LEDGER)).collect()}
+    assert totals == {("CUSTOMER", "CAPTURE", None): (1, -100), ("MERCHANT", "CAPTURE", None): (1, 97),
+                      ("PLATFORM_FEE", "CAPTURE", None): (1, 3), ("PLATFORM_FEE", "REPAIR", "job-a"): (1, -2),
+                      ("MERCHANT", "REPAIR", "job-a"): (1, 2), ("PLATFORM_FEE", "REPAIR", "job-b"): (1, -5)}
