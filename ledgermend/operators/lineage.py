@@ -80,6 +80,49 @@ def envelope_decode(records: DataFrame) -> DataFrame:
     return decode_records(records).drop("reason")
 
 
+# Change records decoded in SQL: a value counts only when it is a JSON object holding every
+# required field, none null; invalid records keep their position and null lineage columns.
+_DECODED_SQL = """
+WITH r AS (
+  SELECT partition, "offset",
+         CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT' THEN value END AS v
+  FROM cdc_records),
+d AS (
+  SELECT partition, "offset", v,
+         coalesce(json_extract_string(v, '$.eventId') IS NOT NULL
+                  AND json_extract_string(v, '$.aggregateId') IS NOT NULL
+                  AND json_extract_string(v, '$.eventType') IS NOT NULL
+                  AND json_extract_string(v, '$.sourceTxid') IS NOT NULL
+                  AND json_extract_string(v, '$.codeVersion') IS NOT NULL
+                  AND json_extract_string(v, '$.configVersion') IS NOT NULL
+                  AND coalesce(json_type(v, '$.payload'), 'NULL') <> 'NULL', false) AS valid
+  FROM r),
+decoded AS (
+  SELECT partition, "offset", valid,
+         CASE WHEN valid THEN json_extract_string(v, '$.eventId') END AS event_id,
+         CASE WHEN valid THEN json_extract_string(v, '$.aggregateId') END AS record_id,
+         CASE WHEN valid THEN json_extract_string(v, '$.eventType') END AS event_type,
+         CASE WHEN valid THEN CAST(json_extract(v, '$.sourceTxid') AS BIGINT) END AS source_txid,
+         CASE WHEN valid THEN json_extract_string(v, '$.codeVersion') END AS code_version,
+         CASE WHEN valid THEN json_extract_string(v, '$.configVersion') END AS config_version,
+         CASE WHEN valid THEN CAST(json_extract(v, '$.payload') AS VARCHAR) END AS payload
+  FROM d)
+"""
+
+ENVELOPE_DECODE_SQL = _DECODED_SQL + "SELECT * FROM decoded"
+
+# The merge in SQL, without the run-time observed_at column.
+LINEAGE_MERGE_SQL = _DECODED_SQL + """,
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY partition, "offset") AS delivery
+  FROM decoded WHERE valid)
+SELECT event_id, record_id, event_type, source_txid, code_version, config_version, payload,
+       partition AS kafka_partition, "offset" AS kafka_offset
+FROM firsts f
+WHERE delivery = 1 AND NOT EXISTS (SELECT 1 FROM record_lineage l WHERE l.event_id = f.event_id)
+"""
+
+
 def quarantine(decoded: DataFrame) -> DataFrame:
     """Records that could not be decoded, with their position and the reason."""
     return decoded.filter(~F.col("valid")).select("partition", "offset", "reason")

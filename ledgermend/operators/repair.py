@@ -257,6 +257,25 @@ def _flat_sql(image: str, prefix: str) -> str:
     return ", ".join(f"{image}.{field} AS {prefix}_{column}" for field, column, _ in IMAGE_VALUE_FIELDS)
 
 
+# The corrected payments table in SQL, without the run-time updated_at column: a pending item
+# of the running job whose expected version matches takes the after-image's money fields.
+APPLY_REPAIR_SQL = """
+WITH p AS (SELECT DISTINCT * FROM payments),
+i AS (
+  SELECT DISTINCT payment_id, expected_row_version, after_image.feeBps AS fee_bps, after_image.feeCents AS fee_cents,
+         after_image.merchantNetCents AS net
+  FROM repair_items
+  WHERE state = 'PENDING' AND job_id = (SELECT job_id FROM repair_jobs WHERE status = 'RUNNING'))
+SELECT p.payment_id, p.merchant_id, p.amount_cents,
+       CASE WHEN i.payment_id IS NULL THEN p.fee_bps ELSE i.fee_bps END AS fee_bps,
+       CASE WHEN i.payment_id IS NULL THEN p.fee_cents ELSE i.fee_cents END AS fee_cents,
+       CASE WHEN i.payment_id IS NULL THEN p.merchant_net_cents ELSE i.net END AS merchant_net_cents,
+       p.status, p.captured_cents, p.refunded_cents, p.code_version, p.config_version,
+       CASE WHEN i.payment_id IS NULL THEN p.row_version ELSE p.row_version + 1 END AS row_version
+FROM p LEFT JOIN i ON i.payment_id = p.payment_id AND i.expected_row_version = p.row_version
+"""
+
+
 RUNNABLE_ITEMS_SQL = f"""
 SELECT job_id, payment_id, repair_key, partition_id, expected_row_version,
        {_flat_sql("before_image", "before")}, {_flat_sql("after_image", "after")}, state, attempt_count

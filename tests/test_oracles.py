@@ -7,7 +7,10 @@ where the damage guarantees rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
+from pyspark.sql import functions as F
 
 from ledgermend import commands
 from ledgermend.operators import checks, jobs, lifecycle, lineage, outbox, repair, reports
@@ -15,6 +18,8 @@ from ledgermend.plans import planning
 
 from conftest import duck, rows_of
 
+STAMP = dt.datetime(2026, 7, 1, 12, 0, tzinfo=dt.timezone.utc)
+
 CASES = {
     "invalid_payments": (commands.invalid_payments, checks.INVALID_PAYMENTS_SQL),
     "unbalanced_ledgers": (commands.unbalanced_ledgers, checks.UNBALANCED_LEDGERS_SQL),
@@ -78,3 +83,37 @@ def test_query_matches_oracle(spark, data_root, folder, name):
     if name in NON_EMPTY:
         assert len(expected) > 0
     assert rows_of(got) == rows_of(expected)
+
+
+# Jobs whose SQL leaves out a column set by the run's clock; the clock column is checked apart.
+CLOCKED = {
+    "envelope_decode": (commands.envelope_decode, lineage.ENVELOPE_DECODE_SQL, None),
+    "lineage_merge": (lambda spark, path: lineage.lineage_merge(
+        commands._t(spark, path).cdc_records, commands._t(spark, path).record_lineage, F.lit(STAMP)),
+        lineage.LINEAGE_MERGE_SQL, "observed_at"),
+    "apply_repair": (lambda spark, path: commands.apply_repair(spark, path, as_of=F.lit(STAMP)),
+                     repair.APPLY_REPAIR_SQL, "updated_at"),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(CLOCKED))
+def test_clocked_query_matches_oracle(spark, data_root, folder, name):
+    job, sql, clock = CLOCKED[name]
+    path = f"{data_root}/{folder}"
+    expected = duck(path).execute(sql).df()
+    got = job(spark, path)
+    if clock is not None:
+        if name == "apply_repair":
+            # Exactly the rows whose version the correction bumped carry the run's clock.
+            bumped = duck(path).execute(
+                f"SELECT count(*) FROM ({sql}) a JOIN (SELECT DISTINCT payment_id, row_version FROM payments) p "
+                "USING (payment_id) WHERE a.row_version <> p.row_version").fetchone()[0]
+            assert bumped > 0
+            assert got.filter(F.col(clock) == F.lit(STAMP)).count() == bumped
+        else:
+            assert got.filter(F.col(clock) != F.lit(STAMP)).count() == 0
+        got = got.drop(clock)
+    assert list(got.columns) == list(expected.columns)
+    assert len(expected) > 0
+    assert rows_of(got) == rows_of(expected)
