@@ -7,6 +7,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from ledgermend.operators import lineage, outbox
@@ -90,3 +91,36 @@ def test_ingest_stream_equals_batch_and_survives_replay(spark):
     # A second consumer over the same records and the stored result adds nothing.
     again = streams.lineage_ingest_stream(spark, source, added, *[d + "-2" for d in dirs])
     assert again.count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_publish_round_trips_every_stored_event(spark, data_root, folder):
+    """Every envelope, decoded by DuckDB's own JSON reader, gives back the event's columns."""
+    from conftest import duck
+    from ledgermend import commands
+
+    path = f"{data_root}/{folder}"
+    published = commands.outbox_publish(spark, path).toPandas()
+    con = duck(path)
+    con.register("published", published)
+    mismatches = con.execute("""
+        SELECT count(*) FROM outbox_events o JOIN published p ON p.sequence_id = o.sequence_id
+        WHERE p.key IS DISTINCT FROM o.aggregate_id OR p.event_id IS DISTINCT FROM o.event_id
+           OR json_extract(p.value, '$.sequenceId')::BIGINT IS DISTINCT FROM o.sequence_id
+           OR json_extract_string(p.value, '$.eventId') IS DISTINCT FROM o.event_id
+           OR json_extract_string(p.value, '$.aggregateId') IS DISTINCT FROM o.aggregate_id
+           OR json_extract_string(p.value, '$.eventType') IS DISTINCT FROM o.event_type
+           OR json_extract(p.value, '$.sourceTxid')::BIGINT IS DISTINCT FROM o.source_txid
+           OR json_extract_string(p.value, '$.codeVersion') IS DISTINCT FROM o.code_version
+           OR json_extract_string(p.value, '$.configVersion') IS DISTINCT FROM o.config_version
+           OR json_type(p.value, '$.payload') <> 'OBJECT'
+           OR json_extract_string(p.value, '$.createdAt')::TIMESTAMPTZ IS DISTINCT FROM o.created_at
+    """).fetchone()[0]
+    counts = con.execute("SELECT (SELECT count(*) FROM outbox_events), (SELECT count(*) FROM published), "
+                         "(SELECT count(DISTINCT sequence_id) FROM published)").fetchone()
+    assert counts[0] > 0 and counts[0] == counts[1] == counts[2]
+    assert mismatches == 0
+    # Payloads are equal as objects; key order inside them is not part of the envelope.
+    pairs = con.execute("SELECT CAST(json_extract(p.value, '$.payload') AS VARCHAR), o.payload "
+                        "FROM outbox_events o JOIN published p ON p.sequence_id = o.sequence_id").fetchall()
+    assert all(json.loads(sent) == json.loads(stored) for sent, stored in pairs)
