@@ -155,32 +155,51 @@ def outbox_replay(spark: SparkSession, data_dir: str, limit: int | None = None)
 
 # The payment lifecycle.
 
-def payment_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the command log and write payments, ledger legs, outbox events and rejects.
+def _store_outputs(spark: SparkSession, root: str, transitions: DataFrame, outputs: dict) -> DataFrame:
+    """Store ``transitions`` once, then each output derived from the stored copy; returns stored payments.
 
-    The fold runs once: its transitions are stored first (which also cuts the lineage of
-    the Python stage), and the four outputs are projections of the stored copy, written
-    as concurrent jobs under ``out_dir`` (default a new folder under the shared folder).
-    Returns the stored payments.
+    ``outputs`` maps a folder name to a function of the stored transitions. Storing the
+    transitions first fixes them (and cuts the lineage of any Python stage); the outputs
+    are independent projections, written as concurrent jobs.
     """
     from concurrent.futures import ThreadPoolExecutor
 
-    from ledgermend.session import fresh_dir
-
-    root = (out_dir or fresh_dir(spark, "lifecycle")).rstrip("/")
-    life = lifecycle.payment_lifecycle(_t(spark, data_dir).payment_commands)
-    life.transitions.write.mode("errorifexists").parquet(f"{root}/transitions")
-    stored = lifecycle.Lifecycle(spark.read.parquet(f"{root}/transitions"))
-    outputs = {"payments": stored.payments, "ledger_entries": stored.ledger, "outbox_events": stored.outbox,
-               "rejects": stored.rejects}
+    transitions.write.mode("errorifexists").parquet(f"{root}/transitions")
+    stored = spark.read.parquet(f"{root}/transitions")
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        done = [pool.submit(frame.write.mode("errorifexists").parquet, f"{root}/{name}")
-                for name, frame in outputs.items()]
+        done = [pool.submit(derive(stored).write.mode("errorifexists").parquet, f"{root}/{name}")
+                for name, derive in outputs.items()]
         for future in done:
             future.result()
     return spark.read.parquet(f"{root}/payments")
 
 
+def _postings(transitions: DataFrame) -> DataFrame:
+    return lifecycle.ledger_rows(lifecycle.ledger_legs(transitions))
+
+
+def _events(transitions: DataFrame) -> DataFrame:
+    return lifecycle.outbox_rows(lifecycle.outbox_events_of(transitions))
+
+
+def _out_root(spark: SparkSession, out_dir: str | None, label: str) -> str:
+    from ledgermend.session import fresh_dir
+
+    return (out_dir or fresh_dir(spark, label)).rstrip("/")
+
+
+def payment_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Replay the command log and write payments, ledger legs, outbox events and rejects.
+
+    The fold runs once; its outputs go to ``out_dir`` (default a new folder under the shared
+    folder). Returns the stored payments.
+    """
+    life = lifecycle.payment_lifecycle(_t(spark, data_dir).payment_commands)
+    return _store_outputs(spark, _out_root(spark, out_dir, "lifecycle"), life.transitions, {
+        "payments": lifecycle.final_states, "ledger_entries": _postings, "outbox_events": _events,
+        "rejects": lifecycle.rejects})
+
+
 def command_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.payment_lifecycle(_t(spark, data_dir).payment_commands).rejects
 
@@ -195,24 +214,38 @@ def outbox_emit(spark: SparkSession, data_dir: str) -> DataFrame:
     return lifecycle.outbox_events_of(transitions)
 
 
-def authorize(spark: SparkSession, data_dir: str) -> DataFrame:
+def _bulk(spark: SparkSession, moves: DataFrame, label: str, out_dir: str | None,
+          changed_only: bool = False) -> DataFrame:
+    """Store the payment rows, ledger legs and outbox events of a bulk command's accepted moves."""
+    return _store_outputs(spark, _out_root(spark, out_dir, label), moves, {
+        "payments": lambda tr: lifecycle.final_states(tr, changed_only) if changed_only else lifecycle.final_of(tr),
+        "ledger_entries": _postings, "outbox_events": _events})
+
+
+def authorize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New authorized payments, stored with one ``PAYMENT_AUTHORIZED`` event each and no legs."""
     t = _t(spark, data_dir)
-    return lifecycle.authorize(t.payment_commands, t.payments)
+    return _bulk(spark, lifecycle.authorize_moves(t.payment_commands, t.payments), "authorize", out_dir)
 
 
-def capture_authorized(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_authorized(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Captured payments, stored with three ``CAPTURE`` legs and one ``PAYMENT_CAPTURED`` event each."""
     t = _t(spark, data_dir)
-    return lifecycle.capture_authorized(t.payment_commands, t.payments)
+    return _bulk(spark, lifecycle.capture_authorized_moves(t.payment_commands, t.payments), "capture-authorized",
+                 out_dir)
 
 
-def capture_direct(spark: SparkSession, data_dir: str) -> DataFrame:
+def capture_direct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """New captured payments, stored with three ``CAPTURE`` legs and one ``PAYMENT_CAPTURED`` event each."""
     t = _t(spark, data_dir)
-    return lifecycle.capture_direct(t.payment_commands, t.payments)
+    return _bulk(spark, lifecycle.capture_direct_moves(t.payment_commands, t.payments), "capture-direct", out_dir)
 
 
-def refund(spark: SparkSession, data_dir: str) -> DataFrame:
+def refund(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refunded payments, stored with three ``REFUND`` legs and one ``PAYMENT_REFUNDED`` event per accepted refund."""
     t = _t(spark, data_dir)
-    return lifecycle.refund(t.payment_commands, t.payments)
+    return _bulk(spark, lifecycle.refund_transitions(t.payment_commands, t.payments), "refund", out_dir,
+                 changed_only=True)
 
 
 # Planning.

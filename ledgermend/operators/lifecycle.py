@@ -349,6 +349,7 @@ def _first_by_seq(commands: DataFrame, fields: list[str]) -> DataFrame:
 
 
 def _new_payment_rows(first: DataFrame, captured: bool) -> DataFrame:
+    """New payment rows, carrying the creating command's ``seq`` and ``source_txid``."""
     amount = F.col("amount_cents")
     bps = F.col("fee_bps") if captured else F.lit(0)
     captured_cents = amount if captured else F.lit(0).cast("long")
@@ -358,70 +359,78 @@ def _new_payment_rows(first: DataFrame, captured: bool) -> DataFrame:
         (captured_cents - fee).alias("merchant_net_cents"),
         F.lit("CAPTURED" if captured else "AUTHORIZED").alias("status"), captured_cents.alias("captured_cents"),
         F.lit(0).cast("long").alias("refunded_cents"), "code_version", "config_version",
-        F.lit(0).cast("long").alias("row_version"), F.col("ts").alias("updated_at"))
+        F.lit(0).cast("long").alias("row_version"), F.col("ts").alias("updated_at"), "seq", "source_txid")
 
 
-def authorize(commands: DataFrame, payments: DataFrame) -> DataFrame:
-    """New ``AUTHORIZED`` payments: the first valid authorization of each id not stored yet."""
+def as_transitions(rows: DataFrame, command: str) -> DataFrame:
+    """Payment rows a bulk command wrote, shaped as accepted commands of the fold.
+
+    The fold's ledger and outbox projections then apply unchanged, so the bulk paths post
+    the same legs and events, with the same ids, as a replay of the same commands.
+    """
+    return rows.select(
+        F.lit("command").alias("kind"), "payment_id", "seq", F.lit(command).alias("command"),
+        F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason"),
+        F.col("amount_cents").alias("command_amount_cents"), F.lit(0).cast("long").alias("fee_before_cents"),
+        "source_txid", F.col("updated_at").alias("ts"), F.lit(True).alias("changed"),
+        *[F.col(name).cast(dtype).alias(name) for name, dtype in STATE_FIELDS])
+
+
+def final_of(moves: DataFrame) -> DataFrame:
+    """The payment rows of transitions that hold one accepted command per payment."""
+    return moves.select(*PAYMENT_COLUMNS)
+
+
+def authorize_moves(commands: DataFrame, payments: DataFrame) -> DataFrame:
+    """New ``AUTHORIZED`` payments as accepted transitions: the first valid authorization of each new id."""
     valid = commands.filter((F.col("command") == "AUTHORIZE") & (F.col("amount_cents") > 0)
                             & F.col("merchant_id").isNotNull())
     first = _first_by_seq(valid, ["merchant_id", "amount_cents", "code_version", "config_version",
                                   "source_txid", "ts"])
     fresh = first.join(payments.select("payment_id"), "payment_id", "left_anti")
-    return _new_payment_rows(fresh, captured=False)
+    return as_transitions(_new_payment_rows(fresh, captured=False), "AUTHORIZE")
 
 
-def capture_direct(commands: DataFrame, payments: DataFrame) -> DataFrame:
-    """New priced ``CAPTURED`` payments from the first valid direct capture of each new id."""
+def authorize(commands: DataFrame, payments: DataFrame) -> DataFrame:
+    """New ``AUTHORIZED`` payments: the first valid authorization of each id not stored yet."""
+    return final_of(authorize_moves(commands, payments))
+
+
+def capture_direct_moves(commands: DataFrame, payments: DataFrame) -> DataFrame:
+    """New priced ``CAPTURED`` payments as accepted transitions, from the first valid direct capture."""
     valid = commands.filter((F.col("command") == "DIRECT_CAPTURE") & (F.col("amount_cents") > 0)
                             & F.col("merchant_id").isNotNull() & bps_valid(F.col("fee_bps")))
     first = _first_by_seq(valid, ["merchant_id", "amount_cents", "fee_bps", "code_version", "config_version",
                                   "source_txid", "ts"])
     fresh = first.join(payments.select("payment_id"), "payment_id", "left_anti")
-    return _new_payment_rows(fresh, captured=True)
+    return as_transitions(_new_payment_rows(fresh, captured=True), "DIRECT_CAPTURE")
 
 
-def capture_authorized(commands: DataFrame, payments: DataFrame) -> DataFrame:
-    """Capture stored ``AUTHORIZED`` payments in full at the first capture command's rate."""
+def capture_direct(commands: DataFrame, payments: DataFrame) -> DataFrame:
+    """New priced ``CAPTURED`` payments from the first valid direct capture of each new id."""
+    return final_of(capture_direct_moves(commands, payments))
+
+
+def capture_authorized_moves(commands: DataFrame, payments: DataFrame) -> DataFrame:
+    """Stored ``AUTHORIZED`` payments captured in full at the first capture command's rate, as transitions."""
     first = _first_by_seq(commands.filter(F.col("command") == "CAPTURE"),
                           ["fee_bps", "code_version", "config_version", "source_txid", "ts"])
     authorized = distinct_payments(payments).filter(F.col("status") == "AUTHORIZED").select(
         "payment_id", "merchant_id", "amount_cents", "row_version")
     joined = authorized.join(first, "payment_id").filter(bps_valid(F.col("fee_bps")))
     fee = fee_due(F.col("amount_cents"), F.lit(0), F.col("fee_bps"))
-    return joined.select(
+    captured = joined.select(
         "payment_id", "merchant_id", "amount_cents", "fee_bps", fee.alias("fee_cents"),
         (F.col("amount_cents") - fee).alias("merchant_net_cents"), F.lit("CAPTURED").alias("status"),
         F.col("amount_cents").alias("captured_cents"), F.lit(0).cast("long").alias("refunded_cents"),
         "code_version", "config_version", (F.col("row_version") + 1).alias("row_version"),
-        F.col("ts").alias("updated_at"))
-
-
-def capture_legs(captured: DataFrame) -> DataFrame:
-    """The three ``CAPTURE`` legs of newly captured payments, in the ledger layout."""
-    legs = F.array(
-        F.struct(F.lit("CUSTOMER").alias("account"), (-F.col("captured_cents")).alias("amount_cents")),
-        F.struct(F.lit("MERCHANT").alias("account"), F.col("merchant_net_cents").alias("amount_cents")),
-        F.struct(F.lit("PLATFORM_FEE").alias("account"), F.col("fee_cents").alias("amount_cents")))
-    rows = captured.select("payment_id", "updated_at", F.inline(legs))
-    return rows.select(natural_uuid(F.lit("capture"), "payment_id", "account").alias("entry_id"), "payment_id",
-                       "account", "amount_cents", F.lit("CAPTURE").alias("entry_kind"),
-                       F.lit(None).cast("string").alias("repair_job_id"), F.col("updated_at").alias("created_at"))
+        F.col("ts").alias("updated_at"), "seq", "source_txid")
+    return as_transitions(captured, "CAPTURE")
 
 
-def payment_events(rows: DataFrame, event_type: str) -> DataFrame:
-    """``PAYMENT_AUTHORIZED`` or ``PAYMENT_CAPTURED`` events for new payment rows."""
-    pid = F.col("payment_id").alias("paymentId")
-    if event_type == "PAYMENT_AUTHORIZED":
-        payload = F.to_json(F.struct(pid, F.col("amount_cents").alias("amountCents")))
-    else:
-        payload = F.to_json(F.struct(pid, F.col("amount_cents").alias("amountCents"),
-                                     F.col("fee_bps").alias("feeBps"), F.col("fee_cents").alias("feeCents"),
-                                     F.col("merchant_net_cents").alias("merchantNetCents")))
-    return rows.select(natural_uuid(F.lit(event_type), "payment_id").alias("event_id"),
-                       F.col("payment_id").alias("aggregate_id"), F.lit(event_type).alias("event_type"),
-                       "code_version", "config_version", payload.alias("payload"),
-                       F.col("updated_at").alias("created_at"))
+def capture_authorized(commands: DataFrame, payments: DataFrame) -> DataFrame:
+    """Capture stored ``AUTHORIZED`` payments in full at the first capture command's rate."""
+    return final_of(capture_authorized_moves(commands, payments))
 
 
 _FIRST_SQL = """

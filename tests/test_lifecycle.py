@@ -92,6 +92,26 @@ def test_bulk_transforms_match_the_fold(spark):
     assert rows_of(refunded) == rows_of(fold)
 
 
+def test_bulk_paths_post_the_folds_legs_and_events(spark):
+    commands = _commands(spark)
+    empty = spark.createDataFrame([], "payment_id string, merchant_id string, amount_cents bigint, fee_bps int, "
+                                  "fee_cents bigint, merchant_net_cents bigint, status string, captured_cents bigint, "
+                                  "refunded_cents bigint, code_version string, config_version string, "
+                                  "row_version bigint, updated_at timestamp")
+    p1 = lifecycle.authorize(commands, empty).filter(F.col("payment_id") == "p1")
+    moves = (lifecycle.authorize_moves(commands, empty).filter(F.col("payment_id") == "p1")
+             .unionByName(lifecycle.capture_authorized_moves(commands, p1))
+             .unionByName(lifecycle.capture_direct_moves(commands, empty)))
+    captured = lifecycle.final_of(lifecycle.capture_authorized_moves(commands, p1)).unionByName(
+        lifecycle.capture_direct(commands, empty))
+    moves = moves.unionByName(lifecycle.refund_transitions(commands, captured))
+    fold = lifecycle.payment_lifecycle(commands).transitions
+    assert rows_of(lifecycle.ledger_rows(lifecycle.ledger_legs(moves))) == \
+        rows_of(lifecycle.ledger_rows(lifecycle.ledger_legs(fold)))
+    assert rows_of(lifecycle.outbox_rows(lifecycle.outbox_events_of(moves))) == \
+        rows_of(lifecycle.outbox_rows(lifecycle.outbox_events_of(fold)))
+
+
 def test_stream_equals_batch_across_restart(spark):
     root = tempfile.mkdtemp(prefix="lifecycle-test-")
     source = os.path.join(root, "source")
