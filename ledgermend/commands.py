@@ -459,15 +459,19 @@ def followup_plan(spark: SparkSession, data_dir: str, job_id: str | None = None,
 
 def affected_discovery_export(spark: SparkSession, data_dir: str, bad_config: str = BAD_CONFIG,
                               output_path: str | None = None, metrics_path: str | None = None) -> DataFrame:
-    """Export the affected payments as a Parquet review copy with count metrics; returns the copy."""
+    """Export the affected payments as a new Parquet review copy with count metrics; returns the copy.
+
+    Copies go under ``output_path`` (default a new folder under the shared folder); the
+    newest finished copy there is the current one.
+    """
     from ledgermend.session import fresh_dir
     from ledgermend.sources import export
 
     out = output_path or fresh_dir(spark, "affected")
     t = _t(spark, data_dir)
-    export.affected_export(lineage.discover_affected(t.payments, t.record_lineage, bad_config), out,
-                           metrics_path or f"{out.rstrip('/')}-metrics.json")
-    return spark.read.parquet(out)
+    metrics = export.affected_export(lineage.discover_affected(t.payments, t.record_lineage, bad_config), out,
+                                     metrics_path)
+    return spark.read.parquet(metrics["copy_path"])
 
 
 def run_report(spark: SparkSession, data_dir: str, job_id: str | None = None, work_dir: str | None = None,

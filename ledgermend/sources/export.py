@@ -2,34 +2,55 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+import uuid
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from ledgermend.sources.tables import write_json
+from ledgermend.sources.tables import committed_children, write_json
+
+COPY_PREFIX = "copy-"
+
+
+def new_copy_path(output_path: str) -> str:
+    """A new copy folder under ``output_path``; names sort in the order the copies were made."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    return f"{output_path.rstrip('/')}/{COPY_PREFIX}{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_copy(spark: SparkSession, output_path: str) -> str | None:
+    """The current review copy under ``output_path``: the newest one whose write finished."""
+    copies = [c for c in committed_children(spark, output_path) if c.rsplit("/", 1)[1].startswith(COPY_PREFIX)]
+    return max(copies) if copies else None
 
 
 def affected_export(affected: DataFrame, output_path: str, metrics_path: str | None = None) -> dict:
-    """Write ``affected`` to ``output_path`` (replacing an earlier copy there) and report on it.
+    """Write ``affected`` as the new review copy under ``output_path`` and report on it.
 
-    The row count is observed while the copy is written, so the rows are computed once and
-    never cached. ``passed`` is true when the copy holds at least one row.
+    Every export is a new folder under ``output_path``; the newest finished one supersedes
+    the earlier copies (:func:`latest_copy`), which are left in place, because the library
+    never deletes what a caller's folder already holds. The row count is observed while the
+    copy is written, so the rows are computed once and never cached. ``passed`` is true when
+    the copy holds at least one row. Metrics go to ``metrics_path`` when given, else to
+    ``_metrics.json`` inside the copy (a name Parquet readers skip).
     """
     spark = affected.sparkSession
+    copy = new_copy_path(output_path)
     started = time.monotonic()
     observed = Observation("affected")
     watched = affected.observe(observed, F.count(F.lit(1)).alias("rows"))
-    watched.write.mode("overwrite").parquet(output_path)
+    watched.write.mode("errorifexists").parquet(copy)
     written = time.monotonic()
     rows = int(observed.get["rows"])
     metrics = {
         "rows": rows,
         "discovery_and_write_ms": round((written - started) * 1000.0, 3),
-        "partitions": spark.read.parquet(output_path).rdd.getNumPartitions(),
+        "partitions": spark.read.parquet(copy).rdd.getNumPartitions(),
         "output_path": output_path,
+        "copy_path": copy,
         "passed": rows > 0,
     }
-    if metrics_path:
-        write_json(spark, metrics_path, metrics)
+    write_json(spark, metrics_path or f"{copy}/_metrics.json", metrics)
     return metrics

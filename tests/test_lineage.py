@@ -14,6 +14,8 @@ from ledgermend.operators import lineage, outbox
 from ledgermend.schemas import LINEAGE, OUTBOX
 from ledgermend.streaming import jobs as streams
 
+from conftest import rows_of
+
 T0 = dt.datetime(2026, 5, 20, 10, 0, tzinfo=dt.timezone.utc)
 
 
@@ -124,3 +126,20 @@ def test_publish_round_trips_every_stored_event(spark, data_root, folder):
     pairs = con.execute("SELECT CAST(json_extract(p.value, '$.payload') AS VARCHAR), o.payload "
                         "FROM outbox_events o JOIN published p ON p.sequence_id = o.sequence_id").fetchall()
     assert all(json.loads(sent) == json.loads(stored) for sent, stored in pairs)
+
+
+def test_export_supersedes_without_deleting(spark, data_root):
+    """A second export becomes the current copy; the first stays where it was."""
+    from ledgermend import commands
+    from ledgermend.sources import export
+    out = f"{tempfile.mkdtemp(prefix='export-')}/review"
+    first = commands.affected_discovery_export(spark, f"{data_root}/sf0.001", output_path=out)
+    second = commands.affected_discovery_export(spark, f"{data_root}/sf0.001", output_path=out)
+    copies = [c for c in os.listdir(out) if c.startswith(export.COPY_PREFIX)]
+    assert len(copies) == 2
+    latest = export.latest_copy(spark, out)
+    assert latest.endswith(max(copies))
+    assert rows_of(first) == rows_of(second) == rows_of(spark.read.parquet(latest))
+    with open(f"{latest.removeprefix('file:')}/_metrics.json") as f:
+        metrics = json.load(f)
+    assert metrics["rows"] == second.count() > 0 and metrics["passed"]
