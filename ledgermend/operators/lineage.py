@@ -25,8 +25,13 @@ LINEAGE_BY_VERSION_SQL = "SELECT * FROM record_lineage WHERE config_version = 'b
 
 
 def implicated_ids(lineage: DataFrame, bad_config: str) -> DataFrame:
-    """Ids of records with at least one lineage row under ``bad_config``."""
-    return lineage_by_version(lineage, bad_config).select(F.col("record_id").alias("payment_id"))
+    """Ids of records with at least one lineage row under ``bad_config``, once each.
+
+    The distinct is aggregated partially on every task, so a record holding a large share
+    of lineage rows is one row per task before the shuffle; its shuffle is on the id, which
+    a later join on ``payment_id`` reuses.
+    """
+    return lineage_by_version(lineage, bad_config).select(F.col("record_id").alias("payment_id")).distinct()
 
 
 def discover_affected(payments: DataFrame, lineage: DataFrame, bad_config: str = "bad-fees-v2") -> DataFrame:
@@ -36,12 +41,14 @@ def discover_affected(payments: DataFrame, lineage: DataFrame, bad_config: str =
     filter, so payments already repaired stay in. Versions come from lineage, never from the
     payment, because a refund overwrites the payment's versions.
     """
+    # Both sides are de-duplicated before the join, each aggregating partially on every task:
+    # repeated lineage rows of one payment and copied payment rows collapse before they are
+    # shuffled, so a payment holding a large share of either table is no hot join task.
     hits = (lineage_by_version(lineage, bad_config)
-            .select(F.col("record_id").alias("payment_id"), "code_version", "config_version"))
-    # Join first, then de-duplicate once: repeated lineage rows and copied payment rows both
-    # collapse in one aggregate that reuses the join's partitioning on payment_id.
-    joined = payments.select(*DISCOVERY_COLUMNS[:8]).join(hits, "payment_id", "inner")
-    return joined.dropDuplicates(["payment_id", "code_version", "config_version"]).select(*DISCOVERY_COLUMNS)
+            .select(F.col("record_id").alias("payment_id"), "code_version", "config_version")
+            .dropDuplicates())
+    current = distinct_payments(payments.select(*DISCOVERY_COLUMNS[:8]))
+    return current.join(hits, "payment_id", "inner").select(*DISCOVERY_COLUMNS)
 
 
 DISCOVER_AFFECTED_SQL = """
