@@ -20,10 +20,14 @@ def distinct_payments(payments: DataFrame) -> DataFrame:
 
 
 def distinct_legs(ledger: DataFrame) -> DataFrame:
-    """Ledger legs once per entry id, clustered by payment so per-payment sums need no second shuffle."""
-    return (ledger.select("payment_id", "entry_id", "amount_cents")
-            .repartition("payment_id")
-            .dropDuplicates(["payment_id", "entry_id"]))
+    """Ledger legs once per entry id.
+
+    Copies collapse on each task before the shuffle, and the shuffle is on the entry id, so
+    a payment holding a large share of all legs is spread over many tasks. The payment id is
+    part of the key (copies share it) so that only a long stays outside it and the
+    aggregate stays hash-based.
+    """
+    return ledger.select("payment_id", "entry_id", "amount_cents").dropDuplicates(["entry_id", "payment_id"])
 
 
 def net_gap(p: str = "") -> Column:
@@ -56,7 +60,11 @@ WHERE merchant_net_cents <> captured_cents - refunded_cents - fee_cents
 
 
 def ledger_sums(ledger: DataFrame) -> DataFrame:
-    """Sum of each payment's legs, every entry id counted once."""
+    """Sum of each payment's legs, every entry id counted once.
+
+    The sum is aggregated partially on every task before its shuffle on the payment id, so
+    even a payment with a third of all legs sends one partial sum per task.
+    """
     return distinct_legs(ledger).groupBy("payment_id").agg(F.sum("amount_cents").alias("total_cents"))
 
 

@@ -44,8 +44,10 @@ def fee_formula_drift(payments: DataFrame) -> DataFrame:
     due fees. Each task aggregates its own rows before the shuffle, so a version holding
     most payments is no hot spot.
     """
-    rows = distinct_payments(payments.select("payment_id", "config_version", "captured_cents", "refunded_cents",
-                                             "fee_bps", "fee_cents"))
+    # Copies share every column, so the projection is de-duplicated whole: a hash aggregate,
+    # partial on every task, with no sort.
+    rows = payments.select("payment_id", "config_version", "captured_cents", "refunded_cents", "fee_bps",
+                           "fee_cents").dropDuplicates()
     captured, refunded, bps = F.col("captured_cents"), F.col("refunded_cents"), F.col("fee_bps")
     unpriceable = fee_inputs_invalid(captured, refunded, bps)
     gap = F.when(~unpriceable, F.col("fee_cents") - fee_due(captured, refunded, bps))
@@ -79,10 +81,10 @@ def ledger_account_totals(ledger: DataFrame) -> DataFrame:
     and rollback legs form one row per job. After a repair, the ``PLATFORM_FEE`` total of a
     job's ``REPAIR`` legs is the fee the job moved, to be reconciled against the planned
     refunds, and the ``MERCHANT`` row of the same job must be its negative. Each leg counts
-    once per entry id; the groups are few, so every task combines its rows before the
-    shuffle.
+    once per entry id (copies share every column, so the projection is de-duplicated whole,
+    by hashing); the groups are few, so every task combines its rows before the shuffle.
     """
-    legs = ledger.select("entry_id", "account", "entry_kind", "repair_job_id", "amount_cents")         .dropDuplicates(["entry_id"])
+    legs = ledger.select("entry_id", "account", "entry_kind", "repair_job_id", "amount_cents").dropDuplicates()
     return legs.groupBy("account", "entry_kind", "repair_job_id").agg(
         F.count(F.lit(1)).alias("legs"), F.sum("amount_cents").cast("long").alias("total_cents"))
 
