@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.functions.keys import natural_uuid_text
+from ledgermend.functions.scalars import scalar_of
 from ledgermend.operators import checks, jobs, lifecycle, lineage, outbox, repair, reports
 from ledgermend.plans import planning
 from ledgermend.sources.tables import Tables
@@ -493,8 +494,7 @@ def run_report(spark: SparkSession, data_dir: str, job_id: str | None = None, wo
                                 F.lit(0.0))
     first_elapsed = first_items.agg(
         ((F.unix_micros(F.max("completed_at")) - F.unix_micros(F.min("claimed_at"))) / 1000.0).alias("ms"))
-    first = first.drop("elapsed_ms").crossJoin(first_elapsed.select(
-        F.coalesce(F.col("ms"), F.lit(0.0)).alias("elapsed_ms")))
+    first = first.withColumn("elapsed_ms", F.coalesce(scalar_of(first_elapsed, "ms"), F.lit(0.0)))
     resumed = store_mod.run_job(store, job, "spark-resume", resume=True)
     header = store.jobs().filter(F.col("job_id") == F.lit(job)).collect()[0]
     followup_job = natural_uuid_text("followup", job)

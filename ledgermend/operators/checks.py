@@ -11,6 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermend.functions.scalars import side_by_side
 from ledgermend.schemas import ACCOUNTS, ITEM_STATES, JOB_STATUSES, PAYMENT_STATUSES, TABLE_SCHEMAS
 
 
@@ -108,9 +109,9 @@ def invariant_validation(payments: DataFrame, ledger: DataFrame, lineage: DataFr
 
     The fee formula and wrong rates are not part of it; report them next to it.
     """
-    counts = (invalid_payments(payments).agg(F.count(F.lit(1)).alias("invalid_payments"))
-              .crossJoin(unbalanced_ledgers(ledger).agg(F.count(F.lit(1)).alias("unbalanced_ledgers")))
-              .crossJoin(duplicate_lineage(lineage).agg(F.count(F.lit(1)).alias("duplicate_lineage"))))
+    counts = side_by_side(invalid_payments(payments).agg(F.count(F.lit(1)).alias("invalid_payments")),
+                          unbalanced_ledgers(ledger).agg(F.count(F.lit(1)).alias("unbalanced_ledgers")),
+                          duplicate_lineage(lineage).agg(F.count(F.lit(1)).alias("duplicate_lineage")))
     return counts.withColumn(
         "valid", (F.col("invalid_payments") == 0) & (F.col("unbalanced_ledgers") == 0)
         & (F.col("duplicate_lineage") == 0))

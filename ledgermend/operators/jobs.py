@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgermend.functions.scalars import scalar_of, side_by_side
 from ledgermend.operators.checks import distinct_payments
 from ledgermend.schemas import FINISHED_STATES, UNFINISHED_STATES
 
@@ -101,11 +102,11 @@ def abandoned_claims(items: DataFrame, as_of: Column | None = None, stale_after_
     """``APPLYING`` items whose claim is missing or older than ``as_of - stale_after``.
 
     ``as_of`` defaults to the latest timestamp in the table, found by a one-row aggregate
-    that is joined on as a broadcast constant.
+    that every claim reads as a scalar subquery.
     """
     claims = items.filter(F.col("state") == "APPLYING")
     if as_of is None:
-        claims = claims.crossJoin(F.broadcast(latest_item_time(items)))
+        claims = claims.withColumn("as_of", scalar_of(latest_item_time(items), "as_of"))
     else:
         claims = claims.withColumn("as_of", as_of.cast("timestamp"))
     cutoff = F.col("as_of") - F.expr(f"INTERVAL {int(stale_after_ms)} MILLISECONDS")
@@ -169,9 +170,9 @@ def dry_run_proof(before: DataFrame, after: DataFrame, audit: DataFrame, jobs: D
     chosen = jobs.filter(F.col("job_id") == F.lit(job_id)) if job_id is not None else jobs.filter(F.col("dry_run"))
     actions = (audit.filter(F.col("action").isin("ITEM_APPLIED", "AUTOMATIC_ROLLBACK"))
                .groupBy("job_id").agg(F.count(F.lit(1)).alias("job_actions")))
-    sums = (version_sum(before).withColumnRenamed("version_sum", "version_sum_before")
-            .crossJoin(version_sum(after).withColumnRenamed("version_sum", "version_sum_after")))
-    rows = (chosen.select("job_id").distinct().crossJoin(F.broadcast(sums))
+    rows = (chosen.select("job_id").distinct()
+            .withColumn("version_sum_before", scalar_of(version_sum(before), "version_sum"))
+            .withColumn("version_sum_after", scalar_of(version_sum(after), "version_sum"))
             .join(actions, "job_id", "left")
             .withColumn("job_actions", F.coalesce(F.col("job_actions"), F.lit(0)).cast("long")))
     unchanged = F.col("version_sum_before") == F.col("version_sum_after")
@@ -208,7 +209,7 @@ def job_scorecard(items: DataFrame, audit: DataFrame, payments: DataFrame, job_i
         F.count(F.lit(1)).alias("audit_rows"))
     dups = duplicate_applies(audit).agg(F.count(F.lit(1)).alias("duplicate_applies"))
     wrong = remaining_wrong_fees(payments, target_bps)
-    row = item_side.crossJoin(dups).crossJoin(wrong).crossJoin(job_audit)
+    row = side_by_side(item_side, dups, wrong, job_audit)
     return row.select(F.lit(job_id).alias("job_id"), *[F.col(c).cast("long").alias(c) for c in (
         "pending", "applied", "duplicate_applies", "retries", "checkpoint_total", "wrong_fees", "workers",
         "recoveries", "audit_rows")])
@@ -262,11 +263,12 @@ def audit_trail(evaluated: DataFrame, job_id: str, end_status: DataFrame, forced
 def as_audit_log(rows: DataFrame, base_id: DataFrame, worker: str | None, created_at: Column) -> DataFrame:
     """Audit rows in the stored layout, numbered after the highest existing ``audit_id``.
 
-    ``base_id`` is a one-row frame holding ``base``; ids are unique and increasing within a
-    run (with gaps) and are the same when a task is retried over the same stored input.
+    ``base_id`` is a one-row frame holding ``base``, read as a scalar subquery; ids are
+    unique and increasing within a run (with gaps) and are the same when a task is retried
+    over the same stored input.
     """
-    numbered = rows.crossJoin(F.broadcast(base_id)).select(
-        (F.col("base") + F.monotonically_increasing_id() + 1).alias("audit_id"), "job_id", "payment_id", "action",
+    numbered = rows.select(
+        (scalar_of(base_id, "base") + F.monotonically_increasing_id() + 1).alias("audit_id"), "job_id", "payment_id", "action",
         F.lit(worker).cast("string").alias("worker_id"), "details", created_at.alias("created_at"))
     return numbered
 

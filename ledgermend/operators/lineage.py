@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgermend.functions.envelope import parse_envelope, rejection_reason
+from ledgermend.functions.scalars import side_by_side
 from ledgermend.operators.checks import distinct_payments
 from ledgermend.schemas import LINEAGE_COLUMNS
 
@@ -208,11 +209,10 @@ def lineage_reconciliation(outbox: DataFrame, lineage: DataFrame) -> DataFrame:
                   .agg(F.count_distinct("event_id").alias("attributed_facts")))
     missing = (published.select("event_id").join(lineage.select("event_id"), "event_id", "left_anti")
                .agg(F.count_distinct("event_id").alias("missing_events")))
-    return (published.agg(F.count(F.lit(1)).alias("published_events"))
-            .crossJoin(lineage.agg(F.count(F.lit(1)).alias("lineage_rows"),
-                                   F.count_distinct("event_id").alias("distinct_facts")))
-            .crossJoin(attributed).crossJoin(missing)
-            .select("published_events", "lineage_rows", "distinct_facts", "attributed_facts", "missing_events"))
+    return side_by_side(published.agg(F.count(F.lit(1)).alias("published_events")),
+                        lineage.agg(F.count(F.lit(1)).alias("lineage_rows"),
+                                    F.count_distinct("event_id").alias("distinct_facts")),
+                        attributed, missing)
 
 
 LINEAGE_RECONCILIATION_SQL = """

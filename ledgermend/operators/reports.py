@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgermend.functions.pricing import checked_fee_due, fee_due, fee_inputs_invalid
+from ledgermend.functions.scalars import side_by_side
 from ledgermend.operators.checks import distinct_payments
 
 
@@ -136,9 +137,9 @@ def nearest_rank(values: DataFrame, group: str, value: str, quantiles: tuple[flo
     before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     spans = spans.withColumn("_start", F.coalesce(F.sum("_span").over(before), F.lit(0)))
     totals = spans.groupBy(group).agg(F.sum("_span").alias("_total"))
-    wanted = (totals.crossJoin(F.broadcast(values.sparkSession.createDataFrame(
-        [(float(q),) for q in quantiles], "quantile double")))
-        .withColumn("_rank", F.ceil(F.col("quantile") * F.col("_total")).cast("long")))
+    wanted = (totals.select(group, "_total", F.explode(F.array(*[F.lit(float(q)) for q in quantiles]))
+                            .alias("quantile"))
+              .withColumn("_rank", F.ceil(F.col("quantile") * F.col("_total")).cast("long")))
     located = wanted.join(spans, group).filter(
         (F.col("_rank") > F.col("_start")) & (F.col("_rank") <= F.col("_start") + F.col("_span")))
     picked = (ranged.join(located.select(group, "_pid", "quantile", "_rank", "_start"), [group, "_pid"])
@@ -211,7 +212,7 @@ def run_report(summaries: DataFrame, invariants: DataFrame, wrong_fees: DataFram
         F.to_json(F.collect_list(F.struct(*summaries.columns))).alias("runs"))
     followups = followup_items.agg(F.count(F.lit(1)).alias("followup_items"))
     dups = duplicate_applies.agg(F.count(F.lit(1)).alias("duplicate_applies"))
-    report = totals.crossJoin(invariants).crossJoin(wrong_fees).crossJoin(dups).crossJoin(followups)
+    report = side_by_side(totals, invariants, wrong_fees, dups, followups)
     rate = F.try_divide(F.col("applied").cast("double"), F.col("elapsed_ms") / F.lit(1000.0))
     return report.select(
         "runs", "applied", "conflicts", "rollbacks", "elapsed_ms",

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgermend.functions.scalars import scalar_of, side_by_side
 from ledgermend.operators import jobs as job_ops
 from ledgermend.operators import repair
 from ledgermend.plans import planning
@@ -210,8 +211,8 @@ def _header(store: RepairStore, job_id: str, job_items: DataFrame | None = None)
     the same Spark action. Raises for an unknown or dry-run job."""
     header = store.jobs().filter(F.col("job_id") == F.lit(job_id)).limit(1)
     if job_items is not None:
-        header = header.crossJoin(planning.fingerprint_of(job_items, by=()).select(
-            F.col("fingerprint").alias("_fingerprint_now")))
+        header = header.withColumn("_fingerprint_now",
+                                   scalar_of(planning.fingerprint_of(job_items, by=()), "fingerprint"))
     rows = header.collect()
     if not rows:
         raise repair.RepairRefused(f"unknown repair job {job_id}")
@@ -276,11 +277,11 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
     # everything else derives from the stored outcomes.
     after = repair.items_after(job_items, outcomes, job_id)
     state = F.col("state")
-    tally = after.agg(
+    tally = side_by_side(after.agg(
         F.count_if(state.isin(*UNFINISHED_STATES)).alias("_unfinished"),
         F.count_if(state == "CONFLICT").alias("_conflicts"), F.count_if(state == "ROLLED_BACK").alias("_rollbacks"),
-    ).crossJoin(outcomes.agg(*[F.count_if(state == s).alias(s) for s in ("APPLIED", "CONFLICT", "ROLLED_BACK")])
-                ).collect()[0]
+    ), outcomes.agg(*[F.count_if(state == s).alias(s) for s in ("APPLIED", "CONFLICT", "ROLLED_BACK")])
+    ).collect()[0]
     status = ("FAILED" if tally["_unfinished"] else "COMPLETED_WITH_CONFLICTS" if tally["_conflicts"]
               else "ROLLED_BACK" if tally["_rollbacks"] else "COMPLETED")
     counts = {s: int(tally[s]) for s in ("APPLIED", "CONFLICT", "ROLLED_BACK")}
