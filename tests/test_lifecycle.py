@@ -149,7 +149,7 @@ def test_fold_reproduces_stored_payments(spark, data_root):
 
 
 def _replay_in_python(rows):
-    """A plain single-process replay of the rules, used as the brute-force reference."""
+    """A plain single-process replay of the rules, used as the brute-force check."""
     state, rejects = {}, {}
     last = {}
     for r in sorted(rows, key=lambda r: r["seq"]):

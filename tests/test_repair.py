@@ -107,9 +107,9 @@ def test_resume_releases_claims_and_matches_an_uninterrupted_run(spark, data_roo
     clean = _store(spark, data_root, "sf0.01")
     job = repair.running_job_id(clean.base.repair_jobs)
     unfinished = clean.items().filter((F.col("job_id") == job) & F.col("state").isin("PENDING", "APPLYING")).count()
-    reference = S.run_job(clean, job, "w", as_of=AS_OF, resume=True)
-    assert reference.claims_reset > 0
-    assert reference.outcomes.count() == unfinished
+    uninterrupted = S.run_job(clean, job, "w", as_of=AS_OF, resume=True)
+    assert uninterrupted.claims_reset > 0
+    assert uninterrupted.outcomes.count() == unfinished
 
     stopped = _store(spark, data_root, "sf0.01")
     real = repair.written_payments
@@ -128,7 +128,7 @@ def test_resume_releases_claims_and_matches_an_uninterrupted_run(spark, data_roo
     resumed = S.run_job(stopped, job, "w", as_of=AS_OF, resume=True)
     cols = ["payment_id", "state", "fee_cents", "row_version"]
     assert sorted(map(tuple, resumed.outcomes.select(*cols).collect())) == \
-        sorted(map(tuple, reference.outcomes.select(*cols).collect()))
+        sorted(map(tuple, uninterrupted.outcomes.select(*cols).collect()))
     recovery = stopped.audit().filter((F.col("job_id") == job) & (F.col("action") == "CRASH_RECOVERY")).collect()
     assert len(recovery) == 1 and '"claimsReset":' in recovery[0]["details"]
     assert S.run_job(stopped, job, "w", as_of=AS_OF, resume=True).outcomes.count() == 0
