@@ -284,9 +284,9 @@ WHERE job_id = (SELECT job_id FROM repair_jobs WHERE status = 'RUNNING') AND sta
 """
 
 # The running job's pending items evaluated in SQL: conflicts, new legs, ledger sums, validity.
-_EVALUATION_SQL = """
+_EVALUATION_TEMPLATE = """
 WITH j AS (SELECT job_id FROM repair_jobs WHERE status = 'RUNNING'),
-i AS (SELECT * FROM repair_items WHERE job_id = (SELECT job_id FROM j) AND state = 'PENDING'),
+i AS (SELECT * FROM repair_items WHERE job_id = (SELECT job_id FROM j) AND state IN ({states})),
 p AS (SELECT DISTINCT payment_id, fee_bps, fee_cents, merchant_net_cents, captured_cents, refunded_cents,
              row_version FROM payments),
 e AS (SELECT i.*, p.payment_id AS p_id, p.fee_cents AS cur_fee, p.fee_bps AS cur_bps,
@@ -309,6 +309,28 @@ v AS (SELECT e.*, CAST(coalesce(prior.s, 0) + coalesce(added.s, 0) AS BIGINT) AS
 r AS (SELECT v.*, NOT conflict AND after_image.merchantNetCents = cur_captured - cur_refunded - after_image.feeCents
                   AND ledger_sum = 0 AS valid FROM v)
 """
+_EVALUATION_SQL = _EVALUATION_TEMPLATE.format(states="'PENDING'")
+
+# Each evaluated item's outcome and the payment's money fields and version after it.
+_RUN_OUTCOMES_SELECT = """
+SELECT DISTINCT job_id, payment_id,
+       CASE WHEN conflict THEN 'CONFLICT' WHEN valid THEN 'APPLIED' ELSE 'ROLLED_BACK' END AS state,
+       CASE WHEN conflict THEN 'row version changed' WHEN valid THEN NULL ELSE 'postcondition failed' END AS error,
+       CASE WHEN conflict THEN cur_bps WHEN valid THEN after_image.feeBps ELSE before_image.feeBps END AS fee_bps,
+       CASE WHEN conflict THEN cur_fee WHEN valid THEN after_image.feeCents ELSE before_image.feeCents END
+         AS fee_cents,
+       CASE WHEN conflict THEN cur_net WHEN valid THEN after_image.merchantNetCents
+            ELSE before_image.merchantNetCents END AS merchant_net_cents,
+       CASE WHEN conflict THEN cur_version WHEN valid THEN expected_row_version + 1
+            ELSE expected_row_version + 2 END AS row_version
+FROM r
+"""
+
+# A run takes the running job's pending items to their outcomes.
+REPAIR_RUN_SQL = _EVALUATION_SQL + _RUN_OUTCOMES_SELECT
+
+# A resume at the run's clock releases every stale claim, so pending and claimed items both run.
+REPAIR_RESUME_SQL = _EVALUATION_TEMPLATE.format(states="'PENDING', 'APPLYING'") + _RUN_OUTCOMES_SELECT
 
 DETECT_CONFLICTS_SQL = _EVALUATION_SQL + """
 SELECT job_id, payment_id, expected_row_version, cur_version AS current_row_version, 'CONFLICT' AS state,

@@ -60,6 +60,8 @@ CASES = {
     "repair_postcondition": (commands.repair_postcondition, repair.REPAIR_POSTCONDITION_SQL),
     "compensating_rollback": (commands.compensating_rollback, repair.COMPENSATING_ROLLBACK_SQL),
     "item_outcomes": (commands.item_outcomes, repair.ITEM_OUTCOMES_SQL),
+    "repair_run": (commands.repair_run, repair.REPAIR_RUN_SQL),
+    "repair_resume": (commands.repair_resume, repair.REPAIR_RESUME_SQL),
     "authorize": (commands.authorize, lifecycle.AUTHORIZE_SQL),
     "capture_direct": (commands.capture_direct, lifecycle.CAPTURE_DIRECT_SQL),
     "capture_authorized": (commands.capture_authorized, lifecycle.CAPTURE_AUTHORIZED_SQL),
@@ -67,7 +69,8 @@ CASES = {
 
 # Queries the damaged copy must give rows for, so that an empty answer cannot pass.
 NON_EMPTY = ("invalid_payments", "unbalanced_ledgers", "duplicate_lineage", "duplicate_keys", "orphan_references",
-             "constraint_violations", "plan_preview", "abandoned_claims", "lineage_gap_events")
+             "constraint_violations", "plan_preview", "abandoned_claims", "lineage_gap_events", "repair_run",
+             "repair_resume")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
