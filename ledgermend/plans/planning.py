@@ -199,6 +199,22 @@ SELECT payment_id, {_PARTITION_SQL} AS partition_id,
 FROM h
 """
 
+# The persisted plan in SQL, under the job id derived from the default parameters when no id is
+# given: the MD5 of 'repair-plan:bad-fees-v2:290:32' laid out as a UUID.
+REPAIR_PLAN_CREATE_SQL = f"""
+WITH d AS (SELECT md5('repair-plan:bad-fees-v2:290:32') AS h),
+j AS (SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4)
+             || '-' || substr(h, 21, 12) AS job_id FROM d)
+SELECT (SELECT job_id FROM j) AS job_id, v.payment_id,
+       sha256(lower((SELECT job_id FROM j)) || ':' || lower(v.payment_id)) AS repair_key, v.partition_id,
+       v.before_row_version AS expected_row_version,
+       {", ".join(f"v.before_{c}" for _, c, _ in IMAGE_VALUE_FIELDS)},
+       {", ".join(f"v.after_{c}" for _, c, _ in IMAGE_VALUE_FIELDS)},
+       'PENDING' AS state, CAST(0 AS INTEGER) AS attempt_count
+FROM ({PLAN_PREVIEW_SQL}) v
+"""
+
+
 PLAN_HEAD_SQL = f"""
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY payment_id) AS INTEGER) AS rank, payment_id, partition_id,

@@ -54,6 +54,7 @@ CASES = {
     "reprice": (commands.reprice, planning.REPRICE_SQL),
     "plan_item_keys": (commands.plan_item_keys, planning.PLAN_ITEM_KEYS_SQL),
     "plan_head": (commands.plan_head, planning.PLAN_HEAD_SQL),
+    "repair_plan_create": (commands.repair_plan_create, planning.REPAIR_PLAN_CREATE_SQL),
     "runnable_items": (commands.runnable_items, repair.RUNNABLE_ITEMS_SQL),
     "detect_conflicts": (commands.detect_conflicts, repair.DETECT_CONFLICTS_SQL),
     "repair_postings": (commands.repair_postings, repair.REPAIR_POSTINGS_SQL),
