@@ -284,7 +284,7 @@ WHERE job_id = (SELECT job_id FROM repair_jobs WHERE status = 'RUNNING') AND sta
 """
 
 # The running job's pending items evaluated in SQL: conflicts, new legs, ledger sums, validity.
-_EVALUATION_TEMPLATE = """
+EVALUATION_TEMPLATE = """
 WITH j AS (SELECT job_id FROM repair_jobs WHERE status = 'RUNNING'),
 i AS (SELECT * FROM repair_items WHERE job_id = (SELECT job_id FROM j) AND state IN ({states})),
 p AS (SELECT DISTINCT payment_id, fee_bps, fee_cents, merchant_net_cents, captured_cents, refunded_cents,
@@ -309,10 +309,10 @@ v AS (SELECT e.*, CAST(coalesce(prior.s, 0) + coalesce(added.s, 0) AS BIGINT) AS
 r AS (SELECT v.*, NOT conflict AND after_image.merchantNetCents = cur_captured - cur_refunded - after_image.feeCents
                   AND ledger_sum = 0 AS valid FROM v)
 """
-_EVALUATION_SQL = _EVALUATION_TEMPLATE.format(states="'PENDING'")
+_EVALUATION_SQL = EVALUATION_TEMPLATE.format(states="'PENDING'")
 
 # Each evaluated item's outcome and the payment's money fields and version after it.
-_RUN_OUTCOMES_SELECT = """
+RUN_OUTCOMES_SELECT = """
 SELECT DISTINCT job_id, payment_id,
        CASE WHEN conflict THEN 'CONFLICT' WHEN valid THEN 'APPLIED' ELSE 'ROLLED_BACK' END AS state,
        CASE WHEN conflict THEN 'row version changed' WHEN valid THEN NULL ELSE 'postcondition failed' END AS error,
@@ -327,10 +327,10 @@ FROM r
 """
 
 # A run takes the running job's pending items to their outcomes.
-REPAIR_RUN_SQL = _EVALUATION_SQL + _RUN_OUTCOMES_SELECT
+REPAIR_RUN_SQL = _EVALUATION_SQL + RUN_OUTCOMES_SELECT
 
 # A resume at the run's clock releases every stale claim, so pending and claimed items both run.
-REPAIR_RESUME_SQL = _EVALUATION_TEMPLATE.format(states="'PENDING', 'APPLYING'") + _RUN_OUTCOMES_SELECT
+REPAIR_RESUME_SQL = EVALUATION_TEMPLATE.format(states="'PENDING', 'APPLYING'") + RUN_OUTCOMES_SELECT
 
 DETECT_CONFLICTS_SQL = _EVALUATION_SQL + """
 SELECT job_id, payment_id, expected_row_version, cur_version AS current_row_version, 'CONFLICT' AS state,

@@ -171,8 +171,8 @@ def _image_select_sql(source: str, prefix: str) -> str:
 
 
 # The repair partition in SQL: XOR of the id's four 32-bit words, signed, floor modulo 32.
-_PARTITION_SQL = """CAST(((CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END) % 32 + 32) % 32 AS INTEGER)"""
-_WORDS_SQL = """xor(xor(CAST(('0x' || substr(replace(lower(payment_id), '-', ''), 1, 8)) AS BIGINT),
+PARTITION_SQL = """CAST(((CASE WHEN u >= 2147483648 THEN u - 4294967296 ELSE u END) % 32 + 32) % 32 AS INTEGER)"""
+WORDS_SQL = """xor(xor(CAST(('0x' || substr(replace(lower(payment_id), '-', ''), 1, 8)) AS BIGINT),
                     CAST(('0x' || substr(replace(lower(payment_id), '-', ''), 9, 8)) AS BIGINT)),
                 xor(CAST(('0x' || substr(replace(lower(payment_id), '-', ''), 17, 8)) AS BIGINT),
                     CAST(('0x' || substr(replace(lower(payment_id), '-', ''), 25, 8)) AS BIGINT)))"""
@@ -193,8 +193,8 @@ FROM (SELECT DISTINCT * FROM payments)
 PLAN_ITEM_KEYS_SQL = f"""
 WITH j AS (SELECT job_id FROM repair_jobs WHERE status = 'RUNNING'),
      p AS (SELECT DISTINCT lower(payment_id) AS payment_id FROM payments),
-     h AS (SELECT payment_id, {_WORDS_SQL} AS u FROM p)
-SELECT payment_id, {_PARTITION_SQL} AS partition_id,
+     h AS (SELECT payment_id, {WORDS_SQL} AS u FROM p)
+SELECT payment_id, {PARTITION_SQL} AS partition_id,
        sha256(lower((SELECT job_id FROM j)) || ':' || payment_id) AS repair_key
 FROM h
 """

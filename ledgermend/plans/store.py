@@ -326,3 +326,45 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
 def unfinished_count(store: RepairStore, job_id: str) -> int:
     return store.items().filter((F.col("job_id") == F.lit(job_id))
                                 & F.col("state").isin(*UNFINISHED_STATES)).count()
+
+
+# A follow-up plan in SQL: the running job's resume outcomes laid over the payments, then the
+# plan rules over the result, under the job id derived from the run's job id (the MD5 of
+# 'followup:' and that id, laid out as a UUID) with the run's bad configuration and target.
+FOLLOWUP_PLAN_SQL = repair.EVALUATION_TEMPLATE.format(states="'PENDING', 'APPLYING'") + f""",
+o AS ({repair.RUN_OUTCOMES_SELECT}),
+t AS (SELECT job_id AS run_job, bad_config_version AS bad, target_fee_bps AS target,
+             md5('followup:' || job_id) AS h FROM repair_jobs WHERE status = 'RUNNING'),
+cur AS (
+  SELECT p.payment_id, p.amount_cents, p.status, p.captured_cents, p.refunded_cents, p.code_version,
+         p.config_version,
+         CASE WHEN o.state IN ('APPLIED', 'ROLLED_BACK') THEN o.fee_bps ELSE p.fee_bps END AS fee_bps,
+         CASE WHEN o.state IN ('APPLIED', 'ROLLED_BACK') THEN o.fee_cents ELSE p.fee_cents END AS fee_cents,
+         CASE WHEN o.state IN ('APPLIED', 'ROLLED_BACK') THEN o.merchant_net_cents ELSE p.merchant_net_cents END
+           AS merchant_net_cents,
+         CASE WHEN o.state IN ('APPLIED', 'ROLLED_BACK') THEN o.row_version ELSE p.row_version END AS row_version
+  FROM (SELECT DISTINCT * FROM payments) p LEFT JOIN o ON o.payment_id = p.payment_id),
+f AS (
+  SELECT cur.*, ((captured_cents - refunded_cents) * (SELECT target FROM t) + 5000) // 10000 AS after_fee,
+         {planning.WORDS_SQL} AS u
+  FROM cur
+  WHERE fee_bps <> (SELECT target FROM t)
+    AND payment_id IN (SELECT record_id FROM record_lineage WHERE config_version = (SELECT bad FROM t))),
+n AS (SELECT substr(h, 1, 8) || '-' || substr(h, 9, 4) || '-' || substr(h, 13, 4) || '-' || substr(h, 17, 4)
+             || '-' || substr(h, 21, 12) AS job_id FROM t)
+SELECT (SELECT job_id FROM n) AS job_id, payment_id,
+       sha256(lower((SELECT job_id FROM n)) || ':' || lower(payment_id)) AS repair_key,
+       {planning.PARTITION_SQL} AS partition_id, row_version AS expected_row_version,
+       amount_cents AS before_amount_cents, fee_bps AS before_fee_bps, fee_cents AS before_fee_cents,
+       captured_cents AS before_captured_cents, refunded_cents AS before_refunded_cents,
+       merchant_net_cents AS before_merchant_net_cents, status AS before_status,
+       code_version AS before_code_version, config_version AS before_config_version,
+       row_version AS before_row_version,
+       amount_cents AS after_amount_cents, CAST((SELECT target FROM t) AS INTEGER) AS after_fee_bps,
+       CAST(after_fee AS BIGINT) AS after_fee_cents, captured_cents AS after_captured_cents,
+       refunded_cents AS after_refunded_cents, CAST(captured_cents - refunded_cents - after_fee AS BIGINT)
+         AS after_merchant_net_cents, status AS after_status, code_version AS after_code_version,
+       config_version AS after_config_version, row_version AS after_row_version,
+       'PENDING' AS state, CAST(0 AS INTEGER) AS attempt_count
+FROM f
+"""

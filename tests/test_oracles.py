@@ -121,3 +121,17 @@ def test_clocked_query_matches_oracle(spark, data_root, folder, name):
     assert list(got.columns) == list(expected.columns)
     assert len(expected) > 0
     assert rows_of(got) == rows_of(expected)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd", "sf0.1"])
+def test_followup_plan_matches_oracle(spark, data_root, folder):
+    """The follow-up plan after a resume; only the largest tables leave payments still wrong."""
+    from ledgermend.plans import store
+
+    path = f"{data_root}/{folder}"
+    expected = duck(path).execute(store.FOLLOWUP_PLAN_SQL).df()
+    got = commands.followup_plan(spark, path)
+    assert list(got.columns) == list(expected.columns)
+    if folder == "sf0.1":
+        assert len(expected) > 0
+    assert rows_of(got) == rows_of(expected)
