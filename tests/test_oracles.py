@@ -31,6 +31,7 @@ CASES = {
     "remaining_wrong_fees": (commands.remaining_wrong_fees, checks.REMAINING_WRONG_FEES_SQL),
     "lineage_by_version": (commands.lineage_by_version, lineage.LINEAGE_BY_VERSION_SQL),
     "discover_affected": (commands.discover_affected, lineage.DISCOVER_AFFECTED_SQL),
+    "affected_discovery_export": (commands.affected_discovery_export, lineage.DISCOVER_AFFECTED_SQL),
     "lineage_gap_events": (commands.lineage_gap_events, lineage.LINEAGE_GAP_EVENTS_SQL),
     "lineage_reconciliation": (commands.lineage_reconciliation, lineage.LINEAGE_RECONCILIATION_SQL),
     "config_version_impact": (commands.config_version_impact, lineage.CONFIG_VERSION_IMPACT_SQL),
