@@ -161,6 +161,18 @@ def fingerprint_of(items: DataFrame, by: tuple[str, ...] = ("job_id",)) -> DataF
     return summed.select(*by, "items", F.sha2(text, 256).alias("fingerprint"))
 
 
+def plan_summary_metrics() -> list[Column]:
+    """Aggregate expressions for a plan's ``items`` count and ``fingerprint``, over item rows.
+
+    They equal :func:`fingerprint_of` without grouping, and can be observed while the items
+    are written, so persisting a plan needs no second pass over them.
+    """
+    count = F.count(F.lit(1))
+    sums = [F.coalesce(F.sum(lane), F.lit(0)) for lane in _lanes(item_digest())]
+    text = F.concat_ws(":", count.cast("string"), *[total.cast("string") for total in sums])
+    return [count.alias("items"), F.sha2(text, 256).alias("fingerprint")]
+
+
 def plan_fingerprint(items: DataFrame) -> DataFrame:
     """Fingerprint of every job's plan: ``job_id``, ``items``, ``fingerprint``."""
     return fingerprint_of(items)

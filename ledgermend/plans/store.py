@@ -17,7 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -176,8 +176,12 @@ def persist_plan(store: RepairStore, items: DataFrame, job_id: str, bad_config:
     existing = store.headers().filter(F.col("job_id") == F.lit(job_id)).limit(1).collect()
     if existing or committed_children(spark, folder):
         raise repair.RepairRefused(f"a plan for job {job_id} exists already")
-    stored = store.write(items.select(*ITEM_COLUMNS), f"{folder}/items")
-    summary = planning.fingerprint_of(stored, by=()).collect()[0]
+    # The count and fingerprint are observed while the items are written.
+    observed = Observation("plan")
+    items.select(*ITEM_COLUMNS).observe(observed, *planning.plan_summary_metrics()) \
+        .write.mode("errorifexists").parquet(f"{folder}/items")
+    stored = spark.read.parquet(f"{folder}/items")
+    summary = observed.get
     stamp = _ts(created_at)
     details = F.to_json(F.struct(F.lit(summary["fingerprint"]).alias("planHash"),
                                  F.lit(summary["items"]).cast("long").alias("affectedCount"),
