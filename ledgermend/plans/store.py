@@ -210,13 +210,16 @@ def create_plan(store: RepairStore, job_id: str, bad_config: str, target_bps: in
 
 # Running.
 
-def _header(store: RepairStore, job_id: str, job_items: DataFrame | None = None):
-    """The job's header row; with ``job_items`` it also carries their fingerprint now, read in
-    the same Spark action. Raises for an unknown or dry-run job."""
+def _header(store: RepairStore, job_id: str, job_items: DataFrame | None = None, **counted: DataFrame):
+    """The job's header row; with ``job_items`` it also carries their fingerprint now, and each
+    frame in ``counted`` adds its row count under its name, all read in the same Spark action.
+    Raises for an unknown or dry-run job."""
     header = store.jobs().filter(F.col("job_id") == F.lit(job_id)).limit(1)
     if job_items is not None:
         header = header.withColumn("_fingerprint_now",
                                    scalar_of(planning.fingerprint_of(job_items, by=()), "fingerprint"))
+    for name, frame in counted.items():
+        header = header.withColumn(name, scalar_of(frame.agg(F.count(F.lit(1)).alias("n")), "n"))
     rows = header.collect()
     if not rows:
         raise repair.RepairRefused(f"unknown repair job {job_id}")
@@ -258,16 +261,16 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
     as_of_col = F.lit(stamp).cast("timestamp")
     all_items = store.items()
     job_items = all_items.filter(F.col("job_id") == F.lit(job_id))
-    header = _header(store, job_id, job_items)
-    fingerprint = verify_fingerprint(header)
-
     pending = job_items.filter(F.col("state") == "PENDING")
-    claims_reset = 0
+    released = None
     if resume:
         stale = job_ops.abandoned_claims(job_items, as_of_col, stale_after_ms).select("job_id", "payment_id")
         released = job_items.join(stale, ["job_id", "payment_id"], "left_semi")
-        claims_reset = released.count()
         pending = pending.unionByName(released)
+    # One action reads the header, the plan's fingerprint now and how many claims are released.
+    header = _header(store, job_id, job_items, **({"_released": released} if resume else {}))
+    fingerprint = verify_fingerprint(header)
+    claims_reset = int(header["_released"]) if resume else 0
 
     evaluated = repair.evaluate_items(pending, store.payments(), store.ledger(), job_id, written_fee)
     attempt_dir = store.new_attempt_dir()
