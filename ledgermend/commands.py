@@ -84,6 +84,11 @@ def ledger_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.ledger_account_totals(_t(spark, data_dir).ledger_entries)
 
 
+def account_balance_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = _t(spark, data_dir)
+    return checks.account_balance_mismatches(t.payments, t.ledger_entries)
+
+
 # Lineage and the change stream.
 
 def lineage_by_version(spark: SparkSession, data_dir: str, config_version: str = BAD_CONFIG,

@@ -104,6 +104,47 @@ SELECT count(DISTINCT payment_id) AS wrong_fees FROM payments WHERE fee_bps <> 2
 """
 
 
+def account_balance_mismatches(payments: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Payment accounts whose ledger total disagrees with the payment's own money fields.
+
+    Captures, refunds, repairs and rollbacks all keep three balances per payment: the
+    ``CUSTOMER`` legs sum to refunded minus captured, ``MERCHANT`` legs to the merchant net
+    and ``PLATFORM_FEE`` legs to the fee. The invariant checks test only that all legs sum
+    to zero, which a fee moved to the wrong account passes. One row per payment and
+    account that disagrees; an account without legs counts as 0. Legs are summed per
+    (payment, account) with partial aggregation, so a payment with a large share of all
+    legs sends one partial sum per task.
+    """
+    rows = payments.select("payment_id", "captured_cents", "refunded_cents", "fee_cents",
+                           "merchant_net_cents").dropDuplicates()
+    expected = rows.select("payment_id", F.inline(F.array(
+        F.struct(F.lit("CUSTOMER").alias("account"),
+                 (F.col("refunded_cents") - F.col("captured_cents")).alias("expected_cents")),
+        F.struct(F.lit("MERCHANT").alias("account"), F.col("merchant_net_cents").alias("expected_cents")),
+        F.struct(F.lit("PLATFORM_FEE").alias("account"), F.col("fee_cents").alias("expected_cents")))))
+    legs = ledger.select("entry_id", "payment_id", "account", "amount_cents").dropDuplicates()
+    sums = legs.groupBy("payment_id", "account").agg(F.sum("amount_cents").alias("_ledger"))
+    ledger_cents = F.coalesce(F.col("_ledger"), F.lit(0)).cast("long")
+    return (expected.join(sums, ["payment_id", "account"], "left")
+            .select("payment_id", "account", ledger_cents.alias("ledger_cents"),
+                    F.col("expected_cents").cast("long").alias("expected_cents"))
+            .filter(F.col("ledger_cents") != F.col("expected_cents")))
+
+
+ACCOUNT_BALANCE_MISMATCHES_SQL = """
+WITH p AS (SELECT DISTINCT payment_id, captured_cents, refunded_cents, fee_cents, merchant_net_cents FROM payments),
+e AS (SELECT payment_id, 'CUSTOMER' AS account, refunded_cents - captured_cents AS expected FROM p
+      UNION ALL SELECT payment_id, 'MERCHANT', merchant_net_cents FROM p
+      UNION ALL SELECT payment_id, 'PLATFORM_FEE', fee_cents FROM p),
+s AS (SELECT payment_id, account, sum(amount_cents) AS ledger_cents
+      FROM (SELECT DISTINCT entry_id, payment_id, account, amount_cents FROM ledger_entries) GROUP BY payment_id, account)
+SELECT e.payment_id, e.account, CAST(coalesce(s.ledger_cents, 0) AS BIGINT) AS ledger_cents,
+       CAST(e.expected AS BIGINT) AS expected_cents
+FROM e LEFT JOIN s ON s.payment_id = e.payment_id AND s.account = e.account
+WHERE coalesce(s.ledger_cents, 0) <> e.expected
+"""
+
+
 def invariant_validation(payments: DataFrame, ledger: DataFrame, lineage: DataFrame) -> DataFrame:
     """The three invariant counts in one row and ``valid`` when all are zero.
 

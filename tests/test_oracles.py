@@ -50,6 +50,7 @@ CASES = {
     "merchant_refund_due": (commands.merchant_refund_due, reports.MERCHANT_REFUND_DUE_SQL),
     "fee_formula_drift": (commands.fee_formula_drift, reports.FEE_FORMULA_DRIFT_SQL),
     "ledger_account_totals": (commands.ledger_account_totals, reports.LEDGER_ACCOUNT_TOTALS_SQL),
+    "account_balance_mismatches": (commands.account_balance_mismatches, checks.ACCOUNT_BALANCE_MISMATCHES_SQL),
     "latency_impact": (commands.latency_impact, reports.LATENCY_IMPACT_SQL),
     "lineage_backfill": (commands.lineage_backfill, lineage.LINEAGE_BACKFILL_SQL),
     "reprice": (commands.reprice, planning.REPRICE_SQL),
@@ -72,7 +73,7 @@ CASES = {
 # Queries the damaged copy must give rows for, so that an empty answer cannot pass.
 NON_EMPTY = ("invalid_payments", "unbalanced_ledgers", "duplicate_lineage", "duplicate_keys", "orphan_references",
              "constraint_violations", "plan_preview", "abandoned_claims", "lineage_gap_events", "repair_run",
-             "repair_resume")
+             "repair_resume", "account_balance_mismatches")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

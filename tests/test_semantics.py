@@ -119,3 +119,21 @@ def test_ledger_account_totals_split_repair_legs_by_job(spark):
     assert totals == {("CUSTOMER", "CAPTURE", None): (1, -100), ("MERCHANT", "CAPTURE", None): (1, 97),
                       ("PLATFORM_FEE", "CAPTURE", None): (1, 3), ("PLATFORM_FEE", "REPAIR", "job-a"): (1, -2),
                       ("MERCHANT", "REPAIR", "job-a"): (1, 2), ("PLATFORM_FEE", "REPAIR", "job-b"): (1, -5)}
+
+
+def test_account_balances_catch_a_fee_on_the_wrong_account(spark):
+    # Made-up ledgers: p1 captured and repaired correctly; p2 books its fee to the merchant,
+    # which still sums to zero; p3 has no legs at all.
+    payments = spark.createDataFrame([_payment("p1", bps=290, fee=290), _payment("p2", bps=290, fee=290),
+                                      _payment("p3", bps=290, fee=290)], PAYMENTS)
+    legs = [_leg("a1", "p1", "CUSTOMER", -10_000), _leg("a2", "p1", "MERCHANT", 9_210),
+            _leg("a3", "p1", "PLATFORM_FEE", 790), _leg("a4", "p1", "PLATFORM_FEE", -500, "REPAIR", "job-a"),
+            _leg("a5", "p1", "MERCHANT", 500, "REPAIR", "job-a"),
+            _leg("b1", "p2", "CUSTOMER", -10_000), _leg("b2", "p2", "MERCHANT", 10_000)]
+    ledger = spark.createDataFrame(legs, LEDGER)
+    assert checks.unbalanced_ledgers(ledger).count() == 0
+    found = {(r["payment_id"], r["account"]): (r["ledger_cents"], r["expected_cents"])
+             for r in checks.account_balance_mismatches(payments, ledger).collect()}
+    assert found == {("p2", "MERCHANT"): (10_000, 9_710), ("p2", "PLATFORM_FEE"): (0, 290),
+                     ("p3", "CUSTOMER"): (0, -10_000), ("p3", "MERCHANT"): (0, 9_710),
+                     ("p3", "PLATFORM_FEE"): (0, 290)}
