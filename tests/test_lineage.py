@@ -143,3 +143,43 @@ def test_export_supersedes_without_deleting(spark, data_root):
     with open(f"{latest.removeprefix('file:')}/_metrics.json") as f:
         metrics = json.load(f)
     assert metrics["rows"] == second.count() > 0 and metrics["passed"]
+
+
+def test_relay_resends_only_the_unacknowledged_batch_after_a_stop(spark, monkeypatch):
+    """A relay stopped between sending and acknowledging resends that batch, and only it."""
+    events = _outbox(spark, 30).withColumn(
+        "published_at", F.when(F.col("sequence_id") <= 5, F.col("published_at")))
+    root = tempfile.mkdtemp(prefix="relay-test-")
+    source = os.path.join(root, "src")
+    os.makedirs(source)
+    for k, (low, high) in enumerate([(1, 10), (11, 20), (21, 30)]):
+        part_dir = os.path.join(root, f"tmp-{k}")
+        events.filter(F.col("sequence_id").between(low, high)).coalesce(1).write.parquet(part_dir)
+        name = [f for f in os.listdir(part_dir) if f.endswith(".parquet")][0]
+        os.link(os.path.join(part_dir, name), os.path.join(source, f"outbox_events-{k}.parquet"))
+    topic, acks, checkpoint = (os.path.join(root, d) for d in ("topic", "acks", "checkpoint"))
+
+    real = streams._batch_folder
+    calls = {"acks": 0}
+
+    def stop_before_second_ack(folder_root, batch_id):
+        if folder_root == acks:
+            calls["acks"] += 1
+            if calls["acks"] == 2:
+                raise RuntimeError("stopped before the acknowledgement")  # made up for the test
+        return real(folder_root, batch_id)
+
+    monkeypatch.setattr(streams, "_batch_folder", stop_before_second_ack)
+    with pytest.raises(Exception):
+        streams.outbox_relay(spark, source, topic, acks, checkpoint)
+    monkeypatch.setattr(streams, "_batch_folder", real)
+    sent = streams.outbox_relay(spark, source, topic, acks, checkpoint)
+
+    unsent = {r["event_id"] for r in events.filter(F.col("published_at").isNull()).collect()}
+    assert {r["event_id"] for r in sent.collect()} == unsent
+    raw = streams.committed_rows(spark, topic, schema=streams.TOPIC_SCHEMA)
+    copies = {r["sequence_id"]: r["n"] for r in raw.groupBy("sequence_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    # The second file's events went out twice (before the stop and on restart); the others once.
+    assert {s for s, n in copies.items() if n == 2} == set(range(11, 21))
+    stamped = streams.marked_outbox(events, streams.committed_rows(spark, acks, schema=streams.ACK_SCHEMA))
+    assert stamped.filter(F.col("published_at").isNull()).count() == 0
