@@ -153,7 +153,13 @@ def written_payments(payments: DataFrame, evaluated: DataFrame, as_of: Column,
             "payment_id", F.col("w_fee_bps").alias("n_fee_bps"), F.col("w_fee_cents").alias("n_fee_cents"),
             F.col("w_net_cents").alias("n_net"), (F.col("expected_row_version") + 1).alias("n_row_version"))
     changed = F.col("n_row_version").isNotNull()
-    merged = distinct_payments(payments).join(changes, "payment_id", "inner" if only_changed else "left")
+    if only_changed:
+        # Only the written payments are looked up, before de-duplicating, so a run costs in
+        # proportion to its plan rather than to the payments table.
+        touched = payments.join(changes.select("payment_id"), "payment_id", "left_semi")
+        merged = distinct_payments(touched).join(changes, "payment_id", "inner")
+    else:
+        merged = distinct_payments(payments).join(changes, "payment_id", "left")
     out = {c: F.col(c) for c in PAYMENT_COLUMNS}
     out["fee_bps"] = F.when(changed, F.col("n_fee_bps")).otherwise(F.col("fee_bps"))
     out["fee_cents"] = F.when(changed, F.col("n_fee_cents")).otherwise(F.col("fee_cents"))
