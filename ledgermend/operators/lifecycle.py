@@ -415,8 +415,9 @@ def capture_authorized_moves(commands: DataFrame, payments: DataFrame) -> DataFr
     """Stored ``AUTHORIZED`` payments captured in full at the first capture command's rate, as transitions."""
     first = _first_by_seq(commands.filter(F.col("command") == "CAPTURE"),
                           ["fee_bps", "code_version", "config_version", "source_txid", "ts"])
-    authorized = distinct_payments(payments).filter(F.col("status") == "AUTHORIZED").select(
-        "payment_id", "merchant_id", "amount_cents", "row_version")
+    # Copies are identical, so filtering before de-duplicating is the same and reaches the scan.
+    authorized = distinct_payments(payments.filter(F.col("status") == "AUTHORIZED").select(
+        "payment_id", "merchant_id", "amount_cents", "row_version"))
     joined = authorized.join(first, "payment_id").filter(bps_valid(F.col("fee_bps")))
     fee = fee_due(F.col("amount_cents"), F.lit(0), F.col("fee_bps"))
     captured = joined.select(
