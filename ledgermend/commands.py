@@ -512,7 +512,7 @@ def run_report(spark: SparkSession, data_dir: str, job_id: str | None = None, wo
     report = reports.run_report(
         summaries, checks.invariant_validation(t.payments, t.ledger_entries, t.record_lineage),
         checks.remaining_wrong_fees(t.payments, header["target_fee_bps"]), jobs.duplicate_applies(t.audit_log),
-        followup_items)
+        followup_items, checks.account_balance_mismatches(t.payments, t.ledger_entries))
     stored = store.write(report, f"{store.work}/report")
     row = stored.collect()[0].asDict()
     write_json(spark, report_path or f"{store.work}/report.json", row)

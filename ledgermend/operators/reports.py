@@ -200,11 +200,12 @@ def run_summary(label: str, outcomes: DataFrame, elapsed_ms: Column | float) ->
 
 
 def run_report(summaries: DataFrame, invariants: DataFrame, wrong_fees: DataFrame, duplicate_applies: DataFrame,
-               followup_items: DataFrame) -> DataFrame:
+               followup_items: DataFrame, account_mismatches: DataFrame | None = None) -> DataFrame:
     """Totals over the runs, throughput, invariant results and a verdict, in one row.
 
     ``passed`` needs the invariants to hold and no payment to have been repaired twice;
-    ``wrong_fees`` and the follow-up size are reported beside it.
+    ``wrong_fees``, the follow-up size and, when given, the number of payment accounts whose
+    ledger disagrees with the payment are reported beside it.
     """
     totals = summaries.agg(
         F.sum("applied").cast("long").alias("applied"), F.sum("conflicts").cast("long").alias("conflicts"),
@@ -212,11 +213,14 @@ def run_report(summaries: DataFrame, invariants: DataFrame, wrong_fees: DataFram
         F.to_json(F.collect_list(F.struct(*summaries.columns))).alias("runs"))
     followups = followup_items.agg(F.count(F.lit(1)).alias("followup_items"))
     dups = duplicate_applies.agg(F.count(F.lit(1)).alias("duplicate_applies"))
-    report = side_by_side(totals, invariants, wrong_fees, dups, followups)
+    mismatches = (account_mismatches if account_mismatches is not None
+                  else summaries.sparkSession.createDataFrame([], "payment_id string"))
+    accounts = mismatches.agg(F.count(F.lit(1)).alias("account_mismatches"))
+    report = side_by_side(totals, invariants, wrong_fees, dups, followups, accounts)
     rate = F.try_divide(F.col("applied").cast("double"), F.col("elapsed_ms") / F.lit(1000.0))
     return report.select(
         "runs", "applied", "conflicts", "rollbacks", "elapsed_ms",
         F.coalesce(rate, F.lit(0.0)).alias("records_per_second"), "followup_items",
         "invalid_payments", "unbalanced_ledgers", "duplicate_lineage", "duplicate_applies",
-        F.col("valid").alias("invariants_valid"), "wrong_fees",
+        F.col("valid").alias("invariants_valid"), "wrong_fees", "account_mismatches",
         (F.col("valid") & (F.col("duplicate_applies") == 0)).alias("passed"))

@@ -133,3 +133,21 @@ def test_resume_releases_claims_and_matches_an_uninterrupted_run(spark, data_roo
     assert len(recovery) == 1 and '"claimsReset":' in recovery[0]["details"]
     assert S.run_job(stopped, job, "w", as_of=AS_OF, resume=True).outcomes.count() == 0
     assert S.unfinished_count(stopped, job) == 0
+
+
+def test_run_report_sums_the_runs_and_checks_the_result(spark, data_root):
+    """The report's totals come from its three runs, and its checks from the tables they leave."""
+    import json
+
+    from ledgermend import commands
+
+    work = tempfile.mkdtemp(prefix="report-test-")
+    report = commands.run_report(spark, f"{data_root}/sf0.01", work_dir=work).collect()[0]
+    runs = json.loads(report["runs"])
+    assert [r["run"] for r in runs] == ["first", "resumed", "followup"]
+    assert report["applied"] == sum(r["applied"] for r in runs)
+    assert report["conflicts"] == sum(r["conflicts"] for r in runs)
+    store = S.RepairStore(spark, f"{data_root}/sf0.01", work)
+    t = store.tables()
+    assert report["account_mismatches"] == checks.account_balance_mismatches(t.payments, t.ledger_entries).count()
+    assert report["passed"] == (report["invariants_valid"] and report["duplicate_applies"] == 0)
