@@ -9,7 +9,6 @@ and empty texts consist of the end id alone.
 from __future__ import annotations
 
 import json
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,18 +26,13 @@ from ledgermend.session import ship_package
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 2
 SEGMENT_TOKENS = 262_144
-MEMORY = 400_000
-#: A space before one of these belongs to a longer run of white space.
-SPACE_RUNS = tuple(" " + c for c in " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006"
-                                    "\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 
-class Encoder(dict):
-    """Ids (as bytes, unsigned 32-bit) of byte-level BPE texts, remembering those of " " + word.
+class Encoder:
+    """Ids of byte-level BPE texts by the vocabulary of a JSON tokenizer file.
 
-    It merges by the vocabulary of a JSON tokenizer file and gives the same ids as that tokenizer,
-    several times faster. Where a single space separates two words the split pattern always
-    starts a new piece, so such words can be encoded one by one.
+    The merges run in tiktoken, which gives the same ids as that file's own library in a fraction
+    of the time.
     """
 
     def __init__(self, tokenizer: str):
@@ -47,30 +41,10 @@ class Encoder(dict):
         special = {t["content"]: t["id"] for t in model["added_tokens"]}
         ranks = {bytes(map(data.__getitem__, token)): i for token, i in model["model"]["vocab"].items()
                  if token not in special}
-        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.special = special
-        self.find_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-
-    def piece(self, text: str) -> bytes:
-        return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) > MEMORY:
-            self.clear()
-        self[word] = ids = self.piece(" " + word)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        if self.special and any(s in text for s in self.special):
-            return b"".join(np.array([self.special[p]], "<u4").tobytes() if p in self.special else self.encode(p)
-                            for p in self.find_special.split(text) if p)
-        if any(run in text for run in SPACE_RUNS):
-            return self.piece(text)
-        first, *words = text.split(" ")
-        if not words:
-            return self.piece(first)
-        # A space that ends the text stands alone; one that starts it belongs to the first word.
-        return b"".join([self.piece(first), *map(self.__getitem__, words)])
+        self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
+
+    def encode(self, text: str) -> np.ndarray:
+        return self.encoding.encode_to_numpy(text, allowed_special="all")
 
 
 @lru_cache(maxsize=2)
@@ -91,23 +65,23 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
     schema = to_arrow_schema(StructType.fromDDL(SEGMENT))
-    end = np.array([end_id], "<u4").tobytes()
+    end = np.array([end_id], np.uint32)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, shard, position = encoder(tokenizer), TaskContext.get().partitionId(), 0
         keys, parts, size = [], [], 0
 
         def segment() -> pa.RecordBatch:
-            lengths = [len(p) // 4 for p in parts]
-            data, starts = pack(np.frombuffer(b"".join(parts), "<u4"))
+            lengths = [len(ids) + 1 for ids in parts[::2]]
+            data, starts = pack(np.concatenate(parts))
             row = [shard, position, keys, lengths, starts, data]
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, schema)], schema=schema)
 
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys.append(key)
-                parts.append(words.encode(text.as_py() or "") + end)
-                size += len(parts[-1]) // 4
+                parts += [words.encode(text.as_py() or ""), end]
+                size += len(parts[-2]) + 1
                 if size >= SEGMENT_TOKENS:
                     yield segment()
                     position, keys, parts, size = position + size, [], [], 0
