@@ -72,3 +72,10 @@ def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "tokens")
     write_tokens(read_table(spark, data_dir, "documents"), path, tokenizer_file("byte_bpe_50k.json"))
     return read_documents(spark, path)
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that near-duplicates connect."""
+    from ledgermend.llm.near_duplicates import near_duplicates
+
+    return near_duplicates(read_table(spark, data_dir, "documents"))
