@@ -1,10 +1,11 @@
 """Near-duplicate documents: an exact join on the Jaccard similarity of five-word shingles.
 
 1. Documents with equal shingle sets form a class, and only its smallest id goes on.
-2. Two sets can only be similar if they share a token among the first quarter of each, under any
-   common order of tokens. Frequent tokens come last in that order, so passages that many
-   documents hold do not bring those together. Documents sharing a token join the group of that
-   token's first document; large groups are dealt into blocks.
+2. Under any common order of tokens, two similar sets share a tenth of their tokens or more among
+   the first 35 percent of each. Frequent tokens come last in that order, so passages that many
+   documents hold do not bring those together. Documents of like size sharing a token join the
+   group of that token's first document, and documents with too few shared tokens leave again.
+   Large groups are dealt into blocks.
 3. A signature tree finds the similar pairs within each block, from the whole texts.
 4. Where a dealt group still falls into several components, documents outside its largest
    component are also compared with all its other blocks.
@@ -33,6 +34,8 @@ SHINGLE = 5
 PERCENT = 75
 BLOCK_ROWS = 512
 COUNTERS = 1 << 20
+#: Slots of the filter that keeps most other texts out of the third step's shuffle.
+SLOTS = 1 << 21
 #: Tokens matched in one task of the second step.
 TOKENS_PER_TASK = 4_000_000
 
@@ -76,51 +79,68 @@ def token_counts(docs: DataFrame) -> np.ndarray:
     return counts.astype(np.uint32)
 
 
+def least_shared(size: int) -> int:
+    """Deciding tokens that a set of this size shares with any similar one of at least this size."""
+    return 1 + size // 10
+
+
 def shared_tokens(docs: DataFrame, counts: np.ndarray, parts: int) -> DataFrame:
-    """Distinct (leader, doc_id): documents sharing a deciding token, under that token's first document."""
+    """(leader, doc_id, size, tokens): how many deciding tokens a document shares, by their first document.
+
+    With n tokens and o = ceil(n * PERCENT / 100), a similar set shares o tokens or more. So the
+    first k shared ones lie among the first n - o + k tokens of either set.
+    """
     def deciding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
-                keys, tokens = [], []
+                keys, tokens, sizes = [], [], []
                 for i, text in enumerate(texts, start):
                     found = shingles(text)
                     if len(found):
-                        size = len(found) - -(-PERCENT * len(found) // 100) + 1
+                        size = len(found) - -(-PERCENT * len(found) // 100) + least_shared(len(found))
                         order = np.lexsort((found, counts[(found >> np.uint64(44)).astype(np.int64)]))
                         tokens.append(found[order[:size]])
-                        keys.append(np.full(size, batch.column(0)[i].as_py(), np.int64))
+                        keys.append(np.full(len(tokens[-1]), batch.column(0)[i].as_py(), np.int64))
+                        sizes.append(np.full(len(tokens[-1]), len(found), np.uint32))
                 if not keys:
                     continue
-                keys, tokens = np.concatenate(keys), np.concatenate(tokens)
+                keys, tokens, sizes = np.concatenate(keys), np.concatenate(tokens), np.concatenate(sizes)
                 part = (tokens % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")
                 ends = np.cumsum(np.bincount(part, minlength=parts))
                 cuts = [order[a:b] for a, b in zip([0, *ends[:-1]], ends)]
                 used = [p for p in range(parts) if len(cuts[p])]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(used, pa.int32()), pa.array([tokens[cuts[p]].tobytes() for p in used], pa.binary()),
-                     pa.array([keys[cuts[p]].tobytes() for p in used], pa.binary())], names=["part", "tokens", "keys"])
+                    [pa.array(used, pa.int32())] + [pa.array([x[cuts[p]].tobytes() for p in used], pa.binary())
+                                                    for x in (tokens, keys, sizes)],
+                    names=["part", "tokens", "keys", "sizes"])
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, keys = [], []
-        for batch in batches:
-            tokens += [np.frombuffer(x.as_py(), np.uint64) for x in batch.column(0)]
-            keys += [np.frombuffer(x.as_py(), np.int64) for x in batch.column(1)]
-        if not tokens:
+        read = [[np.frombuffer(x.as_py(), kind) for x in batch.column(i)]
+                for batch in batches for i, kind in enumerate((np.uint64, np.int64, np.uint32))]
+        if not read:
             return
-        tokens, keys = np.concatenate(tokens), np.concatenate(keys)
-        order = np.lexsort((keys, tokens))
-        tokens, keys = tokens[order], keys[order]
-        first = np.append(True, tokens[1:] != tokens[:-1])
-        leaders = keys[np.flatnonzero(first)[np.cumsum(first) - 1]]
-        pairs = np.unique(np.stack([leaders, keys])[:, leaders != keys], axis=1)
-        for at in range(0, pairs.shape[1], 100_000):
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs[:, at:at + 100_000]], names=["leader", "doc_id"])
+        tokens, keys, sizes = (np.concatenate([x for part in read[i::3] for x in part]) for i in range(3))
+        order = np.lexsort((sizes, tokens))
+        tokens, keys, sizes = tokens[order], keys[order], sizes[order].astype(np.int64)
+        # A group ends with its token, or where the next larger set is too large to be similar.
+        first = np.append(True, (tokens[1:] != tokens[:-1]) | (100 * sizes[:-1] < PERCENT * sizes[1:]))
+        starts, group = np.flatnonzero(first), np.cumsum(first) - 1
+        leaders = np.minimum.reduceat(keys, starts)[group]
+        several = np.bincount(group)[group] > 1
+        leaders, keys, sizes = leaders[several], keys[several], sizes[several]
+        order = np.lexsort((keys, leaders))
+        leaders, keys, sizes = leaders[order], keys[order], sizes[order]
+        starts = np.flatnonzero(np.append(True, (leaders[1:] != leaders[:-1]) | (keys[1:] != keys[:-1]))[:len(keys)])
+        columns = [leaders[starts], keys[starts], sizes[starts], np.diff(np.append(starts, len(keys)))]
+        for at in range(0, len(starts), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[at:at + 100_000]) for c in columns],
+                                             names=["leader", "doc_id", "size", "tokens"])
 
     packed = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        deciding, "part int, tokens binary, keys binary")
-    return packed.repartition(parts, "part").select("tokens", "keys").mapInArrow(
-        match, "leader long, doc_id long").distinct()
+        deciding, "part int, tokens binary, keys binary, sizes binary")
+    return packed.repartition(parts, "part").select("tokens", "keys", "sizes").mapInArrow(
+        match, "leader long, doc_id long, size long, tokens long")
 
 
 def linked(members: DataFrame, docs: DataFrame) -> DataFrame:
@@ -162,18 +182,31 @@ def similar_links(docs: DataFrame, copies: DataFrame, n_tokens: int) -> DataFram
     """
     ship_package(docs.sparkSession)
     parts = max(24, -(-n_tokens // (4 * TOKENS_PER_TASK)))
-    shared = stored(shared_tokens(docs, token_counts(docs), parts), "tokens")
-    shared = stored(shared.join(copies, "doc_id", "left_anti").select("leader", "doc_id"), "shared")
-    sizes = stored(shared.groupBy("leader").agg(F.ceil(F.count("doc_id") / BLOCK_ROWS).alias("blocks")), "groups")
+    tokens = stored(shared_tokens(docs, token_counts(docs), parts), "tokens")
+    # A similar set may be smaller, down to PERCENT of this one, and then shares fewer.
+    enough = tokens.groupBy("doc_id", "size").agg(F.sum("tokens").alias("tokens")).where(
+        F.col("tokens") >= 1 + F.floor(F.col("size") * PERCENT / 1000))
+    candidates = stored(enough.select("doc_id").join(copies, "doc_id", "left_anti"), "candidates")
+    shared = stored(tokens.select("leader", "doc_id").distinct().join(candidates, "doc_id"), "shared")
+    # Different leaders often have the same group; one of them is enough.
+    groups = shared.groupBy("leader").agg(F.count("doc_id").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("x"),
+                                          F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("y")).where("n > 1")
+    sizes = stored(groups.groupBy("n", "x", "y").agg(F.min("leader").alias("leader")).select(
+        "leader", F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")), "groups")
     many = stored(sizes.where("blocks > 1"), "large")
-
-    def dealt(column: str = "doc_id"):
-        return F.pmod(F.xxhash64(column), F.coalesce("blocks", F.lit(1)))
-
-    leaders = sizes.select("leader", F.col("leader").alias("doc_id"),
-                           F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    members = shared.join(many, "leader", "left").select("leader", "doc_id", dealt().alias("block"))
-    first = stored(linked(members.union(leaders).withColumn("known", F.col("doc_id")), docs), "links")
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
+    slots = F.broadcast(candidates.select(slot).distinct())
+    docs = stored(docs.select("doc_id", "text", slot).join(slots, "slot", "left_semi").drop("slot"), "texts")
+
+    def dealt():
+        return F.pmod(F.xxhash64("doc_id"), "blocks")
+
+    # The leader goes to every block of its group, which mostly connects the blocks.
+    everywhere = F.when(F.col("leader") == F.col("doc_id"), F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    members = shared.join(sizes, "leader").select(
+        "leader", "doc_id", F.explode(F.coalesce(everywhere, F.array(dealt()))).alias("block"),
+        F.col("doc_id").alias("known"))
+    first = stored(linked(members, docs), "links")
     if many.isEmpty():
         return first
 
