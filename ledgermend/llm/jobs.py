@@ -79,3 +79,10 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgermend.llm.near_duplicates import near_duplicates
 
     return near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode every document to token ids and decode them again."""
+    from ledgermend.llm.byte_pairs import round_trip_report
+
+    return round_trip_report(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))

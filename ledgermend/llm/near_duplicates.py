@@ -243,3 +243,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     placed = stored(placed.select("set_a", "set_b", F.coalesce("component", "least").alias("component")), "placed")
     return sets.join(placed, ["set_a", "set_b"], "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+
+
+def keep_first(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without those that are near-duplicates of one with a smaller doc_id.
+
+    Of rows with the same doc_id, and so the same place in a group, all stay or go together.
+    """
+    later = near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)

@@ -149,12 +149,19 @@ def redact_text(text: str) -> str:
 
 
 def redact(frame: DataFrame, text: str = "text") -> DataFrame:
-    """The same rows and columns with personal data in ``text`` replaced; null texts stay null."""
+    """The same rows and columns with personal data in ``text`` replaced; null texts stay null.
+
+    A column ``n_chars`` gets the new length.
+    """
     others = [c for c in frame.columns if c != text]
     marked = frame.select(*others, text, F.col(text).isNull().alias("__null"))
     done = map_texts(marked, text, f"`{text}` string", lambda texts: [(redact_text(t),) for t in texts],
                      others + ["__null"])
-    return done.withColumn(text, F.when(~F.col("__null"), F.col(text))).select(*frame.columns)
+    done = done.withColumn(text, F.when(~F.col("__null"), F.col(text)))
+    if "n_chars" in frame.columns:
+        done = done.withColumn("n_chars", F.when(F.col(text).isNotNull(), F.length(text)).otherwise(
+            F.col("n_chars")).cast(frame.schema["n_chars"].dataType))
+    return done.select(*frame.columns)
 
 
 def span_report(frame: DataFrame) -> DataFrame:
