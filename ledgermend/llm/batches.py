@@ -5,12 +5,21 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgermend.session import ship_package
 
 #: Texts handed to a function together; very long texts are handed over alone.
-BATCH_CHARS = 8_000_000
+BATCH_CHARS = 2_000_000
+#: Most that Spark sends to a Python worker at once. Its usual 10,000 rows can be very large here.
+BATCH_ROWS, BATCH_BYTES = 1_000, 8 << 20
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Make the package importable in Python workers and keep the session's Arrow batches small."""
+    ship_package(spark)
+    for name, most in (("maxRecordsPerBatch", BATCH_ROWS), ("maxBytesPerBatch", BATCH_BYTES)):
+        spark.conf.set(f"spark.sql.execution.arrow.{name}", str(most))
 
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, list[str]]]:
@@ -37,7 +46,7 @@ def map_texts(frame: DataFrame, text: str, added: str, compute: Callable[[list[s
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
-    ship_package(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     new = StructType.fromDDL(added)
     names = {field.name.lower() for field in new}
     kept = [c for c in keep if c.lower() not in names]

@@ -23,8 +23,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgermend.llm.batches import map_texts
-from ledgermend.session import ship_package
+from ledgermend.llm.batches import map_texts, prepare_workers
 
 #: White space, letters and digits by their Unicode properties; Java's \s would only take ASCII.
 SPACE = r"\x09-\x0D\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
@@ -34,7 +33,7 @@ SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{
 SAMPLE_DOCUMENTS = 4_000
 ENCODED_WORDS = 50_000
 #: Further words remembered by a Python worker; the memory starts afresh beyond it.
-MEMORY = 400_000
+MEMORY = 200_000
 
 
 def literal_map(entries: dict[str, int]) -> tuple[Column, int]:
@@ -149,7 +148,7 @@ def encode(docs: DataFrame, ranks_path: str, keep: list[str] | None = None) -> D
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """The same rows with the bytes that ``ids`` stand for in a further column ``decoded``."""
-    ship_package(encoded.sparkSession)
+    prepare_workers(encoded.sparkSession)
     pieces = {rank: bytes.fromhex(t) for t, rank in read_ranks(ranks_path).items()}
     columns = [c for c in encoded.columns if c != "decoded"]
     at = columns.index("ids")

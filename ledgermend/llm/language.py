@@ -20,9 +20,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from ledgermend.llm.batches import map_texts, text_slices
+from ledgermend.llm.batches import map_texts, prepare_workers, text_slices
 from ledgermend.llm.words import MIX, scramble
-from ledgermend.session import ship_package
 
 BUCKETS = 1 << 13
 CENTROIDS = 3
@@ -72,7 +71,7 @@ def weighted(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 def document_frequencies(labelled: DataFrame) -> tuple[np.ndarray, int]:
     """In how many documents each trigram bucket occurs, over all rows, and the number of rows."""
-    ship_package(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals, rows = np.zeros(BUCKETS, np.int64), 0

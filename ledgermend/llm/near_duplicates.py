@@ -24,11 +24,10 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, functions as F
 
-from ledgermend.llm.batches import map_texts, text_slices
+from ledgermend.llm.batches import map_texts, prepare_workers, text_slices
 from ledgermend.llm.components import components, stored
 from ledgermend.llm.signature_tree import grouped
 from ledgermend.llm.words import scramble, window_hashes, word_hashes
-from ledgermend.session import ship_package
 
 SHINGLE = 5
 PERCENT = 75
@@ -180,7 +179,7 @@ def similar_links(docs: DataFrame, copies: DataFrame, n_tokens: int) -> DataFram
 
     A token's first document is never a copy, since the smallest id of its class has the token too.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     parts = max(24, -(-n_tokens // (4 * TOKENS_PER_TASK)))
     tokens = stored(shared_tokens(docs, token_counts(docs), parts), "tokens")
     # A similar set may be smaller, down to PERCENT of this one, and then shares fewer.

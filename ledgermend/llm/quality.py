@@ -18,9 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from ledgermend.llm.batches import map_texts, text_slices
+from ledgermend.llm.batches import map_texts, prepare_workers, text_slices
 from ledgermend.llm.words import window_hashes, word_hashes
-from ledgermend.session import ship_package
 
 BUCKETS = 1 << 15
 #: Trusted documents that the target frequencies are fitted on, at most.
@@ -79,7 +78,7 @@ def trusted_ids(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> list[int]:
 
 def log_ratios(docs: DataFrame, trusted: list[int]) -> np.ndarray:
     """Log ratio of trusted to corpus frequency per counter; counts cover every document."""
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     wanted = np.sort(np.array(trusted, np.int64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

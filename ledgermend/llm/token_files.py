@@ -19,9 +19,9 @@ import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from ledgermend.llm.batches import prepare_workers
 from ledgermend.llm.packing import pack, unpack
 from ledgermend.llm.token_count import byte_characters
-from ledgermend.session import ship_package
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_ID = 2
@@ -61,7 +61,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
 
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     with open(tokenizer_path, encoding="utf-8") as file:
         tokenizer = file.read()
     schema = to_arrow_schema(StructType.fromDDL(SEGMENT))
@@ -95,7 +95,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int =
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """doc_id, start, n_tokens and ids_crc32 of every document, decoded from the files at ``path``."""
-    ship_package(spark)
+    prepare_workers(spark)
     segments = spark.read.parquet(path)
     lengths = segments.select("shard", F.aggregate("lengths", F.lit(0).cast("long"), lambda a, n: a + n).alias("n"))
     starts, total = {}, 0

@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ledgermend.session import ship_package
+from ledgermend.llm.batches import prepare_workers
 
 K = 5
 SCALE = 256
@@ -83,7 +83,7 @@ def top_matches(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame
     Both hold vec_id and an integer vector; a query's own id is no candidate for it.
     """
     spark = vectors.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     spread = max(2 * spark.sparkContext.defaultParallelism, 1)
     n_shards = max(-(-vectors.count() // SHARD_ROWS), spread)
     n_blocks = max(-(-queries.count() // QUERY_ROWS), 1)
