@@ -326,7 +326,8 @@ def retry_total(spark: SparkSession, data_dir: str) -> DataFrame:
 def job_scorecard(spark: SparkSession, data_dir: str, job_id: str | None = None,
                   target_bps: int = TARGET_BPS) -> DataFrame:
     t = _t(spark, data_dir)
-    return jobs.job_scorecard(t.repair_items, t.audit_log, t.payments, default_job(t, job_id), target_bps)
+    return jobs.job_scorecard(t.repair_items, t.repair_jobs, t.audit_log, t.payments, default_job(t, job_id),
+                              target_bps)
 
 
 def latency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -551,39 +552,3 @@ def payment_lifecycle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
     transitions, checkpoint = _stream_dirs(spark, "lifecycle", "transitions", "checkpoint")
     return streams.payment_lifecycle_stream(spark, data_dir, transitions, checkpoint).payments
-
-
-def guarded_write_back(spark: SparkSession, data_dir: str, job_id: str | None = None,
-                       partitions: int = 8) -> DataFrame:
-    """Apply the job's pending items to a live payment store, one transaction per item.
-
-    Production callers pass a connection factory for their database to
-    :func:`ledgermend.sources.jdbc.guarded_write_back`. This entry point stands up a
-    ``sqlite3`` file holding the stored payments and ledger as that live store, which needs
-    the session's shared folder to be a local path (local mode), and returns the outcomes.
-    """
-    import datetime as dt
-    import functools
-    import sqlite3
-
-    from ledgermend.session import fresh_dir
-    from ledgermend.sources import jdbc
-
-    folder = fresh_dir(spark, "live")
-    local = folder[len("file:"):] if folder.startswith("file:") else folder
-    if "://" in local:
-        raise ValueError("the sqlite stand-in needs a local folder; pass a connection factory for your database")
-    import os
-
-    os.makedirs(local)
-    connect = functools.partial(sqlite3.connect, f"{local}/live.db", timeout=120)
-    with connect() as conn:
-        for statement in jdbc.LIVE_SCHEMA:
-            conn.execute(statement)
-    t = _t(spark, data_dir)
-    jdbc.load_live_store(checks.distinct_payments(t.payments), "payments", connect)
-    jdbc.load_live_store(t.ledger_entries.dropDuplicates(["entry_id"]), "ledger_entries", connect)
-    job = default_job(t, job_id)
-    runnable = repair.runnable_items(t.repair_jobs, t.repair_items, job)
-    stamp = dt.datetime.now(dt.timezone.utc).isoformat()
-    return jdbc.guarded_write_back(runnable, connect, stamp, partitions)

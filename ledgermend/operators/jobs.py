@@ -191,7 +191,7 @@ FROM (SELECT DISTINCT job_id FROM repair_jobs WHERE dry_run) j CROSS JOIN v LEFT
 """
 
 
-def job_scorecard(items: DataFrame, audit: DataFrame, payments: DataFrame, job_id: str,
+def job_scorecard(items: DataFrame, jobs: DataFrame, audit: DataFrame, payments: DataFrame, job_id: str,
                   target_bps: int = 290) -> DataFrame:
     """One-row health summary of a job: pending, applied, duplicates, retries, progress, workers."""
     from ledgermend.operators.checks import remaining_wrong_fees
@@ -201,7 +201,6 @@ def job_scorecard(items: DataFrame, audit: DataFrame, payments: DataFrame, job_i
     item_side = job_items.agg(
         F.count_if(state.isin(*UNFINISHED_STATES)).alias("pending"),
         F.count_if(state == "APPLIED").alias("applied"),
-        retries(job_items).alias("retries"),
         F.count_if(state.isin("APPLIED", "ROLLED_BACK")).alias("checkpoint_total"),
         F.count_distinct("worker_id").alias("workers"))
     job_audit = audit.filter(F.col("job_id") == F.lit(job_id)).agg(
@@ -209,7 +208,7 @@ def job_scorecard(items: DataFrame, audit: DataFrame, payments: DataFrame, job_i
         F.count(F.lit(1)).alias("audit_rows"))
     dups = duplicate_applies(audit).agg(F.count(F.lit(1)).alias("duplicate_applies"))
     wrong = remaining_wrong_fees(payments, target_bps)
-    row = side_by_side(item_side, dups, wrong, job_audit)
+    row = side_by_side(item_side, retry_total(job_items, jobs), dups, wrong, job_audit)
     return row.select(F.lit(job_id).alias("job_id"), *[F.col(c).cast("long").alias(c) for c in (
         "pending", "applied", "duplicate_applies", "retries", "checkpoint_total", "wrong_fees", "workers",
         "recoveries", "audit_rows")])
@@ -223,7 +222,8 @@ SELECT (SELECT job_id FROM j) AS job_id,
   (SELECT count(*) FROM i WHERE state IN ('PENDING', 'APPLYING')) AS pending,
   (SELECT count(*) FROM i WHERE state = 'APPLIED') AS applied,
   (SELECT count(*) FROM ({DUPLICATE_APPLIES_SQL})) AS duplicate_applies,
-  (SELECT CAST(coalesce(sum(greatest(attempt_count - 1, 0)), 0) AS BIGINT) FROM i) AS retries,
+  (SELECT CAST(coalesce(sum(greatest(attempt_count - 1, 0)), 0) AS BIGINT) FROM i
+   WHERE job_id IN (SELECT job_id FROM repair_jobs WHERE NOT dry_run)) AS retries,
   (SELECT count(*) FROM i WHERE state IN ('APPLIED', 'ROLLED_BACK')) AS checkpoint_total,
   (SELECT count(DISTINCT payment_id) FROM payments WHERE fee_bps <> 290) AS wrong_fees,
   (SELECT count(DISTINCT worker_id) FROM i) AS workers,

@@ -174,7 +174,7 @@ class _Fold:
                                                cols["code_version"][i], cols["config_version"][i], cols["ts"][i])
             if reason is None:
                 self.changed = True
-            fee_before = before.fee_cents if before is not None else None
+            fee_before = fee_at_own_rate(before)
             self._emit("command", seq, cols["command"][i], reason is None, reason, cols["amount_cents"][i],
                        fee_before, cols["source_txid"][i], cols["ts"][i])
 
@@ -186,6 +186,13 @@ class _Fold:
         return batch
 
 
+def fee_at_own_rate(payment: PaymentState | None) -> int | None:
+    """The fee that a payment's own rate gives, which a refund's legs start from even if another one is stored."""
+    if payment is None or payment.fee_bps is None or not payment.captured_cents:
+        return payment.fee_cents if payment is not None else None
+    return _fee(payment.captured_cents, payment.refunded_cents, payment.fee_bps)
+
+
 def _fold_partition(batches):
     fold = _Fold()
     for batch in batches:

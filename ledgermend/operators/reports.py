@@ -127,26 +127,22 @@ def nearest_rank(values: DataFrame, group: str, value: str, quantiles: tuple[flo
     """Exact nearest-rank quantiles: per group and ``p``, the value at rank ``ceil(p * n)``.
 
     Nothing is gathered into one task. Equal values first collapse to (value, count) rows,
-    so a value repeated a billion times is one row. Those rows are range-partitioned in
-    value order; the running count of each range partition gives where every range starts,
-    and only the ranges holding a wanted rank are scanned once more to find it.
+    so a value repeated a billion times is one row. Each value falls into a bucket computed
+    from the value alone, growing with its square root. Running counts over the buckets tell
+    which one holds a wanted rank, and only that bucket is looked through.
     """
-    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    ranged = hist.repartitionByRange(group, value).withColumn("_pid", F.spark_partition_id())
-    spans = ranged.groupBy(group, "_pid").agg(F.sum("_n").alias("_span"))
-    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    spans = spans.withColumn("_start", F.coalesce(F.sum("_span").over(before), F.lit(0)))
-    totals = spans.groupBy(group).agg(F.sum("_span").alias("_total"))
-    wanted = (totals.select(group, "_total", F.explode(F.array(*[F.lit(float(q)) for q in quantiles]))
-                            .alias("quantile"))
-              .withColumn("_rank", F.ceil(F.col("quantile") * F.col("_total")).cast("long")))
-    located = wanted.join(spans, group).filter(
+    bucket = F.floor(F.signum(value) * F.sqrt(F.abs(F.col(value)))).alias("_bucket")
+    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")).select(group, value, "_n", bucket)
+    running = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    spans = hist.groupBy(group, "_bucket").agg(F.sum("_n").alias("_span")).select(
+        group, "_bucket", (F.sum("_span").over(running) - F.col("_span")).alias("_start"), "_span",
+        F.sum("_span").over(Window.partitionBy(group)).alias("_total"))
+    located = spans.withColumn("quantile", F.explode(F.array(*[F.lit(float(q)) for q in quantiles]))).withColumn(
+        "_rank", F.ceil(F.col("quantile") * F.col("_total")).cast("long")).filter(
         (F.col("_rank") > F.col("_start")) & (F.col("_rank") <= F.col("_start") + F.col("_span")))
-    picked = (ranged.join(located.select(group, "_pid", "quantile", "_rank", "_start"), [group, "_pid"])
-              .withColumn("_upto", F.col("_start") + F.sum("_n").over(
-                  Window.partitionBy(group, "_pid", "quantile").orderBy(value)
-                  .rowsBetween(Window.unboundedPreceding, 0)))
-              .filter(F.col("_upto") >= F.col("_rank")))
+    within = Window.partitionBy(group, "quantile").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    picked = hist.join(located, [group, "_bucket"]).withColumn(
+        "_upto", F.col("_start") + F.sum("_n").over(within)).filter(F.col("_upto") >= F.col("_rank"))
     return picked.groupBy(group, "quantile").agg(F.min(value).alias(value))
 
 

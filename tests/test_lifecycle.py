@@ -12,7 +12,7 @@ from ledgermend.operators import checks, lifecycle
 from ledgermend.schemas import COMMANDS_SCHEMA
 from ledgermend.streaming import jobs as streams
 
-from conftest import rows_of
+from comparing import rows_of
 
 T0 = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 

@@ -14,7 +14,7 @@ from ledgermend.operators import lineage, outbox
 from ledgermend.schemas import LINEAGE, OUTBOX
 from ledgermend.streaming import jobs as streams
 
-from conftest import rows_of
+from comparing import rows_of
 
 T0 = dt.datetime(2026, 5, 20, 10, 0, tzinfo=dt.timezone.utc)
 
@@ -98,7 +98,7 @@ def test_ingest_stream_equals_batch_and_survives_replay(spark):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_publish_round_trips_every_stored_event(spark, data_root, folder):
     """Every envelope, decoded by DuckDB's own JSON reader, gives back the event's columns."""
-    from conftest import duck
+    from comparing import duck
     from ledgermend import commands
 
     path = f"{data_root}/{folder}"

@@ -16,7 +16,7 @@ from ledgermend import commands
 from ledgermend.operators import checks, jobs, lifecycle, lineage, outbox, repair, reports
 from ledgermend.plans import planning
 
-from conftest import duck, rows_of
+from comparing import duck, rows_of
 
 STAMP = dt.datetime(2026, 7, 1, 12, 0, tzinfo=dt.timezone.utc)
 
