@@ -133,10 +133,12 @@ def nearest_rank(values: DataFrame, group: str, value: str, quantiles: tuple[flo
     """
     bucket = F.floor(F.signum(value) * F.sqrt(F.abs(F.col(value)))).alias("_bucket")
     hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n")).select(group, value, "_n", bucket)
-    running = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, 0)
+    by_bucket = Window.partitionBy(group).orderBy("_bucket")
+    running = by_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    whole = by_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans = hist.groupBy(group, "_bucket").agg(F.sum("_n").alias("_span")).select(
         group, "_bucket", (F.sum("_span").over(running) - F.col("_span")).alias("_start"), "_span",
-        F.sum("_span").over(Window.partitionBy(group)).alias("_total"))
+        F.sum("_span").over(whole).alias("_total"))
     located = spans.withColumn("quantile", F.explode(F.array(*[F.lit(float(q)) for q in quantiles]))).withColumn(
         "_rank", F.ceil(F.col("quantile") * F.col("_total")).cast("long")).filter(
         (F.col("_rank") > F.col("_start")) & (F.col("_rank") <= F.col("_start") + F.col("_span")))

@@ -171,9 +171,9 @@ def test_relay_resends_only_the_unacknowledged_batch_after_a_stop(spark, monkeyp
 
     monkeypatch.setattr(streams, "_batch_folder", stop_before_second_ack)
     with pytest.raises(Exception):
-        streams.outbox_relay(spark, source, topic, acks, checkpoint)
+        streams.outbox_relay(spark, source, topic, acks, checkpoint, files_per_trigger=1)
     monkeypatch.setattr(streams, "_batch_folder", real)
-    sent = streams.outbox_relay(spark, source, topic, acks, checkpoint)
+    sent = streams.outbox_relay(spark, source, topic, acks, checkpoint, files_per_trigger=1)
 
     unsent = {r["event_id"] for r in events.filter(F.col("published_at").isNull()).collect()}
     assert {r["event_id"] for r in sent.collect()} == unsent
