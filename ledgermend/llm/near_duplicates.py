@@ -22,6 +22,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from ledgermend.llm.batches import map_texts, prepare_workers, text_slices
@@ -78,6 +79,15 @@ def token_counts(docs: DataFrame) -> np.ndarray:
     return counts.astype(np.uint32)
 
 
+def packed_texts(docs: DataFrame) -> DataFrame:
+    """doc_id and the compressed text: a text travels once for each group that it is in."""
+    def pack(texts: list[str]) -> list[tuple]:
+        compress = zstandard.ZstdCompressor().compress
+        return [(compress(t.encode()),) for t in texts]
+
+    return map_texts(docs, "text", "packed binary", pack, ["doc_id"])
+
+
 def least_shared(size: int) -> int:
     """Deciding tokens that a set of this size shares with any similar one of at least this size."""
     return 1 + size // 10
@@ -143,11 +153,10 @@ def shared_tokens(docs: DataFrame, counts: np.ndarray, parts: int) -> DataFrame:
 
 
 def linked(members: DataFrame, docs: DataFrame) -> DataFrame:
-    """Links (a, b) found in each block of ``members`` (block columns, doc_id, known)."""
+    """Links (a, b) found in each block of ``members`` (block columns, doc_id, known); ``docs`` has packed texts."""
     keys = [c for c in members.columns if c not in ("doc_id", "known")]
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    rows = members.join(texts, "doc_id").repartition(*keys).sortWithinPartitions(*keys).select(
-        F.xxhash64(*keys).alias("block"), "doc_id", "known", "text")
+    rows = members.join(docs, "doc_id").repartition(*keys).sortWithinPartitions(*keys).select(
+        F.xxhash64(*keys).alias("block"), "doc_id", "known", "packed")
 
     def join(ids: list[int], known: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         start = np.unique(known, return_inverse=True)[1]
@@ -158,16 +167,17 @@ def linked(members: DataFrame, docs: DataFrame) -> DataFrame:
                                           names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack = zstandard.ZstdDecompressor().decompress
         block, ids, known, sets = None, [], [], []
         for batch in batches:
-            for now, key, group, text in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
+            for now, key, group, packed in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
                 if now != block:
                     if len(ids) > 1:
                         yield join(ids, known, sets)
                     block, ids, known, sets = now, [], [], []
                 ids.append(key)
                 known.append(group)
-                sets.append(shingles(text.as_py()))
+                sets.append(shingles(unpack(packed.as_py()).decode()))
         if len(ids) > 1:
             yield join(ids, known, sets)
 
@@ -195,7 +205,7 @@ def similar_links(docs: DataFrame, copies: DataFrame, n_tokens: int) -> DataFram
     many = stored(sizes.where("blocks > 1"), "large")
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS)).alias("slot")
     slots = F.broadcast(candidates.select(slot).distinct())
-    docs = stored(docs.select("doc_id", "text", slot).join(slots, "slot", "left_semi").drop("slot"), "texts")
+    docs = stored(packed_texts(docs.select("doc_id", "text", slot).join(slots, "slot", "left_semi")), "texts")
 
     def dealt():
         return F.pmod(F.xxhash64("doc_id"), "blocks")
