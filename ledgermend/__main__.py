@@ -25,17 +25,20 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("--out")
+    for command in (validate, run):
+        command.add_argument("--work", help="folder that keeps what jobs write, for later jobs to read")
     args = parser.parse_args(argv)
+    work = {"work_dir": args.work} if args.work else {}
 
     spark = build_session()
     if args.action == "validate":
-        row = commands.invariant_validation(spark, args.data_dir).collect()[0]
+        row = commands.invariant_validation(spark, args.data_dir, **work).collect()[0]
         print(row.asDict())
         return 0 if row["valid"] else 1
     job = getattr(commands, args.job, None)
     if job is None or args.job.startswith("_"):
         parser.error(f"unknown job {args.job}")
-    result = job(spark, args.data_dir)
+    result = job(spark, args.data_dir, **work)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     else:

@@ -2,7 +2,8 @@
 
 These are the entry points a scheduler or notebook calls. Parameters default to the values
 the repair workflow uses (the ``bad-fees-v2`` configuration, 290 bps, 32 partitions, the
-job whose stored status is ``RUNNING``), and every job reads whole tables.
+job whose stored status is ``RUNNING``), and every job reads whole tables. Jobs given the same
+``work_dir`` see what the earlier ones wrote there.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ TARGET_BPS = 290
 PARTITIONS = 32
 
 
-def _t(spark: SparkSession, data_dir: str) -> Tables:
-    return Tables(spark, data_dir)
+def _t(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> Tables:
+    """The stored tables, with what earlier jobs wrote to ``work_dir`` laid over them."""
+    return open_store(spark, data_dir, work_dir).tables() if work_dir else Tables(spark, data_dir)
 
 
 def default_job(t: Tables, job_id: str | None) -> str:
@@ -36,127 +38,132 @@ def default_plan_job_id(bad_config: str, target_bps: int, partitions: int) -> st
 
 # Integrity checks.
 
-def orphan_references(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def orphan_references(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return checks.orphan_references(t.ledger_entries, t.repair_items, t.repair_jobs, t.payments)
 
 
-def invalid_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.invalid_payments(_t(spark, data_dir).payments)
+def invalid_payments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return checks.invalid_payments(_t(spark, data_dir, work_dir).payments)
 
 
-def unbalanced_ledgers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.unbalanced_ledgers(_t(spark, data_dir).ledger_entries)
+def unbalanced_ledgers(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return checks.unbalanced_ledgers(_t(spark, data_dir, work_dir).ledger_entries)
 
 
-def duplicate_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return checks.duplicate_lineage(_t(spark, data_dir).record_lineage)
+def duplicate_lineage(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return checks.duplicate_lineage(_t(spark, data_dir, work_dir).record_lineage)
 
 
-def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def duplicate_keys(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return checks.duplicate_keys({name: getattr(t, name) for name, _ in checks.TABLE_KEYS})
 
 
-def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def constraint_violations(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return checks.constraint_violations({name: getattr(t, name) for name in checks.RULES})
 
 
-def invariant_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def invariant_validation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return checks.invariant_validation(t.payments, t.ledger_entries, t.record_lineage)
 
 
-def remaining_wrong_fees(spark: SparkSession, data_dir: str, target_bps: int = TARGET_BPS) -> DataFrame:
-    return checks.remaining_wrong_fees(_t(spark, data_dir).payments, target_bps)
+def remaining_wrong_fees(spark: SparkSession, data_dir: str, target_bps: int = TARGET_BPS,
+                         work_dir: str | None = None) -> DataFrame:
+    return checks.remaining_wrong_fees(_t(spark, data_dir, work_dir).payments, target_bps)
 
 
-def fee_assess(spark: SparkSession, data_dir: str, bps: int | None = None) -> DataFrame:
-    return reports.fee_assess(_t(spark, data_dir).payments, bps)
+def fee_assess(spark: SparkSession, data_dir: str, bps: int | None = None, work_dir: str | None = None) -> DataFrame:
+    return reports.fee_assess(_t(spark, data_dir, work_dir).payments, bps)
 
 
-def fee_formula_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.fee_formula_drift(_t(spark, data_dir).payments)
+def fee_formula_drift(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return reports.fee_formula_drift(_t(spark, data_dir, work_dir).payments)
 
 
-def ledger_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.ledger_account_totals(_t(spark, data_dir).ledger_entries)
+def ledger_account_totals(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return reports.ledger_account_totals(_t(spark, data_dir, work_dir).ledger_entries)
 
 
-def account_balance_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def account_balance_mismatches(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return checks.account_balance_mismatches(t.payments, t.ledger_entries)
 
 
 # Lineage and the change stream.
 
 def lineage_by_version(spark: SparkSession, data_dir: str, config_version: str = BAD_CONFIG,
-                       code_version: str | None = None) -> DataFrame:
-    return lineage.lineage_by_version(_t(spark, data_dir).record_lineage, config_version, code_version)
+                       code_version: str | None = None, work_dir: str | None = None) -> DataFrame:
+    return lineage.lineage_by_version(_t(spark, data_dir, work_dir).record_lineage, config_version, code_version)
 
 
-def discover_affected(spark: SparkSession, data_dir: str, bad_config: str = BAD_CONFIG) -> DataFrame:
-    t = _t(spark, data_dir)
+def discover_affected(spark: SparkSession, data_dir: str, bad_config: str = BAD_CONFIG,
+                      work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return lineage.discover_affected(t.payments, t.record_lineage, bad_config)
 
 
-def config_version_impact(spark: SparkSession, data_dir: str, target_bps: int = TARGET_BPS) -> DataFrame:
-    t = _t(spark, data_dir)
+def config_version_impact(spark: SparkSession, data_dir: str, target_bps: int = TARGET_BPS,
+                          work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return lineage.config_version_impact(t.record_lineage, t.payments, target_bps)
 
 
-def lineage_gap_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def lineage_gap_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return lineage.lineage_gap_events(t.outbox_events, t.record_lineage)
 
 
-def lineage_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def lineage_reconciliation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return lineage.lineage_reconciliation(t.outbox_events, t.record_lineage)
 
 
-def envelope_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lineage.envelope_decode(_t(spark, data_dir).cdc_records)
+def envelope_decode(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return lineage.envelope_decode(_t(spark, data_dir, work_dir).cdc_records)
 
 
 def lineage_merge(spark: SparkSession, data_dir: str, observed_at: Column | None = None,
-                  append_dir: str | None = None) -> DataFrame:
+                  work_dir: str | None = None) -> DataFrame:
     """Append the change events lineage does not hold yet; returns the appended rows.
 
-    The rows go to a new folder (by default under the shared folder) next to the stored
-    lineage, which is never rewritten; their count is the inserted count.
+    The rows go to a new folder in ``work_dir``, where later jobs find them; stored lineage is
+    never rewritten.
     """
     from ledgermend.session import fresh_dir
 
-    t = _t(spark, data_dir)
-    target = append_dir or fresh_dir(spark, "lineage-append")
-    lineage.lineage_merge(t.cdc_records, t.record_lineage, observed_at).write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target)
+    store = open_store(spark, data_dir, work_dir)
+    target = fresh_dir(spark, "merge", f"{store.work}/lineage/merged")
+    return store.write(lineage.lineage_merge(store.base.cdc_records, store.lineage(), observed_at), target)
 
 
-def lineage_backfill(spark: SparkSession, data_dir: str, observed_at: Column | None = None) -> DataFrame:
-    t = _t(spark, data_dir)
+def lineage_backfill(spark: SparkSession, data_dir: str, observed_at: Column | None = None,
+                     work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return lineage.lineage_backfill(t.outbox_events, t.record_lineage, observed_at)
 
 
 # The outbox.
 
-def outbox_pending(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
-    return outbox.outbox_pending(_t(spark, data_dir).outbox_events, limit)
+def outbox_pending(spark: SparkSession, data_dir: str, limit: int | None = None,
+                   work_dir: str | None = None) -> DataFrame:
+    return outbox.outbox_pending(_t(spark, data_dir, work_dir).outbox_events, limit)
 
 
-def outbox_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outbox.outbox_publish(_t(spark, data_dir).outbox_events)
+def outbox_publish(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return outbox.outbox_publish(_t(spark, data_dir, work_dir).outbox_events)
 
 
 def outbox_mark_published(spark: SparkSession, data_dir: str, sent_ids: DataFrame | None = None,
-                          sent_at: Column | None = None) -> DataFrame:
-    return outbox.outbox_mark_published(_t(spark, data_dir).outbox_events, sent_ids, sent_at)
+                          sent_at: Column | None = None, work_dir: str | None = None) -> DataFrame:
+    return outbox.outbox_mark_published(_t(spark, data_dir, work_dir).outbox_events, sent_ids, sent_at)
 
 
-def outbox_replay(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
-    return outbox.outbox_replay(_t(spark, data_dir).outbox_events, limit)
+def outbox_replay(spark: SparkSession, data_dir: str, limit: int | None = None,
+                  work_dir: str | None = None) -> DataFrame:
+    return outbox.outbox_replay(_t(spark, data_dir, work_dir).outbox_events, limit)
 
 
 # The payment lifecycle.
@@ -194,29 +201,30 @@ def _out_root(spark: SparkSession, out_dir: str | None, label: str) -> str:
     return (out_dir or fresh_dir(spark, label)).rstrip("/")
 
 
-def payment_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def payment_lifecycle(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                      work_dir: str | None = None) -> DataFrame:
     """Replay the command log and write payments, ledger legs, outbox events and rejects.
 
     The fold runs once; its outputs go to ``out_dir`` (default a new folder under the shared
     folder). Returns the stored payments.
     """
-    life = lifecycle.payment_lifecycle(_t(spark, data_dir).payment_commands)
+    life = lifecycle.payment_lifecycle(_t(spark, data_dir, work_dir).payment_commands)
     return _store_outputs(spark, _out_root(spark, out_dir, "lifecycle"), life.transitions, {
         "payments": lifecycle.final_states, "ledger_entries": _postings, "outbox_events": _events,
         "rejects": lifecycle.rejects})
 
 
-def command_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifecycle.payment_lifecycle(_t(spark, data_dir).payment_commands).rejects
+def command_rejects(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return lifecycle.payment_lifecycle(_t(spark, data_dir, work_dir).payment_commands).rejects
 
 
-def ledger_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    transitions = lifecycle.payment_lifecycle(_t(spark, data_dir).payment_commands).transitions
+def ledger_postings(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    transitions = lifecycle.payment_lifecycle(_t(spark, data_dir, work_dir).payment_commands).transitions
     return lifecycle.ledger_legs(transitions).select("seq", "payment_id", "account", "amount_cents", "entry_kind")
 
 
-def outbox_emit(spark: SparkSession, data_dir: str) -> DataFrame:
-    transitions = lifecycle.payment_lifecycle(_t(spark, data_dir).payment_commands).transitions
+def outbox_emit(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    transitions = lifecycle.payment_lifecycle(_t(spark, data_dir, work_dir).payment_commands).transitions
     return lifecycle.outbox_events_of(transitions)
 
 
@@ -228,121 +236,128 @@ def _bulk(spark: SparkSession, moves: DataFrame, label: str, out_dir: str | None
         "ledger_entries": _postings, "outbox_events": _events})
 
 
-def authorize(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def authorize(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+              work_dir: str | None = None) -> DataFrame:
     """New authorized payments, stored with one ``PAYMENT_AUTHORIZED`` event each and no legs."""
-    t = _t(spark, data_dir)
+    t = _t(spark, data_dir, work_dir)
     return _bulk(spark, lifecycle.authorize_moves(t.payment_commands, t.payments), "authorize", out_dir)
 
 
-def capture_authorized(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def capture_authorized(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                       work_dir: str | None = None) -> DataFrame:
     """Captured payments, stored with three ``CAPTURE`` legs and one ``PAYMENT_CAPTURED`` event each."""
-    t = _t(spark, data_dir)
+    t = _t(spark, data_dir, work_dir)
     return _bulk(spark, lifecycle.capture_authorized_moves(t.payment_commands, t.payments), "capture-authorized",
                  out_dir)
 
 
-def capture_direct(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def capture_direct(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                   work_dir: str | None = None) -> DataFrame:
     """New captured payments, stored with three ``CAPTURE`` legs and one ``PAYMENT_CAPTURED`` event each."""
-    t = _t(spark, data_dir)
+    t = _t(spark, data_dir, work_dir)
     return _bulk(spark, lifecycle.capture_direct_moves(t.payment_commands, t.payments), "capture-direct", out_dir)
 
 
-def refund(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def refund(spark: SparkSession, data_dir: str, out_dir: str | None = None, work_dir: str | None = None) -> DataFrame:
     """Refunded payments, stored with three ``REFUND`` legs and one ``PAYMENT_REFUNDED`` event per accepted refund."""
-    t = _t(spark, data_dir)
+    t = _t(spark, data_dir, work_dir)
     return _bulk(spark, lifecycle.refund_transitions(t.payment_commands, t.payments), "refund", out_dir,
                  changed_only=True)
 
 
 # Planning.
 
-def reprice(spark: SparkSession, data_dir: str, target_bps: int = TARGET_BPS) -> DataFrame:
-    return planning.reprice(_t(spark, data_dir).payments, target_bps)
+def reprice(spark: SparkSession, data_dir: str, target_bps: int = TARGET_BPS,
+            work_dir: str | None = None) -> DataFrame:
+    return planning.reprice(_t(spark, data_dir, work_dir).payments, target_bps)
 
 
 def plan_item_keys(spark: SparkSession, data_dir: str, job_id: str | None = None,
-                   partitions: int = PARTITIONS) -> DataFrame:
-    t = _t(spark, data_dir)
+                   partitions: int = PARTITIONS, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return planning.plan_item_keys(t.payments, default_job(t, job_id), partitions)
 
 
 def plan_preview(spark: SparkSession, data_dir: str, bad_config: str = BAD_CONFIG, target_bps: int = TARGET_BPS,
-                 partitions: int = PARTITIONS) -> DataFrame:
-    t = _t(spark, data_dir)
+                 partitions: int = PARTITIONS, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return planning.plan_preview(t.payments, t.record_lineage, bad_config, target_bps, partitions)
 
 
 def merchant_refund_due(spark: SparkSession, data_dir: str, bad_config: str = BAD_CONFIG,
-                        target_bps: int = TARGET_BPS) -> DataFrame:
-    t = _t(spark, data_dir)
+                        target_bps: int = TARGET_BPS, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     drift = planning.with_target_fee(
         planning.implicated_drift(t.payments, t.record_lineage, bad_config, target_bps), target_bps)
     return reports.merchant_refund_due(drift)
 
 
-def plan_fingerprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    return planning.plan_fingerprint(_t(spark, data_dir).repair_items)
+def plan_fingerprint(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return planning.plan_fingerprint(_t(spark, data_dir, work_dir).repair_items)
 
 
-def plan_head(spark: SparkSession, data_dir: str, job_id: str | None = None, n: int = 20) -> DataFrame:
-    t = _t(spark, data_dir)
+def plan_head(spark: SparkSession, data_dir: str, job_id: str | None = None, n: int = 20,
+              work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return planning.plan_head(t.repair_items, default_job(t, job_id), n)
 
 
 # Job bookkeeping.
 
-def item_state_counts(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
-    return jobs.item_state_counts(_t(spark, data_dir).repair_items, job_id)
+def item_state_counts(spark: SparkSession, data_dir: str, job_id: str | None = None,
+                      work_dir: str | None = None) -> DataFrame:
+    return jobs.item_state_counts(_t(spark, data_dir, work_dir).repair_items, job_id)
 
 
-def unfinished_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def unfinished_items(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return jobs.unfinished_items(t.repair_jobs, t.repair_items)
 
 
-def job_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def job_status(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return jobs.job_status(t.repair_jobs, t.repair_items)
 
 
-def partition_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.partition_progress(_t(spark, data_dir).repair_items)
+def partition_progress(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return jobs.partition_progress(_t(spark, data_dir, work_dir).repair_items)
 
 
 def abandoned_claims(spark: SparkSession, data_dir: str, as_of: Column | None = None,
-                     stale_after_ms: int = 2000) -> DataFrame:
-    return jobs.abandoned_claims(_t(spark, data_dir).repair_items, as_of, stale_after_ms)
+                     stale_after_ms: int = 2000, work_dir: str | None = None) -> DataFrame:
+    return jobs.abandoned_claims(_t(spark, data_dir, work_dir).repair_items, as_of, stale_after_ms)
 
 
-def duplicate_applies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.duplicate_applies(_t(spark, data_dir).audit_log)
+def duplicate_applies(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return jobs.duplicate_applies(_t(spark, data_dir, work_dir).audit_log)
 
 
-def retry_total(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def retry_total(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return jobs.retry_total(t.repair_items, t.repair_jobs)
 
 
 def job_scorecard(spark: SparkSession, data_dir: str, job_id: str | None = None,
-                  target_bps: int = TARGET_BPS) -> DataFrame:
-    t = _t(spark, data_dir)
+                  target_bps: int = TARGET_BPS, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return jobs.job_scorecard(t.repair_items, t.repair_jobs, t.audit_log, t.payments, default_job(t, job_id),
                               target_bps)
 
 
-def latency_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.latency_impact(_t(spark, data_dir).latency_samples)
+def latency_impact(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    return reports.latency_impact(_t(spark, data_dir, work_dir).latency_samples)
 
 
-def restoration_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    t = _t(spark, data_dir)
+def restoration_check(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return repair.restoration_check(t.repair_items, t.payments)
 
 
 # Applying a plan, as views over one evaluation of the job's pending items.
 
-def runnable_items(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
-    t = _t(spark, data_dir)
+def runnable_items(spark: SparkSession, data_dir: str, job_id: str | None = None,
+                   work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     return repair.runnable_items(t.repair_jobs, t.repair_items, default_job(t, job_id))
 
 
@@ -355,57 +370,76 @@ def evaluate_job(t: Tables, job_id: str | None, written_fee: Column | None = Non
     return job, evaluated
 
 
-def detect_conflicts(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
-    return repair.detect_conflicts(evaluate_job(_t(spark, data_dir), job_id)[1])
+def detect_conflicts(spark: SparkSession, data_dir: str, job_id: str | None = None,
+                     work_dir: str | None = None) -> DataFrame:
+    return repair.detect_conflicts(evaluate_job(_t(spark, data_dir, work_dir), job_id)[1])
 
 
 def apply_repair(spark: SparkSession, data_dir: str, job_id: str | None = None,
-                 as_of: Column | None = None) -> DataFrame:
-    t = _t(spark, data_dir)
+                 as_of: Column | None = None, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     stamp = as_of if as_of is not None else F.current_timestamp()
     return repair.written_payments(t.payments, evaluate_job(t, job_id)[1], stamp, honour_postcondition=False)
 
 
-def repair_postings(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
-    return repair.repair_postings(evaluate_job(_t(spark, data_dir), job_id)[1])
+def repair_postings(spark: SparkSession, data_dir: str, job_id: str | None = None,
+                    work_dir: str | None = None) -> DataFrame:
+    return repair.repair_postings(evaluate_job(_t(spark, data_dir, work_dir), job_id)[1])
 
 
 def repair_postcondition(spark: SparkSession, data_dir: str, job_id: str | None = None,
-                         written_fee: Column | None = None) -> DataFrame:
-    return repair.repair_postcondition(evaluate_job(_t(spark, data_dir), job_id, written_fee)[1])
+                         written_fee: Column | None = None, work_dir: str | None = None) -> DataFrame:
+    return repair.repair_postcondition(evaluate_job(_t(spark, data_dir, work_dir), job_id, written_fee)[1])
 
 
 def compensating_rollback(spark: SparkSession, data_dir: str, job_id: str | None = None,
-                          written_fee: Column | None = None) -> DataFrame:
-    return repair.compensating_rollback(evaluate_job(_t(spark, data_dir), job_id, written_fee)[1])
-
+                          written_fee: Column | None = None, work_dir: str | None = None) -> DataFrame:
+    """Restored payments of the items that fail their check; appends each one's legs and inverse legs once."""
+    from ledgermend.session import fresh_dir
 
-def item_outcomes(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
-    t = _t(spark, data_dir)
+    store = open_store(spark, data_dir, work_dir)
+    evaluated = evaluate_job(store.tables(), job_id, written_fee)[1]
+    undone = store.write(evaluated.filter(F.col("state") == "ROLLED_BACK"),
+                         fresh_dir(spark, "items", f"{store.work}/rollbacks"))
+    legs = repair.repair_postings(undone).unionByName(repair.rollback_postings(undone))
+    store.write(repair.as_ledger_rows(legs, F.current_timestamp()),
+                fresh_dir(spark, "legs", f"{store.work}/rollback-legs"))
+    return repair.compensating_rollback(undone)
+
+
+def item_outcomes(spark: SparkSession, data_dir: str, job_id: str | None = None,
+                  work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     job, evaluated = evaluate_job(t, job_id)
     return repair.item_outcomes(t.repair_items, evaluated, job)
 
 
-def audit_trail(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
-    t = _t(spark, data_dir)
+def audit_trail(spark: SparkSession, data_dir: str, job_id: str | None = None,
+                work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
     job, evaluated = evaluate_job(t, job_id)
     after = repair.items_after(t.repair_items, repair.item_outcomes(t.repair_items, evaluated, job), job)
     return jobs.audit_trail(evaluated, job, jobs.job_status(t.repair_jobs, after))
 
 
-def dry_run_proof(spark: SparkSession, data_dir: str, job_id: str | None = None) -> DataFrame:
-    """Attempts to run each dry-run job, which must be refused, then compares version sums."""
-    t = _t(spark, data_dir)
-    chosen = [job_id] if job_id is not None else [
-        r["job_id"] for r in t.repair_jobs.filter(F.col("dry_run")).select("job_id").distinct().collect()]
-    for job in chosen:
+def dry_run_proof(spark: SparkSession, data_dir: str, job_id: str | None = None,
+                  work_dir: str | None = None) -> DataFrame:
+    """Attempts to run each dry-run job, which must be refused, and compares version sums around the attempts."""
+    from ledgermend.plans import store as store_mod
+
+    store = open_store(spark, data_dir, work_dir)
+    chosen = F.col("dry_run") if job_id is None else F.col("job_id") == F.lit(job_id)
+    headers = store.jobs().filter(chosen).collect()
+    before = jobs.version_sum(store.payments()).collect()[0]["version_sum"]
+    for header in headers:
+        if not header["dry_run"]:
+            raise ValueError(f"job {header['job_id']} is not a dry run")
         try:
-            evaluate_job(t, job)
+            store_mod.run_job(store, header["job_id"], header=header)
         except repair.RepairRefused:
             continue
-        raise repair.RepairRefused(f"job {job} is not a dry run: its run was not refused")
-    # Nothing was written, so the snapshot after the attempt is the snapshot before it.
-    return jobs.dry_run_proof(t.payments, t.payments, t.audit_log, t.repair_jobs, job_id)
+        raise RuntimeError(f"the run of dry-run job {header['job_id']} was not refused")
+    return jobs.dry_run_proof(before, store.payments(), store.audit(), store.jobs(), job_id)
 
 
 # Workflows that write: each run gets a fresh work folder under the cluster's shared folder.
@@ -465,7 +499,8 @@ def followup_plan(spark: SparkSession, data_dir: str, job_id: str | None = None,
 
 
 def affected_discovery_export(spark: SparkSession, data_dir: str, bad_config: str = BAD_CONFIG,
-                              output_path: str | None = None, metrics_path: str | None = None) -> DataFrame:
+                              output_path: str | None = None, metrics_path: str | None = None,
+                              work_dir: str | None = None) -> DataFrame:
     """Export the affected payments as a new Parquet review copy with count metrics; returns the copy.
 
     Copies go under ``output_path`` (default a new folder under the shared folder); the
@@ -475,7 +510,7 @@ def affected_discovery_export(spark: SparkSession, data_dir: str, bad_config: st
     from ledgermend.sources import export
 
     out = output_path or fresh_dir(spark, "affected")
-    t = _t(spark, data_dir)
+    t = _t(spark, data_dir, work_dir)
     metrics = export.affected_export(lineage.discover_affected(t.payments, t.record_lineage, bad_config), out,
                                      metrics_path)
     return spark.read.parquet(metrics["copy_path"])
@@ -522,33 +557,35 @@ def run_report(spark: SparkSession, data_dir: str, job_id: str | None = None, wo
 
 # Streams, run to the end of their input (trigger availableNow) with a checkpoint each.
 
-def _stream_dirs(spark: SparkSession, label: str, *names: str) -> list[str]:
+def _stream_dirs(spark: SparkSession, work_dir: str | None, label: str, *names: str) -> list[str]:
+    """Folders of a stream; with the same ``work_dir`` a later call goes on where the last one stopped."""
     from ledgermend.session import fresh_dir
 
-    root = fresh_dir(spark, label)
+    root = f"{work_dir.rstrip('/')}/{label}" if work_dir else fresh_dir(spark, label)
     return [f"{root}/{name}" for name in names]
 
 
-def outbox_relay(spark: SparkSession, data_dir: str) -> DataFrame:
+def outbox_relay(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Publish every unsent outbox event to a topic folder, at least once; returns the records sent."""
     from ledgermend.streaming import jobs as streams
 
-    topic, acks, checkpoint = _stream_dirs(spark, "relay", "topic", "acks", "checkpoint")
+    topic, acks, checkpoint = _stream_dirs(spark, work_dir, "relay", "topic", "acks", "checkpoint")
     return streams.outbox_relay(spark, data_dir, topic, acks, checkpoint)
 
 
-def lineage_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Consume the change records into new lineage rows; returns what was appended."""
+def lineage_ingest_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Consume the change records into new lineage rows; returns what the stream has appended so far."""
     from ledgermend.streaming import jobs as streams
 
-    added, quarantine, checkpoint = _stream_dirs(spark, "ingest", "lineage", "quarantine", "checkpoint")
-    return streams.lineage_ingest_stream(spark, data_dir, _t(spark, data_dir).record_lineage, added, quarantine,
-                                         checkpoint)
+    store = open_store(spark, data_dir, work_dir)
+    quarantine, checkpoint = _stream_dirs(spark, store.work, "ingest", "quarantine", "checkpoint")
+    return streams.lineage_ingest_stream(spark, data_dir, store.lineage("merged"), f"{store.work}/lineage/ingested",
+                                         quarantine, checkpoint)
 
 
-def payment_lifecycle_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_lifecycle_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Replay the command log as a stream with per-payment state; returns the payments."""
     from ledgermend.streaming import jobs as streams
 
-    transitions, checkpoint = _stream_dirs(spark, "lifecycle", "transitions", "checkpoint")
+    transitions, checkpoint = _stream_dirs(spark, work_dir, "lifecycle", "transitions", "checkpoint")
     return streams.payment_lifecycle_stream(spark, data_dir, transitions, checkpoint).payments

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgermend.functions.scalars import scalar_of, side_by_side
 from ledgermend.operators.checks import distinct_payments
-from ledgermend.schemas import FINISHED_STATES, UNFINISHED_STATES
+from ledgermend.schemas import UNFINISHED_STATES
 
 
 def item_state_counts(items: DataFrame, job_id: str | None = None) -> DataFrame:
@@ -164,14 +164,17 @@ def version_sum(payments: DataFrame) -> DataFrame:
         F.coalesce(F.sum("row_version"), F.lit(0)).cast("long").alias("version_sum"))
 
 
-def dry_run_proof(before: DataFrame, after: DataFrame, audit: DataFrame, jobs: DataFrame,
+def dry_run_proof(before: int, after: DataFrame, audit: DataFrame, jobs: DataFrame,
                   job_id: str | None = None) -> DataFrame:
-    """Per dry-run job: version sums before and after an attempted run, and its apply actions."""
+    """Per dry-run job: version sums before and after an attempted run, and its apply actions.
+
+    ``before`` is the sum taken before the attempt, ``after`` the payments that it left.
+    """
     chosen = jobs.filter(F.col("job_id") == F.lit(job_id)) if job_id is not None else jobs.filter(F.col("dry_run"))
     actions = (audit.filter(F.col("action").isin("ITEM_APPLIED", "AUTOMATIC_ROLLBACK"))
                .groupBy("job_id").agg(F.count(F.lit(1)).alias("job_actions")))
     rows = (chosen.select("job_id").distinct()
-            .withColumn("version_sum_before", scalar_of(version_sum(before), "version_sum"))
+            .withColumn("version_sum_before", F.lit(before).cast("long"))
             .withColumn("version_sum_after", scalar_of(version_sum(after), "version_sum"))
             .join(actions, "job_id", "left")
             .withColumn("job_actions", F.coalesce(F.col("job_actions"), F.lit(0)).cast("long")))
@@ -275,6 +278,3 @@ def as_audit_log(rows: DataFrame, base_id: DataFrame, worker: str | None, create
 
 def next_audit_base(audit: DataFrame) -> DataFrame:
     return audit.agg(F.coalesce(F.max("audit_id"), F.lit(0)).cast("long").alias("base"))
-
-
-FINISHED = FINISHED_STATES

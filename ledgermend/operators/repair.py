@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermend.functions.images import flatten_image
 from ledgermend.functions.keys import natural_uuid
-from ledgermend.operators.checks import distinct_legs, distinct_payments
+from ledgermend.operators.checks import distinct_payments
 from ledgermend.schemas import CONFLICT_ERROR, PAYMENT_COLUMNS, ROLLBACK_ERROR
 
 OUTCOME_COLUMNS = ("job_id", "payment_id", "state", "error", "fee_bps", "fee_cents", "merchant_net_cents",
@@ -56,6 +56,26 @@ def runnable_items(jobs: DataFrame, items: DataFrame, job_id: str) -> DataFrame:
                           "state", "attempt_count")
 
 
+#: Legs that a job posts for an item, each with its own bit.
+JOB_LEGS = {("REPAIR", "PLATFORM_FEE"): 1, ("REPAIR", "MERCHANT"): 2, ("ROLLBACK", "PLATFORM_FEE"): 4,
+            ("ROLLBACK", "MERCHANT"): 8}
+
+
+def posted_legs(ledger: DataFrame, ids: DataFrame, job_id: str) -> DataFrame:
+    """Per payment in ``ids`` the ledger's total and which of the job's own legs it holds already.
+
+    Copies of a leg are dropped after a shuffle on the entry id, so a payment with a large share
+    of all legs is spread over many tasks and sends one partial total from each.
+    """
+    leg = F.lit(0)
+    for (kind, account), bit in JOB_LEGS.items():
+        leg = F.when((F.col("repair_job_id") == F.lit(job_id)) & (F.col("entry_kind") == kind)
+                     & (F.col("account") == account), F.lit(bit)).otherwise(leg)
+    legs = ledger.join(ids, "payment_id", "left_semi").select("payment_id", "entry_id", "amount_cents", leg.alias("leg"))
+    return (legs.repartition("entry_id").dropDuplicates(["entry_id", "payment_id"]).groupBy("payment_id")
+            .agg(F.sum("amount_cents").alias("_prior_sum"), F.bit_or("leg").alias("_legs")))
+
+
 def evaluate_items(items: DataFrame, payments: DataFrame, ledger: DataFrame, job_id: str,
                    written_fee: Column | None = None) -> DataFrame:
     """The outcome of every given item of ``job_id`` (callers pass the items to process).
@@ -63,7 +83,7 @@ def evaluate_items(items: DataFrame, payments: DataFrame, ledger: DataFrame, job
     ``written_fee`` is the fee actually written, as an expression over the item's columns;
     it defaults to the planned fee and lets a test force a bad write. Columns: the item's
     keys and images, the current payment, ``conflict``, the written money fields, ``delta``,
-    which ``REPAIR`` legs are new, ``ledger_sum``, ``valid``, ``state``, ``error`` and the
+    which ``REPAIR`` and ``ROLLBACK`` legs are new, ``ledger_sum``, ``valid``, ``state``, ``error`` and the
     payment's values after the item.
     """
     todo = items.filter(F.col("job_id") == F.lit(job_id)).select(
@@ -77,15 +97,9 @@ def evaluate_items(items: DataFrame, payments: DataFrame, ledger: DataFrame, job
         F.col("fee_cents").alias("cur_fee_cents"), F.col("merchant_net_cents").alias("cur_net_cents"),
         F.col("captured_cents").alias("cur_captured_cents"), F.col("refunded_cents").alias("cur_refunded_cents"),
         F.col("row_version").alias("cur_row_version"))
-    legs = ledger.join(ids, "payment_id", "left_semi")
-    sums = distinct_legs(legs).groupBy("payment_id").agg(F.sum("amount_cents").alias("_prior_sum"))
-    posted = (legs.filter((F.col("entry_kind") == "REPAIR") & (F.col("repair_job_id") == F.lit(job_id)))
-              .groupBy("payment_id").agg(
-                  F.max(F.col("account") == "PLATFORM_FEE").alias("_has_fee_leg"),
-                  F.max(F.col("account") == "MERCHANT").alias("_has_merchant_leg")))
     fee = written_fee if written_fee is not None else F.col("after_image.feeCents")
-    joined = todo.join(current, "payment_id", "left").join(sums, "payment_id", "left") \
-        .join(posted, "payment_id", "left")
+    joined = todo.join(current, "payment_id", "left").join(
+        posted_legs(ledger, ids, job_id), "payment_id", "left")
 
     conflict = F.col("_exists").isNull() | (F.col("cur_row_version") != F.col("expected_row_version"))
     written_net = F.col("after_image.capturedCents") - F.col("after_image.refundedCents") - F.col("w_fee_cents")
@@ -94,9 +108,12 @@ def evaluate_items(items: DataFrame, payments: DataFrame, ledger: DataFrame, job
         "*", conflict.alias("conflict"), fee.cast("long").alias("w_fee_cents"),
         F.col("after_image.feeBps").alias("w_fee_bps"),
     ).withColumn("w_net_cents", written_net).withColumn("delta", F.when(~F.col("conflict"), delta))
-    new_merchant_leg = ~F.col("conflict") & (
-        F.col("_has_merchant_leg").isNull() | ~F.coalesce(F.col("_has_merchant_leg"), F.lit(True)))
-    new_fee_leg = ~F.col("conflict") & (F.col("_has_fee_leg").isNull() | ~F.coalesce(F.col("_has_fee_leg"), F.lit(True)))
+
+    def new(kind: str, account: str) -> Column:
+        posted = F.coalesce(F.col("_legs"), F.lit(0)).bitwiseAND(F.lit(JOB_LEGS[kind, account]))
+        return ~F.col("conflict") & (posted == 0)
+
+    new_fee_leg, new_merchant_leg = new("REPAIR", "PLATFORM_FEE"), new("REPAIR", "MERCHANT")
     added = (F.when(new_fee_leg, F.col("delta")).otherwise(F.lit(0))
              + F.when(new_merchant_leg, -F.col("delta")).otherwise(F.lit(0)))
     ledger_sum = F.coalesce(F.col("_prior_sum"), F.lit(0)) + added
@@ -106,6 +123,7 @@ def evaluate_items(items: DataFrame, payments: DataFrame, ledger: DataFrame, job
              & (F.col("ledger_sum") == 0))
     evaluated = staged.select(
         "*", new_fee_leg.alias("new_fee_leg"), new_merchant_leg.alias("new_merchant_leg"),
+        new("ROLLBACK", "PLATFORM_FEE").alias("new_fee_undo"), new("ROLLBACK", "MERCHANT").alias("new_merchant_undo"),
     ).withColumn("ledger_sum", F.when(~F.col("conflict"), ledger_sum.cast("long"))) \
         .withColumn("valid", F.when(~F.col("conflict"), F.coalesce(valid, F.lit(False))))
     state = F.when(F.col("conflict"), "CONFLICT").when(F.col("valid"), "APPLIED").otherwise("ROLLED_BACK")
@@ -182,9 +200,12 @@ def repair_postings(evaluated: DataFrame) -> DataFrame:
 
 
 def rollback_postings(evaluated: DataFrame) -> DataFrame:
-    """The two inverse ``ROLLBACK`` legs of each rolled-back item."""
-    legs = F.array(F.struct(F.lit("PLATFORM_FEE").alias("account"), (-F.col("delta")).alias("amount_cents")),
-                   F.struct(F.lit("MERCHANT").alias("account"), F.col("delta").alias("amount_cents")))
+    """The two inverse ``ROLLBACK`` legs of each rolled-back item, once per job."""
+    legs = F.array_compact(F.array(
+        F.when(F.col("new_fee_undo"), F.struct(F.lit("PLATFORM_FEE").alias("account"),
+                                               (-F.col("delta")).alias("amount_cents"))),
+        F.when(F.col("new_merchant_undo"), F.struct(F.lit("MERCHANT").alias("account"),
+                                                    F.col("delta").alias("amount_cents")))))
     rows = evaluated.filter(F.col("state") == "ROLLED_BACK").select("job_id", "payment_id", F.inline(legs))
     return rows.select("payment_id", "account", "amount_cents", F.lit("ROLLBACK").alias("entry_kind"),
                        F.col("job_id").alias("repair_job_id"))

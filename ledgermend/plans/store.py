@@ -25,7 +25,6 @@ from ledgermend.functions.scalars import scalar_of, side_by_side
 from ledgermend.operators import jobs as job_ops
 from ledgermend.operators import repair
 from ledgermend.plans import planning
-from ledgermend.operators.checks import distinct_payments
 from ledgermend.schemas import ITEM_COLUMNS, JOBS, PAYMENT_COLUMNS, UNFINISHED_STATES
 from ledgermend.sources.tables import Tables, committed, committed_children, list_children, read_many
 
@@ -85,7 +84,8 @@ class RepairStore:
         """Base payments with each run's written rows laid over them, the latest attempt winning.
 
         Runs store only the rows they wrote, so a run costs in proportion to its plan, not
-        to the payments table.
+        to the payments table. Copies of a payment stay in, for each reader to drop after its
+        own filters.
         """
         deltas = self._parts("payments")
         if not deltas:
@@ -94,11 +94,12 @@ class RepairStore:
         latest = (self.spark.read.parquet(*deltas).groupBy("payment_id")
                   .agg(F.max_by(F.struct(*fields), F.col("attempt")).alias("p"))
                   .select("payment_id", *[F.col(f"p.{c}").alias(c) for c in fields]))
-        kept = distinct_payments(self.base.payments).join(latest.select("payment_id"), "payment_id", "left_anti")
+        kept = self.base.payments.join(latest.select("payment_id"), "payment_id", "left_anti")
         return kept.unionByName(latest)
 
     def ledger(self) -> DataFrame:
-        return self.base.ledger_entries.unionByName(read_many(self.spark, self._parts("ledger"), "ledger_entries"))
+        parts = self._parts("ledger") + committed_children(self.spark, f"{self.work}/rollback-legs")
+        return self.base.ledger_entries.unionByName(read_many(self.spark, parts, "ledger_entries"))
 
     def audit(self) -> DataFrame:
         added = read_many(self.spark, self._plan_parts("audit") + self._parts("audit"), "audit_log")
@@ -139,14 +140,17 @@ class RepairStore:
         return merged.select(*[F.when(changed, F.col(f"u.{c}")).otherwise(F.col(c)).alias(c)
                                if c in UPDATE_COLUMNS[2:] else F.col(c) for c in ITEM_COLUMNS])
 
-    def lineage(self) -> DataFrame:
-        return self.base.record_lineage
+    def lineage(self, *sources: str) -> DataFrame:
+        """Base lineage with what merges (``merged``) and the stream (``ingested``) added to it."""
+        parts = [p for s in sources or ("merged", "ingested")
+                 for p in committed_children(self.spark, f"{self.work}/lineage/{s}")]
+        return self.base.record_lineage.unionByName(read_many(self.spark, parts, "record_lineage"))
 
     def tables(self) -> Tables:
         """The current state as a :class:`Tables`, for the read-only operators."""
         return self.base.with_tables(payments=self.payments(), ledger_entries=self.ledger(),
                                      audit_log=self.audit(), repair_jobs=self.jobs().select(*JOBS.fieldNames()),
-                                     repair_items=self.items())
+                                     repair_items=self.items(), record_lineage=self.lineage())
 
     def write(self, frame: DataFrame, path: str) -> DataFrame:
         """Write a new dataset (never replacing one) and return it read back from storage."""
@@ -223,11 +227,15 @@ def _header(store: RepairStore, job_id: str, job_items: DataFrame | None = None,
     rows = header.collect()
     if not rows:
         raise repair.RepairRefused(f"unknown repair job {job_id}")
-    if rows[0]["dry_run"]:
-        raise repair.RepairRefused(f"repair job {job_id} is a dry run and may not change data")
+    refuse_dry_run(rows[0])
     return rows[0]
 
 
+def refuse_dry_run(header) -> None:
+    if header["dry_run"]:
+        raise repair.RepairRefused(f"repair job {header['job_id']} is a dry run and may not change data")
+
+
 def verify_fingerprint(header, job_items: DataFrame | None = None) -> str:
     """The plan's fingerprint now; raises when the header recorded a different one.
 
@@ -246,15 +254,20 @@ def verify_fingerprint(header, job_items: DataFrame | None = None) -> str:
 
 
 def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.datetime | None = None,
-            resume: bool = False, stale_after_ms: int = 2000, written_fee: Column | None = None) -> RunResult:
+            resume: bool = False, stale_after_ms: int = 2000, written_fee: Column | None = None,
+            header=None) -> RunResult:
     """Take every runnable item of ``job_id`` to one outcome and write all that follows from it.
 
     With ``resume`` stale ``APPLYING`` claims are released first and processed like pending
     items, and a ``CRASH_RECOVERY`` audit row records how many. ``written_fee`` replaces the
-    fee actually written (a test hook that forces postcondition failures).
+    fee actually written (a test hook that forces postcondition failures). With a ``header`` read
+    before, a dry run is refused without reading anything.
     """
     import time
 
+    if header is not None:
+        refuse_dry_run(header)
+
     spark = store.spark
     started = time.monotonic()
     stamp = _ts(as_of)
@@ -269,7 +282,7 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
         pending = pending.unionByName(released)
     # One action reads the header, the plan's fingerprint now and how many claims are released.
     header = _header(store, job_id, job_items, **({"_released": released} if resume else {}))
-    fingerprint = verify_fingerprint(header)
+    verify_fingerprint(header)
     claims_reset = int(header["_released"]) if resume else 0
 
     evaluated = repair.evaluate_items(pending, store.payments(), store.ledger(), job_id, written_fee)
@@ -277,7 +290,8 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
     attempt_no = int(attempt_dir.rsplit("/", 1)[1])
     outcomes = store.write(evaluated.select(
         "job_id", "payment_id", "partition_id", "expected_row_version", "before_image", "after_image",
-        "attempt_count", "conflict", "delta", "new_fee_leg", "new_merchant_leg", "ledger_sum", "valid", "state",
+        "attempt_count", "conflict", "delta", "new_fee_leg", "new_merchant_leg",
+        "new_fee_undo", "new_merchant_undo", "ledger_sum", "valid", "state",
         "error", "fee_bps", "fee_cents", "merchant_net_cents", "row_version"), f"{attempt_dir}/outcomes")
 
     # One small aggregate gives this attempt's counts and the job's state counts after it;
@@ -297,8 +311,7 @@ def run_job(store: RepairStore, job_id: str, worker: str = "spark", as_of: dt.da
         return spark.range(1).select(F.lit(job_id).alias("job_id"), F.lit(None).cast("string").alias("payment_id"),
                                      F.lit(action).alias("action"), details.alias("details"))
 
-    audit_rows = job_row("JOB_STARTED", F.to_json(F.struct(F.lit(fingerprint).alias("planHash"),
-                                                           F.lit(worker).alias("worker"))))
+    audit_rows = job_row("JOB_STARTED", F.lit("{}"))
     if claims_reset:
         audit_rows = audit_rows.unionByName(job_row("CRASH_RECOVERY", F.to_json(F.struct(
             F.lit(claims_reset).cast("long").alias("claimsReset"),
