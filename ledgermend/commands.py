@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgermend.functions.keys import natural_uuid_text
 from ledgermend.functions.scalars import scalar_of
-from ledgermend.operators import checks, jobs, lifecycle, lineage, outbox, repair, reports
-from ledgermend.plans import planning
+from ledgermend.operators import balances, checks, jobs, lifecycle, lineage, outbox, repair, reports
+from ledgermend.plans import comparison, planning
 from ledgermend.sources.tables import Tables
 
 BAD_CONFIG = "bad-fees-v2"
@@ -92,6 +92,31 @@ def account_balance_mismatches(spark: SparkSession, data_dir: str, work_dir: str
     return checks.account_balance_mismatches(t.payments, t.ledger_entries)
 
 
+# Statements and the ledger's gaps.
+
+def merchant_statement(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
+    return balances.merchant_statement(t.ledger_entries, t.payments)
+
+
+def stale_event_fees(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
+    return balances.stale_event_fees(t.outbox_events, t.payments)
+
+
+def ledger_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Append the ledger legs that captures and refunds should have left but did not; returns them."""
+    from ledgermend.session import fresh_dir
+
+    store = open_store(spark, data_dir, work_dir)
+    t = store.tables()
+    missing = store.write(balances.ledger_backfill(t.outbox_events, t.ledger_entries, t.repair_items),
+                          fresh_dir(spark, "legs", f"{store.work}/ledger-gaps"))
+    store.write(balances.backfilled_rows(missing, F.current_timestamp()),
+                fresh_dir(spark, "legs", f"{store.work}/missing-legs"))
+    return missing
+
+
 # Lineage and the change stream.
 
 def lineage_by_version(spark: SparkSession, data_dir: str, config_version: str = BAD_CONFIG,
@@ -302,6 +327,15 @@ def plan_head(spark: SparkSession, data_dir: str, job_id: str | None = None, n:
     return planning.plan_head(t.repair_items, default_job(t, job_id), n)
 
 
+def plan_diff(spark: SparkSession, data_dir: str, job_id: str | None = None, reviewed_job_id: str | None = None,
+              work_dir: str | None = None) -> DataFrame:
+    """What the job's plan would do otherwise than the dry run that was reviewed (by default the latest one)."""
+    t = _t(spark, data_dir, work_dir)
+    job = default_job(t, job_id)
+    reviewed = reviewed_job_id or comparison.reviewed_job_id(t.repair_jobs, job)
+    return comparison.plan_diff(t.repair_jobs, t.repair_items, job, reviewed)
+
+
 # Job bookkeeping.
 
 def item_state_counts(spark: SparkSession, data_dir: str, job_id: str | None = None,
@@ -498,6 +532,36 @@ def followup_plan(spark: SparkSession, data_dir: str, job_id: str | None = None,
     return planning.flat_items(stored)
 
 
+def incident_repair(spark: SparkSession, data_dir: str, bad_config: str = BAD_CONFIG, target_bps: int = TARGET_BPS,
+                    partitions: int = PARTITIONS, job_id: str | None = None,
+                    work_dir: str | None = None) -> DataFrame:
+    """Take in new change events, plan, apply and validate; returns each planned payment's outcome.
+
+    Every step sees what the earlier ones wrote to the work folder. Called again with the same
+    folder and job after a stop, it keeps the finished steps. The invariant counts over the
+    result are stored in the folder, under ``validation``.
+    """
+    from ledgermend.plans import store as store_mod
+    from ledgermend.session import fresh_dir
+
+    store = open_store(spark, data_dir, work_dir)
+    job = job_id or natural_uuid_text("incident", bad_config, str(target_bps), str(partitions))
+    header = store.jobs().filter(F.col("job_id") == F.lit(job))
+    if header.isEmpty():
+        lineage_merge(spark, data_dir, work_dir=store.work)
+        store_mod.create_plan(store, job, bad_config, target_bps, partitions)
+        header = store.jobs().filter(F.col("job_id") == F.lit(job))
+    if header.first()["status"] == "PLANNED":
+        store_mod.run_job(store, job)
+    t = store.tables()
+    store.write(checks.invariant_validation(t.payments, t.ledger_entries, t.record_lineage),
+                fresh_dir(spark, "counts", f"{store.work}/validation"))
+    return store.outcomes(job).select(
+        "payment_id", "state", "error", F.col("before_image.feeBps").alias("before_fee_bps"),
+        F.col("before_image.feeCents").alias("before_fee_cents"), "fee_bps", "fee_cents", "merchant_net_cents",
+        "row_version")
+
+
 def affected_discovery_export(spark: SparkSession, data_dir: str, bad_config: str = BAD_CONFIG,
                               output_path: str | None = None, metrics_path: str | None = None,
                               work_dir: str | None = None) -> DataFrame:
@@ -589,3 +653,12 @@ def payment_lifecycle_stream(spark: SparkSession, data_dir: str, work_dir: str |
 
     transitions, checkpoint = _stream_dirs(spark, work_dir, "lifecycle", "transitions", "checkpoint")
     return streams.payment_lifecycle_stream(spark, data_dir, transitions, checkpoint).payments
+
+
+def fee_watch_stream(spark: SparkSession, data_dir: str, target_bps: int = TARGET_BPS,
+                     work_dir: str | None = None) -> DataFrame:
+    """Captures per hour, versions and rate in the change topic, with what was charged above the target rate."""
+    from ledgermend.streaming import fee_watch
+
+    captures, checkpoint = _stream_dirs(spark, work_dir, "fee-watch", "captures", "checkpoint")
+    return fee_watch.fee_watch_stream(spark, data_dir, captures, checkpoint, target_bps)

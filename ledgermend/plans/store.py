@@ -26,7 +26,8 @@ from ledgermend.operators import jobs as job_ops
 from ledgermend.operators import repair
 from ledgermend.plans import planning
 from ledgermend.schemas import ITEM_COLUMNS, JOBS, PAYMENT_COLUMNS, UNFINISHED_STATES
-from ledgermend.sources.tables import Tables, committed, committed_children, list_children, read_many
+from ledgermend.session import fresh_dir
+from ledgermend.sources.tables import Tables, committed, committed_children, list_children, path_exists, read_many
 
 HEADER_COLUMNS = (*JOBS.fieldNames(), "plan_fingerprint")
 UPDATE_COLUMNS = ("job_id", "payment_id", "state", "error", "attempt_count", "worker_id", "claimed_at",
@@ -98,7 +99,8 @@ class RepairStore:
         return kept.unionByName(latest)
 
     def ledger(self) -> DataFrame:
-        parts = self._parts("ledger") + committed_children(self.spark, f"{self.work}/rollback-legs")
+        parts = self._parts("ledger") + [p for added in ("rollback-legs", "missing-legs")
+                                         for p in committed_children(self.spark, f"{self.work}/{added}")]
         return self.base.ledger_entries.unionByName(read_many(self.spark, parts, "ledger_entries"))
 
     def audit(self) -> DataFrame:
@@ -140,6 +142,10 @@ class RepairStore:
         return merged.select(*[F.when(changed, F.col(f"u.{c}")).otherwise(F.col(c)).alias(c)
                                if c in UPDATE_COLUMNS[2:] else F.col(c) for c in ITEM_COLUMNS])
 
+    def outcomes(self, job_id: str) -> DataFrame:
+        """What committed attempts did to the job's items, with the images they were planned from."""
+        return self.spark.read.parquet(*self._parts("outcomes")).filter(F.col("job_id") == F.lit(job_id))
+
     def lineage(self, *sources: str) -> DataFrame:
         """Base lineage with what merges (``merged``) and the stream (``ingested``) added to it."""
         parts = [p for s in sources or ("merged", "ingested")
@@ -173,13 +179,15 @@ def persist_plan(store: RepairStore, items: DataFrame, job_id: str, bad_config:
     """Store a plan's items, then its audit row, then its header; refuses an existing plan.
 
     Returns the stored items. The header carries the item count and the fingerprint that a
-    run checks before it changes anything.
+    run checks before it changes anything. What a stopped attempt left without a header is no
+    plan, and the next attempt writes beside it.
     """
     spark = store.spark
-    folder = store.plan_dir(job_id)
-    existing = store.headers().filter(F.col("job_id") == F.lit(job_id)).limit(1).collect()
-    if existing or committed_children(spark, folder):
+    if store.headers().filter(F.col("job_id") == F.lit(job_id)).limit(1).collect():
         raise repair.RepairRefused(f"a plan for job {job_id} exists already")
+    folder = store.plan_dir(job_id)
+    if path_exists(spark, folder):
+        folder = fresh_dir(spark, job_id, f"{store.work}/plans")
     # The count and fingerprint are observed while the items are written.
     observed = Observation("plan")
     items.select(*ITEM_COLUMNS).observe(observed, *planning.plan_summary_metrics()) \

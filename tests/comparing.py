@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+
 import duckdb
 
 TABLES = ("payments", "ledger_entries", "outbox_events", "cdc_records", "record_lineage", "payment_commands",
@@ -24,6 +26,8 @@ def rows_of(frame, columns=None):
     if columns is not None:
         pdf = pdf[list(columns)]
     for c in pdf.columns:
+        if pdf[c].map(type).eq(datetime.date).any():
+            pdf[c] = pd.to_datetime(pdf[c])
         if str(pdf[c].dtype).startswith("datetime64"):
             col = pd.to_datetime(pdf[c])
             if col.dt.tz is not None:

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermend import commands
-from ledgermend.operators import checks, jobs, lifecycle, lineage, outbox, repair, reports
-from ledgermend.plans import planning
+from ledgermend.operators import balances, checks, jobs, lifecycle, lineage, outbox, repair, reports
+from ledgermend.plans import comparison, planning
+from ledgermend.streaming import fee_watch
 
 from comparing import duck, rows_of
 
@@ -68,12 +69,17 @@ CASES = {
     "authorize": (commands.authorize, lifecycle.AUTHORIZE_SQL),
     "capture_direct": (commands.capture_direct, lifecycle.CAPTURE_DIRECT_SQL),
     "capture_authorized": (commands.capture_authorized, lifecycle.CAPTURE_AUTHORIZED_SQL),
+    "merchant_statement": (commands.merchant_statement, balances.MERCHANT_STATEMENT_SQL),
+    "stale_event_fees": (commands.stale_event_fees, balances.STALE_EVENT_FEES_SQL),
+    "ledger_backfill": (commands.ledger_backfill, balances.LEDGER_BACKFILL_SQL),
+    "plan_diff": (commands.plan_diff, comparison.PLAN_DIFF_SQL),
+    "fee_watch_stream": (commands.fee_watch_stream, fee_watch.FEE_WATCH_SQL),
 }
 
 # Queries the damaged copy must give rows for, so that an empty answer cannot pass.
 NON_EMPTY = ("invalid_payments", "unbalanced_ledgers", "duplicate_lineage", "duplicate_keys", "orphan_references",
              "constraint_violations", "plan_preview", "abandoned_claims", "lineage_gap_events", "repair_run",
-             "repair_resume", "account_balance_mismatches")
+             "repair_resume", "account_balance_mismatches", "merchant_statement", "ledger_backfill", "fee_watch_stream")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
