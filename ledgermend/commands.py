@@ -562,6 +562,18 @@ def incident_repair(spark: SparkSession, data_dir: str, bad_config: str = BAD_CO
         "row_version")
 
 
+def repair_reversal(spark: SparkSession, data_dir: str, job_id: str | None = None,
+                    work_dir: str | None = None) -> DataFrame:
+    """Undo the job's applied corrections, by default those of the one that ended with conflicts.
+
+    Payments that changed since the repair stay as they are and are reported as conflicts.
+    """
+    from ledgermend.plans.reversal import reverse_job
+
+    store = open_store(spark, data_dir, work_dir)
+    return reverse_job(store, job_id or repair.only_job_id(store.base.repair_jobs, "COMPLETED_WITH_CONFLICTS"))
+
+
 def affected_discovery_export(spark: SparkSession, data_dir: str, bad_config: str = BAD_CONFIG,
                               output_path: str | None = None, metrics_path: str | None = None,
                               work_dir: str | None = None) -> DataFrame:

@@ -39,14 +39,19 @@ def ensure_runnable(jobs: DataFrame, job_id: str):
     return header
 
 
-def running_job_id(jobs: DataFrame) -> str:
-    """The id of the one job whose stored status is ``RUNNING``."""
-    rows = jobs.filter(F.col("status") == "RUNNING").select("job_id").distinct().limit(2).collect()
+def only_job_id(jobs: DataFrame, status: str) -> str:
+    """The id of the one job with this stored status."""
+    rows = jobs.filter(F.col("status") == status).select("job_id").distinct().limit(2).collect()
     if len(rows) != 1:
-        raise RepairRefused(f"expected exactly one RUNNING job, found {len(rows)}")
+        raise RepairRefused(f"expected exactly one {status} job, found {len(rows)}")
     return rows[0]["job_id"]
 
 
+def running_job_id(jobs: DataFrame) -> str:
+    """The id of the one job whose stored status is ``RUNNING``."""
+    return only_job_id(jobs, "RUNNING")
+
+
 def runnable_items(jobs: DataFrame, items: DataFrame, job_id: str) -> DataFrame:
     """The job's ``PENDING`` items with flattened images; unknown and dry-run jobs raise."""
     ensure_runnable(jobs, job_id)

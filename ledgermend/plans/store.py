@@ -144,7 +144,8 @@ class RepairStore:
 
     def outcomes(self, job_id: str) -> DataFrame:
         """What committed attempts did to the job's items, with the images they were planned from."""
-        return self.spark.read.parquet(*self._parts("outcomes")).filter(F.col("job_id") == F.lit(job_id))
+        parts = [p for p in self._parts("outcomes") if committed(self.spark, p)]
+        return self.spark.read.parquet(*parts).filter(F.col("job_id") == F.lit(job_id))
 
     def lineage(self, *sources: str) -> DataFrame:
         """Base lineage with what merges (``merged``) and the stream (``ingested``) added to it."""

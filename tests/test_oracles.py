@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgermend import commands
 from ledgermend.operators import balances, checks, jobs, lifecycle, lineage, outbox, repair, reports
-from ledgermend.plans import comparison, planning
+from ledgermend.plans import comparison, planning, reversal
 from ledgermend.streaming import fee_watch
 
 from comparing import duck, rows_of
@@ -74,12 +74,14 @@ CASES = {
     "ledger_backfill": (commands.ledger_backfill, balances.LEDGER_BACKFILL_SQL),
     "plan_diff": (commands.plan_diff, comparison.PLAN_DIFF_SQL),
     "fee_watch_stream": (commands.fee_watch_stream, fee_watch.FEE_WATCH_SQL),
+    "repair_reversal": (commands.repair_reversal, reversal.REPAIR_REVERSAL_SQL),
 }
 
 # Queries the damaged copy must give rows for, so that an empty answer cannot pass.
 NON_EMPTY = ("invalid_payments", "unbalanced_ledgers", "duplicate_lineage", "duplicate_keys", "orphan_references",
              "constraint_violations", "plan_preview", "abandoned_claims", "lineage_gap_events", "repair_run",
-             "repair_resume", "account_balance_mismatches", "merchant_statement", "ledger_backfill", "fee_watch_stream")
+             "repair_resume", "account_balance_mismatches", "merchant_statement",
+             "ledger_backfill", "fee_watch_stream", "repair_reversal")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
