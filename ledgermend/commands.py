@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgermend.functions.keys import natural_uuid_text
 from ledgermend.functions.scalars import scalar_of
-from ledgermend.operators import balances, checks, jobs, lifecycle, lineage, outbox, repair, reports
+from ledgermend.operators import balances, checks, jobs, lifecycle, lineage, outbox, reconciliation, repair, reports
 from ledgermend.plans import comparison, planning
 from ledgermend.sources.tables import Tables
 
@@ -104,6 +104,11 @@ def stale_event_fees(spark: SparkSession, data_dir: str, work_dir: str | None =
     return balances.stale_event_fees(t.outbox_events, t.payments)
 
 
+def payment_reconciliation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
+    return reconciliation.payment_reconciliation(t.payment_commands, t.repair_items, t.payments)
+
+
 def ledger_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Append the ledger legs that captures and refunds should have left but did not; returns them."""
     from ledgermend.session import fresh_dir
