@@ -2,9 +2,13 @@
 
 Words and word pairs of every document are hashed into ``BUCKETS`` counters. One set of counters
 covers the whole corpus, the other a bounded number of trusted documents. A document's score is
-the mean, over its n-grams, of the log ratio of the two smoothed frequencies: about 0 for text
-like the trusted one, clearly negative for lists of keywords, shouting, symbol noise and looping
-words. Documents below ``MIN_SCORE`` go, as do those failing the base rules.
+the sum, over its n-grams, of the log ratio of the two smoothed frequencies, divided by the sum of
+their weights: about 0 for text like the trusted one, clearly negative for lists of keywords,
+shouting, symbol noise and looping words. Documents below ``MIN_SCORE`` go, as do those failing
+the base rules.
+
+Smoothing pulls a ratio towards 0, the more so the fewer occurrences it rests on. An n-gram's weight
+is the share of the ratio that smoothing leaves, so a text scores alike on small and large corpora.
 
 A null text has no words and fails the base rules. Without trusted documents all ratios are 0,
 so only the base rules decide.
@@ -24,9 +28,11 @@ from ledgermend.llm.words import window_hashes, word_hashes
 BUCKETS = 1 << 15
 #: Trusted documents that the target frequencies are fitted on, at most.
 TRUSTED_DOCUMENTS = 50_000
-#: Occurrences that each counter is smoothed with, so that rare n-grams say little either way.
-PRIOR = 20
-MIN_SCORE = -0.06
+#: Each counter is smoothed with this many occurrences for the square root of all trusted ones, 1 at least.
+PRIOR = 0.04
+#: Weight that each n-gram has besides its own, so that a text of unknown words scores near 0.
+LEAST_WEIGHT = 0.1
+MIN_SCORE = -0.16
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 WINDOW = 8
@@ -76,8 +82,15 @@ def trusted_ids(labels: DataFrame, limit: int = TRUSTED_DOCUMENTS) -> list[int]:
     return [r.doc_id for r in good.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit).collect()]
 
 
+def weighted_ratios(corpus: np.ndarray, target: np.ndarray, all_corpus: int, all_target: int) -> np.ndarray:
+    """Log ratio of trusted to corpus frequency and its weight, a row for each counter."""
+    prior = max(PRIOR * all_target ** 0.5, 1)
+    expected = corpus * (all_target / max(all_corpus, 1))
+    return np.stack([np.log((target + prior) / (expected + prior)), expected / (expected + prior)], axis=1)
+
+
 def log_ratios(docs: DataFrame, trusted: list[int]) -> np.ndarray:
-    """Log ratio of trusted to corpus frequency per counter; counts cover every document."""
+    """The weighted ratios of all counters; counts cover every document."""
     prepare_workers(docs.sparkSession)
     wanted = np.sort(np.array(trusted, np.int64))
 
@@ -101,8 +114,13 @@ def log_ratios(docs: DataFrame, trusted: list[int]) -> np.ndarray:
     totals = np.zeros((2, BUCKETS))
     if len(rows):
         totals[:, rows["bucket"]] = rows[["corpus", "target"]].to_numpy(float).T
-    expected = totals[0] * (totals[1].sum() / max(totals[0].sum(), 1))
-    return np.log((totals[1] + PRIOR) / (expected + PRIOR)).astype(np.float32)
+    return weighted_ratios(*totals, *totals.sum(axis=1)).astype(np.float32)
+
+
+def likeness(buckets: np.ndarray, ratios: np.ndarray) -> float:
+    """Score of a text with these counters: 0 where it is like the trusted ones, or has no words."""
+    ratio, weight = ratios[buckets].sum(axis=0, dtype=np.float64)
+    return float(ratio / (weight + LEAST_WEIGHT * max(len(buckets), 1)))
 
 
 def verdict(text: str, ratios: np.ndarray) -> tuple:
@@ -110,7 +128,7 @@ def verdict(text: str, ratios: np.ndarray) -> tuple:
     hashes = word_hashes(words)
     repeated = repeated_words(hashes)
     failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
-    score = float(ratios[gram_buckets(hashes)].mean(dtype=np.float64)) if words else 0.0
+    score = likeness(gram_buckets(hashes), ratios)
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             duplicate_lines(text), repeated, failed, score, not failed and score >= MIN_SCORE)
 

@@ -147,7 +147,7 @@ def test_token_counts_equal_the_library(spark, odd):
 
 def test_quality_measures(spark):
     text = "one two # line\none two # line\n" + "p q r s t u v w " * 2 + "end & more words to reach twenty of them here"
-    n, chars, symbols, lines, repeated, failed, _, kept = quality.verdict(text, np.zeros(quality.BUCKETS, np.float32))
+    n, chars, symbols, lines, repeated, failed, _, kept = quality.verdict(text, np.zeros((quality.BUCKETS, 2), np.float32))
     assert (symbols, lines, repeated) == (3, 1, 24 - 8) and chars == len("".join(text.split())) and failed and not kept
     assert n == len(text.split())
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
@@ -155,6 +155,16 @@ def test_quality_measures(spark):
     assert [(r.n_words, r.kept) for r in found] == [(0, False), (0, False), (30, True)]
 
 
+@pytest.mark.parametrize("size", [1, 10, 100, 1000])
+def test_quality_verdict_holds_as_the_corpus_grows(size):
+    # Words of three kinds: as frequent in trusted text as elsewhere, nine tenths, and half as frequent.
+    corpus = size * np.repeat([6, 6, 6], 10_000)
+    target = size * np.repeat([2.3, 1.8, 1.0], 10_000)
+    ratios = quality.weighted_ratios(corpus, target, corpus.sum(), 2 * corpus.sum() / 6)
+    scores = [quality.likeness(np.arange(i, i + 10_000), ratios) for i in (0, 10_000, 20_000)]
+    assert [s >= quality.MIN_SCORE for s in scores] == [True, True, False]
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(5)
     sources = [rng.choice(["a", "a", "a", "b", None]) for _ in range(400)]
