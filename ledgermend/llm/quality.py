@@ -1,7 +1,7 @@
 """Quality rules: fixed base rules, then likeness to trusted text by hashed n-gram ratios.
 
-Words and word pairs of every document are hashed into ``BUCKETS`` counters. One set of counters
-covers the whole corpus, the other a bounded number of trusted documents. A document's score is
+Words and word pairs of every document are hashed into counters, whose number grows with the text
+so that rare n-grams do not blur into one another. One set of counters covers the whole corpus, the other a bounded number of trusted documents. A document's score is
 the sum, over its n-grams, of the log ratio of the two smoothed frequencies, divided by the sum of
 their weights: about 0 for text like the trusted one, clearly negative for lists of keywords,
 shouting, symbol noise and looping words. Documents below ``MIN_SCORE`` go, as do those failing
@@ -9,6 +9,7 @@ the base rules.
 
 Smoothing pulls a ratio towards 0, the more so the fewer occurrences it rests on. An n-gram's weight
 is the share of the ratio that smoothing leaves, so a text scores alike on small and large corpora.
+The ratios reach the tasks as a file in the shared folder, which the workers of a machine map together.
 
 A null text has no words and fails the base rules. Without trusted documents all ratios are 0,
 so only the base rules decide.
@@ -17,15 +18,26 @@ so only the base rules decide.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, functions as F
 
 from ledgermend.llm.batches import map_texts, prepare_workers, text_slices
+from ledgermend.llm.components import stored
 from ledgermend.llm.words import window_hashes, word_hashes
+from ledgermend.session import fresh_dir
 
+#: Counters of a small corpus. Larger ones have one for 64 to 128 bytes of text, or some 20 to 40 n-grams.
 BUCKETS = 1 << 15
+BUCKET_BYTES = 64
+#: Counters are summed in parts of at most this many, 32 parts at least.
+PART_BUCKETS = 1 << 20
+#: N-grams that a task counts before it hands the counts on.
+HELD_GRAMS = 1 << 22
 #: Trusted documents that the target frequencies are fitted on, at most.
 TRUSTED_DOCUMENTS = 50_000
 #: Each counter is smoothed with this many occurrences for the square root of all trusted ones, 1 at least.
@@ -40,9 +52,14 @@ SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 
 
-def gram_buckets(hashes: np.ndarray) -> np.ndarray:
-    """The counters of a text's words and word pairs."""
-    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
+def bucket_count(text_bytes: int) -> int:
+    """Counters for a corpus of this size, a power of two."""
+    return max(BUCKETS, 1 << (max(text_bytes // BUCKET_BYTES, 1).bit_length() - 1))
+
+
+def gram_buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """The counters, out of ``buckets``, of a text's words and word pairs."""
+    shift = np.uint64(64 - buckets.bit_length() + 1)
     return np.concatenate([hashes >> shift, window_hashes(hashes, 2) >> shift]).astype(np.int64)
 
 
@@ -89,32 +106,110 @@ def weighted_ratios(corpus: np.ndarray, target: np.ndarray, all_corpus: int, all
     return np.stack([np.log((target + prior) / (expected + prior)), expected / (expected + prior)], axis=1)
 
 
-def log_ratios(docs: DataFrame, trusted: list[int]) -> np.ndarray:
-    """The weighted ratios of all counters; counts cover every document."""
-    prepare_workers(docs.sparkSession)
+def squeezed(values: np.ndarray) -> bytes:
+    """Small numbers compressed, with their low bytes first and the mostly empty high ones last."""
+    return zstandard.compress(values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unsqueezed(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<u4").ravel().astype(np.int64)
+
+
+def gram_counts(docs: DataFrame, trusted: list[int], buckets: int, part_buckets: int) -> DataFrame:
+    """(part, corpus, target, counts): sums, and the corpus and target count of each of the part's counters."""
     wanted = np.sort(np.array(trusted, np.int64))
 
+    def handed_on(held: list[np.ndarray]) -> pa.RecordBatch:
+        # Twice the counter, plus one for occurrences in trusted text.
+        keys, counts = np.unique(np.concatenate(held), return_counts=True)
+        parts, starts = np.unique(keys // (2 * part_buckets), return_index=True)
+        cuts = list(zip(starts, [*starts[1:], len(keys)]))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(parts, pa.int32()),
+             pa.array([squeezed(np.diff(keys[a:b], prepend=p * 2 * part_buckets)) for p, (a, b) in zip(parts, cuts)]),
+             pa.array([squeezed(counts[a:b]) for a, b in cuts])], names=["part", "steps", "counts"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, BUCKETS), np.int64)
+        held, size = [], 0
         for batch in batches:
             known = np.isin(batch.column(0).fill_null(-1).to_numpy(zero_copy_only=False), wanted)
             for start, texts in text_slices(batch.column(1)):
                 for i, text in enumerate(texts, start):
-                    grams = np.bincount(gram_buckets(word_hashes(text.encode().split())), minlength=BUCKETS)
-                    totals[0] += grams
+                    grams = 2 * gram_buckets(word_hashes(text.encode().split()), buckets)
+                    held.append(grams)
                     if known[i]:
-                        totals[1] += grams
-        used = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[0][used]), pa.array(totals[1][used])],
-                                         names=["bucket", "corpus", "target"])
-
-    counts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-        count, "bucket long, corpus long, target long")
-    rows = counts.groupBy("bucket").agg(F.sum("corpus").alias("corpus"), F.sum("target").alias("target")).toPandas()
-    totals = np.zeros((2, BUCKETS))
-    if len(rows):
-        totals[:, rows["bucket"]] = rows[["corpus", "target"]].to_numpy(float).T
-    return weighted_ratios(*totals, *totals.sum(axis=1)).astype(np.float32)
+                        held.append(grams + 1)
+                    size += len(grams)
+                if size >= HELD_GRAMS:
+                    yield handed_on(held)
+                    held, size = [], 0
+        if size:
+            yield handed_on(held)
+
+    def summed(part: int, totals: np.ndarray) -> pa.RecordBatch:
+        corpus, target = totals.reshape(-1, 2).sum(axis=0).tolist()
+        return pa.RecordBatch.from_pylist([{"part": part, "corpus": corpus, "target": target,
+                                            "counts": totals.astype(np.float32).tobytes()}], schema)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, totals = None, None
+        for batch in batches:
+            for part, steps, counts in zip(*(column.to_pylist() for column in batch.columns)):
+                if part != now:
+                    if now is not None:
+                        yield summed(now, totals)
+                    now, totals = part, np.zeros(2 * part_buckets, np.int64)
+                totals[np.cumsum(unsqueezed(steps))] += unsqueezed(counts)
+        if now is not None:
+            yield summed(now, totals)
+
+    schema = pa.schema([("part", pa.int32()), ("corpus", pa.int64()), ("target", pa.int64()), ("counts", pa.binary())])
+    counted = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        count, "part int, steps binary, counts binary")
+    return counted.repartition("part").sortWithinPartitions("part").mapInArrow(
+        add_up, "part int, corpus long, target long, counts binary")
+
+
+def log_ratios(docs: DataFrame, trusted: list[int]) -> str:
+    """Name of the file, sent to all machines, with the weighted ratios; counts cover every document."""
+    spark = docs.sparkSession
+    prepare_workers(spark)
+    buckets = bucket_count(docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0)
+    part_buckets = min(PART_BUCKETS, buckets // 32)
+    counts = stored(gram_counts(docs, trusted, buckets, part_buckets), "grams")
+    corpus, target = (n or 0 for n in counts.agg(F.sum("corpus"), F.sum("target")).first())
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, data in zip(batch.column(0), batch.column(1)):
+                both = np.frombuffer(data.as_py(), np.float32).astype(float).reshape(-1, 2)
+                ratios = weighted_ratios(both[:, 0], both[:, 1], corpus, target).astype(np.float16)
+                yield pa.RecordBatch.from_arrays([pa.array([part.as_py()], pa.int32()), pa.array([ratios.tobytes()])],
+                                                 names=["part", "ratios"])
+
+    path = fresh_dir(spark, "ratios")
+    target_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file = target_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target_path, False)
+    try:
+        empty, written = bytearray(4 * part_buckets), 0
+        for row in counts.select("part", "counts").mapInArrow(compare, "part int, ratios binary").orderBy(
+                "part").toLocalIterator():
+            for _ in range(written, row.part):
+                file.write(empty)
+            file.write(bytearray(row.ratios))
+            written = row.part + 1
+        for _ in range(written, buckets // part_buckets):
+            file.write(empty)
+    finally:
+        file.close()
+    spark.sparkContext.addFile(path)
+    return path.rsplit("/", 1)[-1]
+
+
+@lru_cache(maxsize=2)
+def read_ratios(name: str) -> np.ndarray:
+    return np.memmap(SparkFiles.get(name), np.float16, "r").reshape(-1, 2)
 
 
 def likeness(buckets: np.ndarray, ratios: np.ndarray) -> float:
@@ -128,7 +223,7 @@ def verdict(text: str, ratios: np.ndarray) -> tuple:
     hashes = word_hashes(words)
     repeated = repeated_words(hashes)
     failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
-    score = likeness(gram_buckets(hashes), ratios)
+    score = likeness(gram_buckets(hashes, len(ratios)), ratios)
     return (len(words), len(text) - sum(map(text.count, SPACES)), sum(map(text.count, SYMBOLS)),
             duplicate_lines(text), repeated, failed, score, not failed and score >= MIN_SCORE)
 
@@ -140,7 +235,7 @@ VERDICT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 def judge(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Each document's measures, score and verdict beside its ``keep`` columns (``doc_id``)."""
     ratios = log_ratios(docs, trusted_ids(labels))
-    return map_texts(docs, "text", VERDICT, lambda texts: [verdict(t, ratios) for t in texts], keep or ["doc_id"])
+    return map_texts(docs, "text", VERDICT, lambda texts: [verdict(t, read_ratios(ratios)) for t in texts], keep or ["doc_id"])
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

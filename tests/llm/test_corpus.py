@@ -165,6 +165,16 @@ def test_quality_verdict_holds_as_the_corpus_grows(size):
     assert [s >= quality.MIN_SCORE for s in scores] == [True, True, False]
 
 
+def test_quality_tells_rare_junk_apart_in_a_large_corpus(spark):
+    # Made-up words: each is rare, and junk has its own ones.
+    rng = random.Random(7)
+    texts = [" ".join(f"{kind}{rng.randrange(size)}" for _ in range(400))
+             for kind, size, n in (("good", 200_000, 3000), ("junk", 3_000, 100)) for _ in range(n)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(0, 3000, 2)], "doc_id long, quality int, toxic int")
+    found = quality.judge(documents(spark, texts), labels).collect()
+    assert len(found) == len(texts) and all(r.kept == (r.doc_id < 3000) for r in found)
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(5)
     sources = [rng.choice(["a", "a", "a", "b", None]) for _ in range(400)]
