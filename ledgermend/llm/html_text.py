@@ -1,8 +1,8 @@
 """The main text of a web page, found by scoring the page's element tree.
 
 Each text block passes points for its length and commas to the elements around it, less the
-share of its characters inside links. The element with the most points is the article; siblings
-that score well beside it are kept too. Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
+share of its characters inside links. The element with the most points is the article; what stands
+beside it or the elements around it is kept too, unless links make up much of it. Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
 styles and reader comments are left out by their tag, role, class or id.
 
 Character references are decoded, white space inside a block becomes one space, and blocks are
@@ -174,10 +174,13 @@ def main_text(html: str) -> str:
     while above is not None and above.tag != "article":
         above = above.parent
     best = above or best
-    kept = [best] + [e for e in around.values() if e.parent is best.parent and e is not best and (
-        e.points >= 0.2 * best.points or e.tag in PARAGRAPHS) and e.linked < 0.25 * e.chars]
-    if best.tag == "article":
-        kept = [e for e in kept if e.tag == "article"]
+    path, above = [best], best
+    while above.tag not in ROOTS and above.parent is not None:
+        above = above.parent
+        path.append(above)
+    beside = [best.parent] if best.tag == "article" else path[1:]
+    kept = [best] + [e for e in around.values() if any(e.parent is x for x in beside) and e not in path
+                     and e.linked < 0.25 * e.chars and (best.tag != "article" or e.tag == "article")]
     return "\n".join(text for element, text in page.blocks
                      if any(inside(element, top) for top in kept) and not is_link_list(element))
 

@@ -92,6 +92,14 @@ def test_page_text(spark):
         1: "A & B\nFirst, long paragraph, with bold words.\nSecond one.", 2: "", 3: "", 4: "plain <text"}
 
 
+def test_page_text_keeps_short_sections():
+    long = "<p>" + "Some long text, with commas, in it. " * 12 + "</p>"
+    page = (f"<body><ul><li><a href=x>Home</a></ul><div><section><div>{long * 10}</div><p>Note.</p></section>"
+            "<section><p>A short section.</p></section></div></body>")
+    lines = html_text.main_text(page).split("\n")
+    assert len(lines) == 12 and lines[10:] == ["Note.", "A short section."]
+
+
 def near_copies(rng):
     base = [[rng.choice("abcdefghijklmnopqrstuvwxyz") + str(rng.randrange(40)) for _ in range(80)] for _ in range(12)]
     texts = [" ".join(b) for b in base]
