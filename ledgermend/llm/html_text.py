@@ -3,7 +3,8 @@
 Each text block passes points for its length and commas to the elements around it, less the
 share of its characters inside links. The element with the most points is the article; what stands
 beside it or the elements around it is kept too, unless links make up much of it. Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-styles and reader comments are left out by their tag, role, class or id.
+styles and reader comments are left out by their tag, role, class or id. Inside an article only whole
+names of known boilerplate count, since many ids there are made from headings.
 
 Character references are decoded, white space inside a block becomes one space, and blocks are
 joined in page order by a line feed. A null, empty or textless page has the empty text.
@@ -30,6 +31,14 @@ DROPPED_WORDS = frozenset(
     "disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pagination "
     "popup promo promoted related replies reply respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
+#: Whole classes and ids that mark an element as boilerplate inside an article too.
+DROPPED_NAMES = frozenset(
+    "ad ads advert advertisement adverts ad-container ad-slot ad-wrapper adsbygoogle breadcrumb breadcrumbs comments "
+    "comments-area comment-form comment-list comment-respond cookie-banner cookie-consent cookie-notice disqus_thread "
+    "menu nav navbar navigation newsletter newsletter-signup pagination popup post-navigation promo related-articles "
+    "related-links related-posts related-stories search-form share share-buttons share-links sharedaddy sharing "
+    "sidebar signup-form social-links social-media social-share sponsored subscribe-form toolbar widget".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ROOTS = frozenset("html body main article".split())
 #: An open element of the first kind ends where one of the second kind starts.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
@@ -93,19 +102,32 @@ class Page(HTMLParser):
             ended = ENDED_BY.get(self.at.tag)
         self.at = Element(tag, self.at, self.at.dropped or self.drops(tag, attrs))
 
+    def in_article(self) -> bool:
+        above = self.at
+        while above is not None and above.tag != "article":
+            above = above.parent
+        return above is not None
+
+    def marked(self, tag: str, name: str, value: str) -> bool:
+        """Whether a class or id names boilerplate; ids of headings and of an article's sections do not."""
+        if DROPPED_WORDS.isdisjoint(WORD.findall(value)) and DROPPED_NAMES.isdisjoint(value.split()):
+            return False
+        section = name == "id" and tag == "section"
+        inside = self.in_article()
+        if name == "id" and tag in HEADINGS or section and inside:
+            return False
+        return not (inside or section) or not DROPPED_NAMES.isdisjoint(value.split())
+
     def drops(self, tag: str, attrs: list) -> bool:
         if tag in DROPPED:
             return True
         if tag == "header":
-            above = self.at
-            while above is not None and above.tag != "article":
-                above = above.parent
-            return above is None
+            return not self.in_article()
         if tag in ROOTS:
             return False
         for name, value in attrs:
             value = (value or "").lower()
-            if (name in ("class", "id") and not DROPPED_WORDS.isdisjoint(WORD.findall(value))
+            if (name in ("class", "id") and self.marked(tag, name, value)
                     or name == "role" and value in DROPPED_ROLES or name == "hidden"
                     or name == "aria-hidden" and value == "true"
                     or name == "style" and "display:none" in value.replace(" ", "")):
@@ -181,8 +203,10 @@ def main_text(html: str) -> str:
     beside = [best.parent] if best.tag == "article" else path[1:]
     kept = [best] + [e for e in around.values() if any(e.parent is x for x in beside) and e not in path
                      and e.linked < 0.25 * e.chars and (best.tag != "article" or e.tag == "article")]
+    # Without an element around the text, unmarked menus stand among its paragraphs.
+    bare = best.tag in ("html", "body")
     return "\n".join(text for element, text in page.blocks
-                     if any(inside(element, top) for top in kept) and not is_link_list(element))
+                     if any(inside(element, top) for top in kept) and not (bare and is_link_list(element)))
 
 
 def page_texts(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -100,6 +100,14 @@ def test_page_text_keeps_short_sections():
     assert len(lines) == 12 and lines[10:] == ["Note.", "A short section."]
 
 
+def test_page_text_keeps_sections_named_after_their_headings():
+    page = ("<body><article><h1>Title</h1><p>Text, more text.</p><section id=related-work><h2 id=search-results>Found</h2>"
+            "<p>Others.</p></section><h2 id=response-time>Time</h2><ul><li><a href=a>Source one</a><li><a href=b>Two</a></ul>"
+            "<div class='box share-buttons'>Share this</div><ul class=menu><li><a href=c>Home</a></ul></article></body>")
+    expected = ["Title", "Text, more text.", "Found", "Others.", "Time", "Source one", "Two"]
+    assert html_text.main_text(page).split("\n") == expected
+
+
 def near_copies(rng):
     base = [[rng.choice("abcdefghijklmnopqrstuvwxyz") + str(rng.randrange(40)) for _ in range(80)] for _ in range(12)]
     texts = [" ".join(b) for b in base]
