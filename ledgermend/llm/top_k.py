@@ -80,10 +80,12 @@ class Shard:
 def top_matches(vectors: DataFrame, queries: DataFrame, k: int = K) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` best of ``vectors`` for each of ``queries``.
 
-    Both hold vec_id and an integer vector; a query's own id is no candidate for it.
+    Both hold vec_id and an integer vector; a query's own id is no candidate for it. Repeated rows of
+    a query are searched once.
     """
     spark = vectors.sparkSession
     prepare_workers(spark)
+    queries = queries.groupBy("vec_id").agg(F.min("vector").alias("vector"))
     spread = max(2 * spark.sparkContext.defaultParallelism, 1)
     n_shards = max(-(-vectors.count() // SHARD_ROWS), spread)
     n_blocks = max(-(-queries.count() // QUERY_ROWS), 1)

@@ -47,6 +47,9 @@ def test_top_matches_equal_brute_force(spark):
         sorted((-int(exact[q] @ exact[i]), i) for i in exact if i != q)[:5], 1)}
     assert {(r.query_id, r["rank"], r.score, r.vec_id) for r in found} == expected
     assert top_k.top_matches(stored.limit(0), stored.limit(0)).count() == 0
+    asked = stored.where("vec_id % 50 = 0")
+    again = top_k.top_matches(stored, asked.union(asked)).collect()
+    assert {(r.query_id, r["rank"], r.score, r.vec_id) for r in again} == expected and len(again) == len(expected)
 
 
 def test_languages_of_held_out_texts(spark, odd):
