@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from ledgermend.llm import byte_pairs, html_text, language, mixing, near_duplicates, packing, pii, quality
 from ledgermend.llm import token_count, token_files, top_k
 from ledgermend.session import fresh_dir
@@ -153,6 +154,11 @@ def test_byte_pairs_round_trip(spark, odd):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_last_stage_decodes_its_ids(spark, odd):
+    rows = corpus_pipeline.tokens(spark, odd, "").collect()
+    assert len(rows) == len(ODD) and all(bytes(r.decoded) == (ODD[r.doc_id] or "").encode() for r in rows)
+
+
 def test_token_counts_equal_the_library(spark, odd):
     from tokenizers import Tokenizer
 
