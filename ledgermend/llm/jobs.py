@@ -86,3 +86,24 @@ def byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     from ledgermend.llm.byte_pairs import round_trip_report
 
     return round_trip_report(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+
+
+def filter_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what five filters keep, remove and lose per language, in every order they could run in."""
+    from ledgermend.llm.filter_audit import filter_interactions
+
+    return filter_interactions(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document's quality with rules learned from labelled ones."""
+    from ledgermend.llm.rule_quality import quality_report
+
+    return quality_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for every benchmark item."""
+    from ledgermend.llm.lexical_search import ranked_documents
+
+    return ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
