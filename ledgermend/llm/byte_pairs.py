@@ -3,7 +3,7 @@
 A word is an array of bytes, written as hexadecimal text. ``aggregate`` folds over it and in each
 step joins the adjacent pair of lowest rank, found in a literal rank map. The distinct words of a
 bounded sample of documents are encoded this way, once each, inside Spark's own expressions. Tasks
-look words up in that table; the few that it lacks go through the same fold where they occur, so
+look words up in that table; the few that it lacks are merged by the same ranks where they occur, so
 the sample only decides the speed. Decoding joins the byte pieces of the ids.
 
 Null and empty texts have no tokens and decode to nothing.
@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import base64
 import json
+import pickle
 import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,10 @@ SPLIT = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{
 #: Documents that the encoded words are taken from, about, and how many words are kept at most.
 SAMPLE_DOCUMENTS = 4_000
 ENCODED_WORDS = 50_000
+#: Longer words, in characters, are merged each time they occur: few repeat, and they would fill the memory.
+KEPT_LENGTH = 60
 #: Further words remembered by a Python worker; the memory starts afresh beyond it.
-MEMORY = 200_000
+MEMORY = 100_000
 
 
 def literal_map(entries: dict[str, int]) -> tuple[Column, int]:
@@ -88,62 +92,91 @@ def encoded_words(docs: DataFrame, ranks: dict[str, int]) -> dict[str, bytes]:
     share = min(1.0, SAMPLE_DOCUMENTS / max(docs.count(), 1))
     drawn = docs.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1 << 30)) < int(share * (1 << 30)))
     words = drawn.select(F.explode(F.regexp_extract_all(F.col("text").cast("string"), F.lit(SPLIT), F.lit(0))).alias(
-        "word")).groupBy("word").count().orderBy(F.desc("count"), "word").limit(ENCODED_WORDS)
+        "word")).where(F.length("word") <= KEPT_LENGTH).groupBy("word").count().orderBy(F.desc("count"), "word").limit(ENCODED_WORDS)
     tokens = merged(F.lower(F.hex(F.encode("word", "UTF-8"))), literal_map(ranks))
     return {r.word: np.array([ranks[t] for t in r.tokens], "<u4").tobytes()
             for r in words.select("word", tokens.alias("tokens")).collect()}
 
 
-NO_RANK = 1 << 31
-
-
-@lru_cache(maxsize=1)
-def worker_words(name: str) -> list:
-    """A place that keeps the words of one encoding between the batches of a Python worker."""
-    return []
+def merged_pieces(word: bytes, rank_of: dict[bytes, int]) -> list[int]:
+    """The ids of a word: adjacent pieces are joined by lowest rank, leftmost first among equals.
+
+    A heap gives the next pair and links between the pieces join it, so a long word takes little more
+    time for each of its bytes than a short one.
+    """
+    pieces: list[bytes | None] = [word[i:i + 1] for i in range(len(word))]
+    end = len(pieces)
+    after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+    pairs = [(rank, i, 2) for i in range(end - 1) if (rank := rank_of.get(word[i:i + 2])) is not None]
+    heapify(pairs)
+    while pairs:
+        _, i, size = heappop(pairs)
+        left, j = pieces[i], after[i]
+        # The pair is out of date if one of its pieces has been joined to another since.
+        if left is None or j == end or len(left) + len(pieces[j]) != size:
+            continue
+        joined = left + pieces[j]
+        pieces[i], pieces[j] = joined, None
+        after[i] = k = after[j]
+        if k < end:
+            before[k] = i
+            if (rank := rank_of.get(joined + pieces[k])) is not None:
+                heappush(pairs, (rank, i, size + len(pieces[k])))
+        if (h := before[i]) >= 0 and (rank := rank_of.get(pieces[h] + joined)) is not None:
+            heappush(pairs, (rank, h, len(pieces[h]) + size))
+    return [rank_of[p] for p in pieces if p is not None]
 
 
 class Words(dict):
-    """Ids of words as bytes: the encoded ones, and others folded on first use."""
+    """Ids of words: the encoded ones, and others merged on first use."""
 
     def __init__(self, known: dict[str, bytes], ranks: dict[str, int]):
         super().__init__(known)
         self.known, self.ranks = known, {bytes.fromhex(t): rank for t, rank in ranks.items()}
+        self.pieces = {rank: piece for piece, rank in self.ranks.items()}
         self.split = regex.compile(SPLIT.replace(SPACE, r"\p{White_Space}")).findall
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) > len(self.known) + MEMORY:
-            self.clear()
-            self.update(self.known)
-        data = word.encode()
-        parts, rank_of = [data[i:i + 1] for i in range(len(data))], self.ranks.get
-        found = [rank_of(a + b, NO_RANK) for a, b in zip(parts, parts[1:])]
-        while found and (lowest := min(found)) != NO_RANK:
-            at = found.index(lowest)
-            parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            del found[at]
-            if at < len(found):
-                found[at] = rank_of(parts[at] + parts[at + 1], NO_RANK)
-            if at:
-                found[at - 1] = rank_of(parts[at - 1] + parts[at], NO_RANK)
-        self[word] = ids = np.array([self.ranks[p] for p in parts], "<u4").tobytes()
+        ids = np.array(merged_pieces(word.encode(), self.ranks), "<u4").tobytes()
+        if len(word) <= KEPT_LENGTH:
+            if len(self) > len(self.known) + MEMORY:
+                self.clear()
+                self.update(self.known)
+            self[word] = ids
         return ids
 
+    def encode(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, self.split(text)))
+
+    def decode(self, ids: bytes) -> bytes:
+        return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+
+
+@lru_cache(maxsize=1)
+def worker_words(name: str) -> list[Words]:
+    """A place that keeps the words of one encoding between the tasks of a Python worker."""
+    return []
+
+
+def encode(docs: DataFrame, ranks_path: str, keep: list[str] | None = None, decoded: bool = False) -> DataFrame:
+    """``keep`` columns (``doc_id``) and ``ids``: each whole text's token ids, unsigned 32-bit little-endian.
 
-def encode(docs: DataFrame, ranks_path: str, keep: list[str] | None = None) -> DataFrame:
-    """``keep`` columns (``doc_id``) and ``ids``: each whole text's token ids, unsigned 32-bit little-endian."""
+    With ``decoded``, a column of that name holds the bytes that the ids stand for, so that one worker
+    does both.
+    """
     ranks = read_ranks(ranks_path)
-    known = encoded_words(docs, ranks)
-    name = uuid.uuid4().hex
+    # Tasks get one block of bytes, which a worker reads when it sees it first.
+    packed, name = pickle.dumps((encoded_words(docs, ranks), ranks)), uuid.uuid4().hex
 
-    def compute(texts: list[str]) -> list[tuple]:
+    def compute(texts: list[str]) -> Iterator[tuple]:
         place = worker_words(name)
         if not place:
-            place.append(Words(known, ranks))
-        words = place[0]
-        return [(b"".join(map(words.__getitem__, words.split(t))),) for t in texts]
+            place.append(Words(*pickle.loads(packed)))
+        for text in texts:
+            ids = place[0].encode(text)
+            yield (ids, place[0].decode(ids)) if decoded else (ids,)
 
-    return map_texts(docs, "text", "ids binary", compute, keep or ["doc_id"])
+    return map_texts(docs, "text", "ids binary, decoded binary" if decoded else "ids binary", compute, keep or ["doc_id"])
 
 
 def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -164,6 +197,6 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 def round_trip_report(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Per document the number of tokens and the digests of its ids and of the decoded bytes."""
-    return decode(encode(docs, ranks_path), ranks_path).select(
+    return encode(docs, ranks_path, decoded=True).select(
         "doc_id", F.expr("length(ids) div 4").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

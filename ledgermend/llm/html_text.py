@@ -2,9 +2,10 @@
 
 Each text block passes points for its length and commas to the elements around it, less the
 share of its characters inside links. The element with the most points is the article; what stands
-beside it or the elements around it is kept too, unless links make up much of it. Menus, headers, footers, sidebars, notices, adverts, forms, scripts,
-styles and reader comments are left out by their tag, role, class or id. Inside an article only whole
-names of known boilerplate count, since many ids there are made from headings.
+beside it or the elements around it is kept too, unless it is nearly all links. Menus, headers,
+footers, sidebars, notices, adverts, forms, scripts, styles and reader comments are left out by their
+tag, role, class or id. Inside an article a class or id must say nothing else, such as "reader-comments",
+since many names there are made from headings, such as "related-work".
 
 Character references are decoded, white space inside a block becomes one space, and blocks are
 joined in page order by a line feed. A null, empty or textless page has the empty text.
@@ -13,6 +14,8 @@ joined in page order by a line feed. A null, empty or textless page has the empt
 from __future__ import annotations
 
 import re
+from collections import Counter
+from collections.abc import Callable
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame
@@ -27,30 +30,32 @@ DROPPED = frozenset("nav footer aside form script style noscript template iframe
 DROPPED_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu menubar".split())
 #: Words in a class or id that mark an element as no part of the article.
 DROPPED_WORDS = frozenset(
-    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
+    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies "
     "disqus footer gdpr header login masthead menu modal nav navbar navigation newsletter notice notices pagination "
-    "popup promo promoted related replies reply respond search share sharing sidebar signup social sponsor sponsored "
+    "popup promo promoted related replies reply respond search share sharedaddy sharing sidebar signup social sponsor sponsored "
     "subscribe toolbar widget".split())
-#: Whole classes and ids that mark an element as boilerplate inside an article too.
-DROPPED_NAMES = frozenset(
-    "ad ads advert advertisement adverts ad-container ad-slot ad-wrapper adsbygoogle breadcrumb breadcrumbs comments "
-    "comments-area comment-form comment-list comment-respond cookie-banner cookie-consent cookie-notice disqus_thread "
-    "menu nav navbar navigation newsletter newsletter-signup pagination popup post-navigation promo related-articles "
-    "related-links related-posts related-stories search-form share share-buttons share-links sharedaddy sharing "
-    "sidebar signup-form social-links social-media social-share sponsored subscribe-form toolbar widget".split())
+#: Inside an article, every further word of a class or id must be one of these for it to mark boilerplate.
+BESIDE_DROPPED_WORDS = frozenset(
+    "area articles bar block bottom box button buttons container content form google group icons inline inner item left "
+    "link links list media message outer panel post posts reader readers right row section slot stories text thread top "
+    "unit user wrap wrapper".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 ROOTS = frozenset("html body main article".split())
 #: An open element of the first kind ends where one of the second kind starts.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"},
             "th": {"td", "th", "tr"}, "option": {"option"}}
 WORD = re.compile(r"[A-Za-z]+")
+#: A part of the page with this share of its characters in links is a menu.
+MENU_LINKS = 0.9
 
 
 class Element:
-    __slots__ = ("tag", "parent", "dropped", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "dropped", "in_article", "points", "chars", "linked")
 
     def __init__(self, tag: str, parent: Element | None, dropped: bool):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.in_article = tag == "article" or parent is not None and parent.in_article
+        #: Characters of the text inside, and those in links, are complete when the element is closed.
         self.points, self.chars, self.linked = 0.0, 0, 0
 
 
@@ -60,6 +65,7 @@ class Page(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.at = Element("html", None, False)
+        self.open: Counter[str] = Counter()
         self.blocks: list[tuple[Element, str]] = []
         self.parts: list[str] = []
         self.linked = 0
@@ -77,10 +83,8 @@ class Page(HTMLParser):
                 while above is not None and share > 0.1:
                     above.points += points * share
                     share, above = share / 2, above.parent
-                while at is not None:
-                    at.chars += len(text)
-                    at.linked += linked
-                    at = at.parent
+                at.chars += len(text)
+                at.linked += linked
             self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
@@ -101,29 +105,23 @@ class Page(HTMLParser):
             self.leave()
             ended = ENDED_BY.get(self.at.tag)
         self.at = Element(tag, self.at, self.at.dropped or self.drops(tag, attrs))
-
-    def in_article(self) -> bool:
-        above = self.at
-        while above is not None and above.tag != "article":
-            above = above.parent
-        return above is not None
+        self.open[tag] += 1
 
     def marked(self, tag: str, name: str, value: str) -> bool:
         """Whether a class or id names boilerplate; ids of headings and of an article's sections do not."""
-        if DROPPED_WORDS.isdisjoint(WORD.findall(value)) and DROPPED_NAMES.isdisjoint(value.split()):
+        if DROPPED_WORDS.isdisjoint(WORD.findall(value)):
             return False
-        section = name == "id" and tag == "section"
-        inside = self.in_article()
+        section, inside = name == "id" and tag == "section", self.at.in_article or tag == "article"
         if name == "id" and tag in HEADINGS or section and inside:
             return False
-        return not (inside or section) or not DROPPED_NAMES.isdisjoint(value.split())
+        return not (inside or section) or any(names_boilerplate(one) for one in value.split())
 
     def drops(self, tag: str, attrs: list) -> bool:
         if tag in DROPPED:
             return True
         if tag == "header":
-            return not self.in_article()
-        if tag in ROOTS:
+            return not self.at.in_article
+        if tag in ROOTS and tag != "article":
             return False
         for name, value in attrs:
             value = (value or "").lower()
@@ -137,7 +135,10 @@ class Page(HTMLParser):
     def leave(self) -> None:
         if self.link is self.at:
             self.link = None
-        self.at = self.at.parent
+        left, self.at = self.at, self.at.parent
+        self.open[left.tag] -= 1
+        self.at.chars += left.chars
+        self.at.linked += left.linked
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -145,11 +146,8 @@ class Page(HTMLParser):
                 self.link = None
             return
         self.end_block()
-        above = self.at
-        while above.parent is not None and above.tag != tag:
-            above = above.parent
-        if above.parent is not None:
-            while self.at is not above:
+        if self.open[tag]:
+            while self.at.tag != tag:
                 self.leave()
             self.leave()
 
@@ -163,19 +161,27 @@ class Page(HTMLParser):
 PARAGRAPHS = frozenset("p pre blockquote li dd dt td th h1 h2 h3 h4 h5 h6 figcaption".split())
 
 
-def inside(element: Element | None, top: Element) -> bool:
-    while element is not None and element is not top:
-        element = element.parent
-    return element is top
+def names_boilerplate(name: str) -> bool:
+    """Whether a class or id consists of words for boilerplate and words that often stand beside them."""
+    words = set(WORD.findall(name))
+    return not words.isdisjoint(DROPPED_WORDS) and words <= DROPPED_WORDS | BESIDE_DROPPED_WORDS
 
 
-def is_link_list(element: Element | None) -> bool:
-    """Whether the element belongs to a list or table made up mostly of links."""
-    while element is not None:
-        if element.tag in ("ul", "ol", "table") and element.linked > 0.5 * element.chars:
-            return True
+def within(element: Element | None, wanted: Callable[[Element], bool], known: dict[Element, bool]) -> bool:
+    """Whether the element or one around it is wanted; ``known`` remembers the answers."""
+    path = []
+    while element is not None and element not in known:
+        path.append(element)
         element = element.parent
-    return False
+    found = element is not None and known[element]
+    for one in reversed(path):
+        found = known[one] = found or wanted(one)
+    return found
+
+
+def is_link_list(element: Element) -> bool:
+    """Whether the element is a list or table made up mostly of links."""
+    return element.tag in ("ul", "ol", "table") and element.linked > 0.5 * element.chars
 
 
 def main_text(html: str) -> str:
@@ -183,12 +189,14 @@ def main_text(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
-    around: dict[int, Element] = {}
+    while page.at.parent is not None:
+        page.leave()
+    around: dict[Element, None] = {}
     for element, _ in page.blocks:
-        while element is not None and id(element) not in around:
-            around[id(element)] = element
+        while element is not None and element not in around:
+            around[element] = None
             element = element.parent
-    containers = [e for e in around.values() if e.tag not in PARAGRAPHS]
+    containers = [e for e in around if e.tag not in PARAGRAPHS]
     if not containers:
         return ""
     best = max(containers, key=lambda e: e.points * (1 - e.linked / e.chars))
@@ -200,13 +208,13 @@ def main_text(html: str) -> str:
     while above.tag not in ROOTS and above.parent is not None:
         above = above.parent
         path.append(above)
-    beside = [best.parent] if best.tag == "article" else path[1:]
-    kept = [best] + [e for e in around.values() if any(e.parent is x for x in beside) and e not in path
-                     and e.linked < 0.25 * e.chars and (best.tag != "article" or e.tag == "article")]
+    beside = {best.parent} if best.tag == "article" else set(path[1:])
+    kept = {best} | {e for e in around if e.parent in beside and e.linked < MENU_LINKS * e.chars
+                     and (best.tag != "article" or e.tag == "article")}.difference(path)
     # Without an element around the text, unmarked menus stand among its paragraphs.
-    bare = best.tag in ("html", "body")
-    return "\n".join(text for element, text in page.blocks
-                     if any(inside(element, top) for top in kept) and not (bare and is_link_list(element)))
+    bare, in_kept, in_menu = best.tag in ("html", "body"), {}, {}
+    return "\n".join(text for element, text in page.blocks if within(element, kept.__contains__, in_kept)
+                     and not (bare and within(element, is_link_list, in_menu)))
 
 
 def page_texts(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:

@@ -88,7 +88,7 @@ def strict_spans(text: str) -> list[Span]:
     found = [("email", s, e) for s, e in emails(text)] if "@" in text else []
     if "." in text:
         found += [("ip", *m.span()) for m in IP.finditer(text)
-                  if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+                  if all(len(p) <= 3 and int(p or 0) <= 255 for p in (x.lstrip("0") for x in m[0].split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(d := digits_of(m[0])) <= 19 and luhn(d):
             found.append(("card", *m.span()))
@@ -99,7 +99,9 @@ def strict_spans(text: str) -> list[Span]:
 
 def scored_spans(text: str, taken: list[Span]) -> list[Span]:
     """Proposals that reach ``MIN_SCORE`` and overlap nothing found before."""
-    busy, found = [(s.start, s.end) for s in taken], []
+    busy, found = bytearray(len(text)), []
+    for span in taken:
+        busy[span.start:span.end] = b"x" * (span.end - span.start)
     for kind, pattern, score in PROPOSALS:
         for m in pattern.finditer(text):
             start, end = m.span()
@@ -113,8 +115,8 @@ def scored_spans(text: str, taken: list[Span]) -> list[Span]:
                 continue
             around = text[max(0, start - CONTEXT_CHARS):start] + " " + text[end:end + CONTEXT_CHARS]
             score_now += 0.3 * bool(HELPS[kind].search(around)) - 0.2 * bool(HURTS.search(around))
-            if score_now >= MIN_SCORE and not any(s < end and start < e for s, e in busy):
-                busy.append((start, end))
+            if score_now >= MIN_SCORE and not any(busy[start:end]):
+                busy[start:end] = b"x" * (end - start)
                 found.append(Span(kind, start, end, round(min(score_now, 1.0), 2), False))
     return found
 

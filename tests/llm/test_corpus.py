@@ -86,6 +86,34 @@ def test_emails_equal_the_plain_pattern():
         assert pii.emails(text) == [m.span() for m in plain.finditer(text)]
 
 
+def test_strict_spans_equal_their_plain_patterns():
+    patterns = {"ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", "card": r"[0-9]([\x20-]?[0-9])+",
+                "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def holds(kind, found):
+        digits = re.sub("[^0-9]", "", found)
+        if kind == "ip":
+            return all(int(p) <= 255 for p in found.split("."))
+        if kind == "phone":
+            return 8 <= len(digits) <= 15
+        doubled = [int(c) * (1 + i % 2) for i, c in enumerate(reversed(digits))]
+        return 16 <= len(digits) <= 19 and sum(d // 10 + d % 10 for d in doubled) % 10 == 0
+
+    rng = random.Random(8)
+    for letters, weights in (("0129.", None), ("0123456789 -", [4] * 10 + [1, 1]), ("+05 ()-.", [1, 9, 9, 1, 1, 1, 1, 1])):
+        for _ in range(4000):
+            text = "".join(rng.choices(letters, weights, k=rng.randrange(8, 40)))
+            for kind, pattern in patterns.items():
+                expected = [m.span() for m in re.finditer(pattern, text) if holds(kind, m[0])]
+                assert [(s.start, s.end) for s in pii.find_spans(text) if s.kind == kind and s.strict] == expected, text
+
+
+def test_long_runs_of_personal_data():
+    assert [s.kind for s in pii.find_spans("0" * 50_000 + ".1.2.3")] == ["ip"]
+    # Made-up numbers.
+    assert len(pii.find_spans("phone 212-555-0100, " * 40_000)) == 40_000
+
+
 def test_page_text(spark):
     page = ("<html><body><nav><ul><li><a href=x>Home</a></ul></nav><div class='cookie-notice'>We use cookies</div>"
             "<article><h1>A &amp; B</h1><p>First,  long\n paragraph, with <b>bold<br>words</b>.<p>Second one.</article>"
@@ -112,6 +140,27 @@ def test_page_text_keeps_sections_named_after_their_headings():
     assert html_text.main_text(page).split("\n") == expected
 
 
+@pytest.mark.parametrize("left_out", [
+    "<article class=comment><p>Nice, very nice.</p></article>",
+    "<div class=reader-comments><p>Nice, very nice.</p></div>", "<div class=comment id=comment-12><p>Nice, very nice.</p></div>",
+    "<div class=ad-banner><p>Buy now, buy more.</p></div>", "<div class='box cookie-bar'><p>We use cookies.</p></div>"])
+def test_page_text_leaves_out_comments_adverts_and_notices(left_out):
+    article = "<h1>Title</h1><p>Text, more text, and more.</p>"
+    for page in (f"<body><article>{article}{left_out}</article></body>", f"<body><article>{article}</article>{left_out}</body>"):
+        assert html_text.main_text(page) == "Title\nText, more text, and more."
+
+
+def test_page_text_keeps_sections_rich_in_links():
+    text, sources = "Some long text, with commas, in it. " * 9, "<li>Made-up paper, <a href=a>its whole title</a>" * 3
+    page = f"<body><ul><li><a href=x>Home</a></ul><div><section><p>{text}</p></section><section><ol>{sources}</ol></section></div>"
+    assert html_text.main_text(page).split("\n") == [text.strip()] + ["Made-up paper, its whole title"] * 3
+
+
+def test_page_text_of_deeply_nested_elements():
+    page = "<article>" + "<div><p>a</x>" * 50_000 + "<p>The end"
+    assert html_text.main_text(page).count("\n") == 50_000
+
+
 def near_copies(rng):
     base = [[rng.choice("abcdefghijklmnopqrstuvwxyz") + str(rng.randrange(40)) for _ in range(80)] for _ in range(12)]
     texts = [" ".join(b) for b in base]
@@ -154,6 +203,26 @@ def test_byte_pairs_round_trip(spark, odd):
         assert row.decoded_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_long_words_equal_the_library():
+    import tiktoken
+
+    path, rng = tokenizer("byte_bpe_multi_50k.tiktoken"), random.Random(9)
+    ranks = byte_pairs.read_ranks(path)
+    words = byte_pairs.Words({}, ranks)
+    plain = tiktoken.Encoding("plain", pat_str=token_files.SPLIT, mergeable_ranks=words.ranks, special_tokens={})
+    for letters in ("ab", "etaoinshr", "日本語中文字"):
+        for size in (2, 30, 20_000):
+            text = "".join(rng.choices(letters, k=size))
+            assert np.frombuffer(words.encode(text), "<u4").tolist() == plain.encode_ordinary(text)
+    assert words.decode(words.encode("x" * 200_000)) == b"x" * 200_000
+
+
+def test_stored_ids_decode(spark, odd):
+    path = tokenizer("byte_bpe_multi_50k.tiktoken")
+    rows = byte_pairs.decode(byte_pairs.encode(odd, path), path).collect()
+    assert all(bytes(r.decoded) == (ODD[r.doc_id] or "").encode() for r in rows) and len(rows) == len(ODD)
+
+
 def test_last_stage_decodes_its_ids(spark, odd):
     rows = corpus_pipeline.tokens(spark, odd, "").collect()
     assert len(rows) == len(ODD) and all(bytes(r.decoded) == (ODD[r.doc_id] or "").encode() for r in rows)
