@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgermend.llm.byte_pairs import decode, encode
+from ledgermend.llm.byte_pairs import encode
 from ledgermend.llm.components import stored
 from ledgermend.llm.jobs import tokenizer_file
 from ledgermend.llm.mixing import mixed
@@ -40,8 +40,7 @@ def mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts and decode the ids; a document that the mix repeats has one row for each time."""
-    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    return decode(encode(docs, ranks, ["doc_id", "source"]), ranks)
+    return encode(docs, tokenizer_file("byte_bpe_multi_50k.tiktoken"), ["doc_id", "source"], decoded=True)
 
 
 STAGES = [("quality", quality), ("near-duplicates", deduplication), ("personal data", personal_data),
