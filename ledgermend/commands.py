@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ledgermend.functions.keys import natural_uuid_text
 from ledgermend.functions.scalars import scalar_of
-from ledgermend.operators import balances, checks, jobs, lifecycle, lineage, outbox, reconciliation, repair, reports
+from ledgermend.operators import (balances, checks, jobs, lifecycle, lineage, outbox, reconciliation, repair, reports,
+                                  timelines)
 from ledgermend.plans import comparison, planning
 from ledgermend.sources.tables import Tables
 
@@ -175,6 +176,22 @@ def lineage_backfill(spark: SparkSession, data_dir: str, observed_at: Column | N
     return lineage.lineage_backfill(t.outbox_events, t.record_lineage, observed_at)
 
 
+def change_topic_gaps(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
+    return timelines.change_topic_gaps(t.cdc_records, t.outbox_events)
+
+
+def config_in_force(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
+    return timelines.config_in_force(t.ledger_entries, t.outbox_events)
+
+
+def refund_bursts(spark: SparkSession, data_dir: str, pause_seconds: float = 3600,
+                  work_dir: str | None = None) -> DataFrame:
+    t = _t(spark, data_dir, work_dir)
+    return timelines.refund_bursts(t.outbox_events, t.payments, pause_seconds)
+
+
 # The outbox.
 
 def outbox_pending(spark: SparkSession, data_dir: str, limit: int | None = None,

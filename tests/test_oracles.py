@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgermend import commands
-from ledgermend.operators import balances, checks, jobs, lifecycle, lineage, outbox, repair, reports
+from ledgermend.operators import balances, checks, jobs, lifecycle, lineage, outbox, repair, reports, timelines
 from ledgermend.plans import comparison, planning, reversal
 from ledgermend.streaming import fee_watch
 
@@ -75,13 +75,17 @@ CASES = {
     "plan_diff": (commands.plan_diff, comparison.PLAN_DIFF_SQL),
     "fee_watch_stream": (commands.fee_watch_stream, fee_watch.FEE_WATCH_SQL),
     "repair_reversal": (commands.repair_reversal, reversal.REPAIR_REVERSAL_SQL),
+    "change_topic_gaps": (commands.change_topic_gaps, timelines.CHANGE_TOPIC_GAPS_SQL),
+    "config_in_force": (commands.config_in_force, timelines.CONFIG_IN_FORCE_SQL),
+    "refund_bursts": (commands.refund_bursts, timelines.REFUND_BURSTS_SQL),
 }
 
 # Queries the damaged copy must give rows for, so that an empty answer cannot pass.
 NON_EMPTY = ("invalid_payments", "unbalanced_ledgers", "duplicate_lineage", "duplicate_keys", "orphan_references",
              "constraint_violations", "plan_preview", "abandoned_claims", "lineage_gap_events", "repair_run",
              "repair_resume", "account_balance_mismatches", "merchant_statement",
-             "ledger_backfill", "fee_watch_stream", "repair_reversal")
+             "ledger_backfill", "fee_watch_stream", "repair_reversal", "change_topic_gaps", "config_in_force",
+             "refund_bursts")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
