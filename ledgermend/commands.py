@@ -8,13 +8,15 @@ job whose stored status is ``RUNNING``), and every job reads whole tables. Jobs
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.functions.keys import natural_uuid_text
 from ledgermend.functions.scalars import scalar_of
 from ledgermend.operators import (balances, checks, jobs, lifecycle, lineage, outbox, reconciliation, repair, reports,
-                                  timelines)
+                                  onset, sketches, timelines)
 from ledgermend.plans import comparison, planning
 from ledgermend.sources.tables import Tables
 
@@ -192,6 +194,30 @@ def refund_bursts(spark: SparkSession, data_dir: str, pause_seconds: float = 360
     return timelines.refund_bursts(t.outbox_events, t.payments, pause_seconds)
 
 
+def incident_onset(spark: SparkSession, data_dir: str, penalty: float = onset.PENALTY,
+                   work_dir: str | None = None) -> DataFrame:
+    return onset.incident_onset(_t(spark, data_dir, work_dir).outbox_events, penalty)
+
+
+def merchant_period_sketches(spark: SparkSession, data_dir: str, from_day: dt.date | None = None,
+                             to_day: dt.date | None = None, work_dir: str | None = None) -> DataFrame:
+    """Payments and usual fees per merchant in a period, answered from daily summaries.
+
+    The summaries are made once in ``work_dir``; later calls with the same folder answer other periods
+    without reading the events again.
+    """
+    from ledgermend.session import fresh_dir
+    from ledgermend.sources.tables import committed_children
+
+    root = f"{work_dir or fresh_dir(spark, 'periods')}/merchant-days"
+    stored = committed_children(spark, root)
+    if not stored:
+        t = _t(spark, data_dir, work_dir)
+        sketches.daily_summaries(t.outbox_events, t.payments).write.parquet(fresh_dir(spark, "summaries", root))
+        stored = committed_children(spark, root)
+    return sketches.period_answer(spark.read.parquet(stored[0]), from_day, to_day)
+
+
 # The outbox.
 
 def outbox_pending(spark: SparkSession, data_dir: str, limit: int | None = None,
@@ -584,6 +610,20 @@ def incident_repair(spark: SparkSession, data_dir: str, bad_config: str = BAD_CO
         "row_version")
 
 
+def snapshot_differences(spark: SparkSession, data_dir: str, first: DataFrame | None = None,
+                         second: DataFrame | None = None, job_id: str | None = None,
+                         work_dir: str | None = None) -> DataFrame:
+    """Payments that differ between two copies, by default the stored table and the one that the job's run leaves."""
+    from ledgermend.plans import snapshots
+    from ledgermend.plans import store as store_mod
+
+    store = open_store(spark, data_dir, work_dir)
+    if second is None:
+        store_mod.run_job(store, default_job(store.base, job_id))
+    return snapshots.snapshot_differences(first if first is not None else store.base.payments,
+                                          second if second is not None else store.payments())
+
+
 def repair_reversal(spark: SparkSession, data_dir: str, job_id: str | None = None,
                     work_dir: str | None = None) -> DataFrame:
     """Undo the job's applied corrections, by default those of the one that ended with conflicts.
@@ -696,3 +736,29 @@ def fee_watch_stream(spark: SparkSession, data_dir: str, target_bps: int = TARGE
 
     captures, checkpoint = _stream_dirs(spark, work_dir, "fee-watch", "captures", "checkpoint")
     return fee_watch.fee_watch_stream(spark, data_dir, captures, checkpoint, target_bps)
+
+
+def ledger_balances_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Balances per payment and account, kept in the work folder and brought up to date from new entries only."""
+    from ledgermend.streaming import running
+
+    state, checkpoint = _stream_dirs(spark, work_dir, "balances", "state", "checkpoint")
+    return running.ledger_balances(spark, data_dir, state, checkpoint)
+
+
+def undelivered_events_stream(spark: SparkSession, data_dir: str, max_delay_seconds: float = 3600,
+                              work_dir: str | None = None) -> DataFrame:
+    """Events that the change topic delivered late, or not at all."""
+    from ledgermend.streaming import running
+
+    state, checkpoint = _stream_dirs(spark, work_dir, "undelivered", "state", "checkpoint")
+    return running.undelivered_events(spark, data_dir, state, checkpoint, max_delay_seconds)
+
+
+def stale_authorizations_stream(spark: SparkSession, data_dir: str, max_age_seconds: float = 7 * 86_400,
+                                work_dir: str | None = None) -> DataFrame:
+    """Authorizations that were not captured in time."""
+    from ledgermend.streaming import running
+
+    state, checkpoint = _stream_dirs(spark, work_dir, "authorizations", "state", "checkpoint")
+    return running.stale_authorizations(spark, data_dir, state, checkpoint, max_age_seconds)

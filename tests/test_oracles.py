@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgermend import commands
 from ledgermend.operators import balances, checks, jobs, lifecycle, lineage, outbox, repair, reports, timelines
 from ledgermend.plans import comparison, planning, reversal
-from ledgermend.streaming import fee_watch
+from ledgermend.streaming import fee_watch, running
 
 from comparing import duck, rows_of
 
@@ -78,6 +78,9 @@ CASES = {
     "change_topic_gaps": (commands.change_topic_gaps, timelines.CHANGE_TOPIC_GAPS_SQL),
     "config_in_force": (commands.config_in_force, timelines.CONFIG_IN_FORCE_SQL),
     "refund_bursts": (commands.refund_bursts, timelines.REFUND_BURSTS_SQL),
+    "ledger_balances_incremental": (commands.ledger_balances_incremental, running.LEDGER_BALANCES_SQL),
+    "undelivered_events_stream": (commands.undelivered_events_stream, running.UNDELIVERED_EVENTS_SQL),
+    "stale_authorizations_stream": (commands.stale_authorizations_stream, running.STALE_AUTHORIZATIONS_SQL),
 }
 
 # Queries the damaged copy must give rows for, so that an empty answer cannot pass.
@@ -85,7 +88,7 @@ NON_EMPTY = ("invalid_payments", "unbalanced_ledgers", "duplicate_lineage", "dup
              "constraint_violations", "plan_preview", "abandoned_claims", "lineage_gap_events", "repair_run",
              "repair_resume", "account_balance_mismatches", "merchant_statement",
              "ledger_backfill", "fee_watch_stream", "repair_reversal", "change_topic_gaps", "config_in_force",
-             "refund_bursts")
+             "refund_bursts", "ledger_balances_incremental", "undelivered_events_stream", "stale_authorizations_stream")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
