@@ -1,11 +1,13 @@
 """Payment lifecycle: apply authorize, capture and refund commands per payment, in order.
 
-Acceptance depends on everything accepted before (a rejected refund uses up nothing, so a
-later smaller one may pass), which no running aggregate can express. The commands are
-therefore hash-partitioned by payment and sorted by sequence, and one pass of
-:func:`apply_command` walks each partition carrying only the current payment's state, so a
-payment with very many commands streams through without being collected. Ledger legs,
-outbox events and rejects are projections of that one pass.
+While a payment's refunds stay within its capture, which commands are accepted follows from what
+came first and from running sums, so Spark's window functions replay it. Where more is asked back
+than was captured, acceptance depends on everything accepted before (a rejected refund uses up
+nothing, so a later smaller one may pass), which no running aggregate can express. The commands of
+these payments are hash-partitioned by payment and sorted by sequence, and one pass of
+:func:`apply_command` walks each partition carrying only the current payment's state, so a payment
+with very many commands streams through without being collected. Both ways give the same
+transitions; ledger legs, outbox events and rejects are projections of them.
 """
 
 from __future__ import annotations
@@ -13,14 +15,14 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgermend.functions.keys import natural_uuid
 from ledgermend.functions.pricing import bps_valid, fee_due
 from ledgermend.operators.checks import distinct_payments
-from ledgermend.schemas import PAYMENT_COLUMNS
+from ledgermend.schemas import COMMANDS_SCHEMA, PAYMENT_COLUMNS
 from ledgermend.session import ship_package
 
 MAX_BPS = 10_000
@@ -233,6 +235,97 @@ def fold_commands(commands: DataFrame, seed: DataFrame | None = None) -> DataFra
     return ordered.mapInArrow(_fold_partition, TRANSITIONS)
 
 
+# The replay of payments whose refunds stay within their capture.
+
+def _upto() -> Window:
+    return Window.partitionBy("payment_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+
+
+def _once(commands: DataFrame) -> DataFrame:
+    """Each command once, with all of a payment's commands in one partition."""
+    return commands.select(*COMMANDS_SCHEMA.fieldNames()).repartition("payment_id").dropDuplicates(["payment_id", "seq"])
+
+
+def _positive() -> Column:
+    return F.coalesce(F.col("amount_cents") > 0, F.lit(False))
+
+
+def _sums_of_refunds(rows: DataFrame, before: Column) -> DataFrame:
+    """Add ``refunded``, the sum of refunds that count, and ``exceeds`` where it ever passes the capture.
+
+    ``captured`` is null while nothing can be refunded, and ``before`` is what had been refunded already.
+    """
+    counts = (F.col("command") == "REFUND") & _positive() & F.col("captured").isNotNull()
+    rows = rows.withColumn("refund", F.when(counts, F.col("amount_cents")).otherwise(0))
+    rows = rows.withColumn("refunded", before + F.sum("refund").over(_upto()))
+    return rows.withColumn("exceeds", F.coalesce(F.max((F.col("refund") > 0) & (F.col("refunded") > F.col("captured"))).over(
+        Window.partitionBy("payment_id")), F.lit(False)))
+
+
+def _refund_reason() -> Column:
+    return F.when(~_positive(), "non-positive amount").when(F.col("captured").isNull(), "refund exceeds capture")
+
+
+def _as_transitions(rows: DataFrame, state: dict[str, Column], fee_before: Column) -> DataFrame:
+    """:data:`TRANSITIONS` of rows with a ``reason``: one per command, and one after a payment's last command."""
+    last = F.lead("seq").over(Window.partitionBy("payment_id").orderBy("seq")).isNull()
+    kinds = F.when(last & F.col("exists"), F.array(F.lit("command"), F.lit("final"))).otherwise(F.array(F.lit("command")))
+    own = {"command": F.col("command"), "accepted": F.col("reason").isNull(), "reason": F.col("reason"),
+           "command_amount_cents": F.col("amount_cents"), "fee_before_cents": fee_before, "source_txid": F.col("source_txid"),
+           "ts": F.col("ts")}
+    known = {name: F.when(F.col("exists"), value) for name, value in state.items()}
+    plain = rows.select("payment_id", "seq", "changed", kinds.alias("kinds"), F.struct(*[c.alias(n) for n, c in own.items()]).alias("own"),
+                        F.struct(*[c.alias(n) for n, c in known.items()]).alias("state"))
+    shown = plain.select("payment_id", "seq", "changed", "own", "state", F.explode("kinds").alias("kind"))
+    return shown.select(*[
+        (F.when(F.col("kind") == "command", F.col(f"own.{f.name}")) if f.name in own
+         else F.col(f"state.{f.name}") if f.name in state else F.col(f.name)).cast(f.dataType).alias(f.name) for f in TRANSITIONS])
+
+
+def replay(commands: DataFrame) -> DataFrame:
+    """Apply every command per payment from nothing; returns :data:`TRANSITIONS` rows.
+
+    A payment begins with its first valid authorization or direct capture, and an authorized one is
+    captured by the first valid capture after that. From then on refunds add up.
+    """
+    command, upto = F.col("command"), _upto()
+    direct = command == "DIRECT_CAPTURE"
+    bad_start = F.when(~_positive(), "non-positive amount").when(F.col("merchant_id").isNull(), "missing merchant").when(
+        direct & ~bps_valid(F.col("fee_bps")), "invalid fee rate")
+    start = F.struct("seq", "command", "merchant_id", "amount_cents", "fee_bps")
+    starts = command.isin("AUTHORIZE", "DIRECT_CAPTURE")
+    rows = _once(commands).withColumn("bad_start", bad_start).withColumn("start", F.first(
+        F.when(starts & F.col("bad_start").isNull(), start), ignorenulls=True).over(upto))
+    by_capture = F.first(F.when((command == "CAPTURE") & F.col("start").isNotNull() & bps_valid(F.col("fee_bps")),
+                                F.struct("seq", "fee_bps")), ignorenulls=True).over(upto)
+    rows = rows.withColumn("by_capture", by_capture).withColumn("capture", F.when(
+        F.col("start.command") == "DIRECT_CAPTURE", F.struct("start.seq", "start.fee_bps")).otherwise(F.col("by_capture")))
+    rows = _sums_of_refunds(rows.withColumn("captured", F.when(F.col("capture").isNotNull(), F.col("start.amount_cents"))), F.lit(0))
+
+    here, unknown = F.col("seq"), F.col("start").isNull()
+    reason = (F.when(starts, F.when(unknown, F.col("bad_start")).when(F.col("start.seq") != here, "payment exists"))
+              .when(~command.isin("CAPTURE", "REFUND") | command.isNull(), "unknown command").when(unknown, "unknown payment")
+              .when(command == "REFUND", _refund_reason())
+              .when(F.col("capture").isNull(), "invalid fee rate").when(F.col("capture.seq") != here, "not authorized"))
+    easy = rows.filter(~F.col("exceeds")).withColumn("reason", reason).withColumn("exists", ~unknown).withColumn("changed", ~unknown)
+    taken = F.col("reason").isNull()
+    writer = F.last(F.when(taken, F.struct("code_version", "config_version", "ts")), ignorenulls=True).over(upto)
+    easy = easy.withColumn("writer", writer).withColumn("version", F.sum(taken.cast("long")).over(upto) - 1)
+
+    captured, bps = F.coalesce("captured", F.lit(0)), F.coalesce("capture.fee_bps", F.lit(0))
+    fee, refunded = fee_due(captured, F.col("refunded"), bps), F.col("refunded")
+    status = F.when(F.col("captured").isNull(), "AUTHORIZED").when(refunded == 0, "CAPTURED").when(
+        refunded == captured, "REFUNDED").otherwise("PARTIALLY_REFUNDED")
+    fee_before = F.when(F.col("start.seq") < here, F.when(F.col("capture.seq") < here, fee_due(
+        captured, refunded - F.col("refund"), bps)).otherwise(0))
+    done = _as_transitions(easy, {
+        "merchant_id": F.col("start.merchant_id"), "amount_cents": F.col("start.amount_cents"), "fee_bps": bps, "fee_cents": fee,
+        "merchant_net_cents": captured - refunded - fee, "status": status, "captured_cents": captured,
+        "refunded_cents": refunded, "code_version": F.col("writer.code_version"), "config_version": F.col("writer.config_version"),
+        "row_version": F.col("version"), "updated_at": F.col("writer.ts")}, fee_before)
+    return done.unionByName(fold_commands(rows.filter("exceeds").select(*COMMANDS_SCHEMA.fieldNames())))
+
+
 def final_states(transitions: DataFrame, changed_only: bool = False) -> DataFrame:
     """Each payment's state after its last command, in the payments layout."""
     rows = transitions.filter(F.col("kind") == "final")
@@ -330,18 +423,44 @@ class Lifecycle:
 
 def payment_lifecycle(commands: DataFrame) -> Lifecycle:
     """Replay a command log from nothing: payments, ledger legs, outbox events and rejects."""
-    return Lifecycle(fold_commands(commands))
+    return Lifecycle(replay(commands))
 
 
 def refund_transitions(commands: DataFrame, payments: DataFrame) -> DataFrame:
-    """The fold of refund commands over the stored state of the payments they name.
+    """Apply refund commands to the stored state of the payments they name; returns :data:`TRANSITIONS` rows.
 
-    Only payments with at least one refund command are seeded, so the fold moves the
-    refunded payments, not the whole payments table.
+    Only payments with at least one refund command are looked up, so the refunded payments move,
+    not the whole payments table.
     """
     refunds = commands.filter(F.col("command") == "REFUND")
-    targets = payments.join(refunds.select("payment_id"), "payment_id", "left_semi")
-    return fold_commands(refunds, seed=distinct_payments(targets))
+    targets = distinct_payments(payments.join(refunds.select("payment_id"), "payment_id", "left_semi"))
+    stored = targets.select("payment_id", F.struct(*[
+        F.col(name) for name, _ in STATE_FIELDS]).alias("stored"))
+    captured, before = F.col("stored.captured_cents"), F.coalesce("stored.refunded_cents", F.lit(0))
+    rows = _sums_of_refunds(_once(refunds).join(stored, "payment_id", "left").withColumn(
+        "captured", F.when(captured > 0, captured)), before)
+
+    upto, exists = _upto(), F.col("stored").isNotNull()
+    easy = rows.filter(~F.col("exceeds")).withColumn("exists", exists).withColumn(
+        "reason", F.when(~exists, "unknown payment").otherwise(_refund_reason()))
+    taken = F.col("reason").isNull()
+    writer = F.last(F.when(taken, F.struct("code_version", "config_version", "ts")), ignorenulls=True).over(upto)
+    easy = easy.withColumn("writer", writer).withColumn("steps", F.sum(taken.cast("long")).over(upto)).withColumn(
+        "changed", F.col("steps") > 0)
+
+    refunded, bps = F.col("refunded"), F.col("stored.fee_bps")
+    fee = fee_due(captured, refunded, bps)
+    now = {"fee_cents": fee, "merchant_net_cents": captured - refunded - fee,
+           "status": F.when(refunded == captured, "REFUNDED").otherwise("PARTIALLY_REFUNDED"), "refunded_cents": refunded,
+           "code_version": F.col("writer.code_version"), "config_version": F.col("writer.config_version"),
+           "row_version": F.col("stored.row_version") + F.col("steps"), "updated_at": F.col("writer.ts")}
+    state = {name: F.when(F.col("changed"), now[name]).otherwise(F.col(f"stored.{name}")) if name in now
+             else F.col(f"stored.{name}") for name, _ in STATE_FIELDS}
+    fee_before = F.when(exists, F.when((captured > 0) & bps.isNotNull(), fee_due(
+        captured, refunded - F.col("refund"), bps)).otherwise(F.col("stored.fee_cents")))
+    hard = rows.filter("exceeds").select(*COMMANDS_SCHEMA.fieldNames())
+    return _as_transitions(easy, state, fee_before).unionByName(
+        fold_commands(hard, seed=targets.join(hard.select("payment_id"), "payment_id", "left_semi")))
 
 
 def refund(commands: DataFrame, payments: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -206,3 +207,27 @@ def test_fold_equals_a_brute_force_replay(spark, data_root):
             assert (g["status"], g["captured_cents"], g["refunded_cents"], g["fee_bps"], g["fee_cents"],
                     g["row_version"]) == (p["status"], p["captured"], p["refunded"], p["bps"], p["fee"], p["version"])
         assert {r["seq"]: r["payment_id"] for r in life.rejects.collect()} == rejected
+
+
+def _random_commands(spark, rng, count=3000):
+    """An invented log in which every rule applies, and about half of the payments ask back too much."""
+    rows = []
+    for seq in range(count):
+        pid, kind = f"p{rng.randrange(count // 8)}", rng.choice(["AUTHORIZE", "CAPTURE", "DIRECT_CAPTURE", "REFUND", "REFUND", "REFUND", "VOID", None])
+        amount = rng.choice([None, -5, 0, 10, 40, 100, 100, 100])
+        rows.append(_cmd(seq, kind, pid, rng.choice(["m", "m", "m", None]), amount, rng.choice([None, 290, 5000, 10_001]), rng.choice("ab")))
+    rows += rows[::50]
+    rng.shuffle(rows)
+    return spark.createDataFrame(rows, COMMANDS_SCHEMA)
+
+
+def test_windows_and_fold_give_equal_transitions(spark):
+    rng = random.Random(4)
+    commands = _random_commands(spark, rng)
+    fold = lifecycle.fold_commands(commands)
+    assert rows_of(lifecycle.replay(commands)) == rows_of(fold)
+
+    payments = lifecycle.final_states(fold)
+    more = _random_commands(spark, rng).filter("command = 'REFUND'")
+    seed = payments.join(more.select("payment_id"), "payment_id", "left_semi")
+    assert rows_of(lifecycle.refund_transitions(more, payments)) == rows_of(lifecycle.fold_commands(more, seed=seed))
