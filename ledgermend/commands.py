@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgermend.functions.keys import natural_uuid_text
@@ -163,13 +163,18 @@ def lineage_merge(spark: SparkSession, data_dir: str, observed_at: Column | None
     """Append the change events lineage does not hold yet; returns the appended rows.
 
     The rows go to a new folder in ``work_dir``, where later jobs find them; stored lineage is
-    never rewritten.
+    never rewritten. How many there are is counted while they are written, and reported in the
+    folder's ``_metrics.json``.
     """
     from ledgermend.session import fresh_dir
+    from ledgermend.sources.tables import write_json
 
     store = open_store(spark, data_dir, work_dir)
-    target = fresh_dir(spark, "merge", f"{store.work}/lineage/merged")
-    return store.write(lineage.lineage_merge(store.base.cdc_records, store.lineage(), observed_at), target)
+    target, inserted = fresh_dir(spark, "merge", f"{store.work}/lineage/merged"), Observation("merge")
+    added = lineage.lineage_merge(store.base.cdc_records, store.lineage(), observed_at)
+    stored = store.write(added.observe(inserted, F.count(F.lit(1)).alias("inserted")), target)
+    write_json(spark, f"{target}/_metrics.json", inserted.get)
+    return stored
 
 
 def lineage_backfill(spark: SparkSession, data_dir: str, observed_at: Column | None = None,

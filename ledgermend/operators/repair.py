@@ -107,7 +107,9 @@ def evaluate_items(items: DataFrame, payments: DataFrame, ledger: DataFrame, job
         posted_legs(ledger, ids, job_id), "payment_id", "left")
 
     conflict = F.col("_exists").isNull() | (F.col("cur_row_version") != F.col("expected_row_version"))
-    written_net = F.col("after_image.capturedCents") - F.col("after_image.refundedCents") - F.col("w_fee_cents")
+    # The planned amount is written as it is; the check below finds one that does not add up.
+    written_net = F.col("after_image.merchantNetCents") if written_fee is None else (
+        F.col("after_image.capturedCents") - F.col("after_image.refundedCents") - F.col("w_fee_cents"))
     delta = F.col("w_fee_cents") - F.col("cur_fee_cents")
     staged = joined.select(
         "*", conflict.alias("conflict"), fee.cast("long").alias("w_fee_cents"),

@@ -6,8 +6,7 @@ import datetime as dt
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgermend.sources.tables import committed_children, write_json
 
@@ -31,22 +30,26 @@ def affected_export(affected: DataFrame, output_path: str, metrics_path: str | N
 
     Every export is a new folder under ``output_path``; the newest finished one supersedes
     the earlier copies (:func:`latest_copy`), which are left in place, because the library
-    never deletes what a caller's folder already holds. The row count is observed while the
-    copy is written, so the rows are computed once and never cached. ``passed`` is true when
-    the copy holds at least one row. Metrics go to ``metrics_path`` when given, else to
+    never deletes what a caller's folder already holds. The rows are found first and kept until they
+    are written, so that both steps have a time of their own. ``passed`` is true when the copy holds
+    at least one row. Metrics go to ``metrics_path`` when given, else to
     ``_metrics.json`` inside the copy (a name Parquet readers skip).
     """
     spark = affected.sparkSession
     copy = new_copy_path(output_path)
     started = time.monotonic()
-    observed = Observation("affected")
-    watched = affected.observe(observed, F.count(F.lit(1)).alias("rows"))
-    watched.write.mode("errorifexists").parquet(copy)
-    written = time.monotonic()
-    rows = int(observed.get["rows"])
+    found = affected.persist()
+    try:
+        rows = found.count()
+        discovered = time.monotonic()
+        found.write.mode("errorifexists").parquet(copy)
+        written = time.monotonic()
+    finally:
+        found.unpersist()
     metrics = {
         "rows": rows,
-        "discovery_and_write_ms": round((written - started) * 1000.0, 3),
+        "discovery_ms": round((discovered - started) * 1000.0, 3),
+        "write_ms": round((written - discovered) * 1000.0, 3),
         "partitions": spark.read.parquet(copy).rdd.getNumPartitions(),
         "output_path": output_path,
         "copy_path": copy,

@@ -10,6 +10,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from ledgermend import commands
 from ledgermend.operators import lineage, outbox
 from ledgermend.schemas import LINEAGE, OUTBOX
 from ledgermend.streaming import jobs as streams
@@ -99,7 +100,6 @@ def test_ingest_stream_equals_batch_and_survives_replay(spark):
 def test_publish_round_trips_every_stored_event(spark, data_root, folder):
     """Every envelope, decoded by DuckDB's own JSON reader, gives back the event's columns."""
     from comparing import duck
-    from ledgermend import commands
 
     path = f"{data_root}/{folder}"
     published = commands.outbox_publish(spark, path).toPandas()
@@ -130,7 +130,6 @@ def test_publish_round_trips_every_stored_event(spark, data_root, folder):
 
 def test_export_supersedes_without_deleting(spark, data_root):
     """A second export becomes the current copy; the first stays where it was."""
-    from ledgermend import commands
     from ledgermend.sources import export
     out = f"{tempfile.mkdtemp(prefix='export-')}/review"
     first = commands.affected_discovery_export(spark, f"{data_root}/sf0.001", output_path=out)
@@ -143,6 +142,7 @@ def test_export_supersedes_without_deleting(spark, data_root):
     with open(f"{latest.removeprefix('file:')}/_metrics.json") as f:
         metrics = json.load(f)
     assert metrics["rows"] == second.count() > 0 and metrics["passed"]
+    assert metrics["discovery_ms"] > 0 and metrics["write_ms"] > 0
 
 
 def test_relay_resends_only_the_unacknowledged_batch_after_a_stop(spark, monkeypatch):
@@ -183,3 +183,11 @@ def test_relay_resends_only_the_unacknowledged_batch_after_a_stop(spark, monkeyp
     assert {s for s, n in copies.items() if n == 2} == set(range(11, 21))
     stamped = streams.marked_outbox(events, streams.committed_rows(spark, acks, schema=streams.ACK_SCHEMA))
     assert stamped.filter(F.col("published_at").isNull()).count() == 0
+
+
+def test_merge_reports_how_many_rows_it_inserted(spark, data_root, tmp_path):
+    for call in range(2):
+        added = commands.lineage_merge(spark, f"{data_root}/sf0.01", work_dir=str(tmp_path)).count()
+        assert (added > 0) == (call == 0)
+    reports = [json.loads(p.read_text())["inserted"] for p in (tmp_path / "lineage" / "merged").glob("*/_metrics.json")]
+    assert sorted(reports)[0] == 0 and sorted(reports)[1] > 0

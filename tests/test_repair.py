@@ -151,3 +151,19 @@ def test_run_report_sums_the_runs_and_checks_the_result(spark, data_root):
     t = store.tables()
     assert report["account_mismatches"] == checks.account_balance_mismatches(t.payments, t.ledger_entries).count()
     assert report["passed"] == (report["invariants_valid"] and report["duplicate_applies"] == 0)
+
+
+def test_the_planned_net_amount_is_written_and_checked(spark, data_root):
+    """An item whose image does not add up, as the test makes one, is written as planned and then rolled back."""
+    store = _store(spark, data_root, "sf0.01")
+    job = repair.running_job_id(store.base.repair_jobs)
+    evaluated = repair.evaluate_items(repair.pending_of(store.base.repair_items, job), store.payments(), store.ledger(), job)
+    chosen = evaluated.filter("state = 'APPLIED'").orderBy("payment_id").first()
+    image, one = F.col("after_image"), F.col("payment_id") == chosen.payment_id
+    net = chosen.after_image.merchantNetCents + 7
+    items = store.base.repair_items.withColumn("after_image", F.when(one, image.withField(
+        "merchantNetCents", F.lit(net).cast("long"))).otherwise(image))
+    evaluated = repair.evaluate_items(repair.pending_of(items, job), store.payments(), store.ledger(), job)
+    written = repair.written_payments(store.payments(), evaluated, F.current_timestamp(), honour_postcondition=False)
+    assert [r.merchant_net_cents for r in written.filter(one).collect()] == [net]
+    assert [r.state for r in evaluated.filter(one).collect()] == ["ROLLED_BACK"]
