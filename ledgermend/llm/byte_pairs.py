@@ -36,6 +36,9 @@ SAMPLE_DOCUMENTS = 4_000
 ENCODED_WORDS = 50_000
 #: Longer words, in characters, are merged each time they occur: few repeat, and they would fill the memory.
 KEPT_LENGTH = 60
+#: Words of more bytes are merged with a heap.
+SEARCHED_BYTES = 50
+NO_RANK = 1 << 31
 #: Further words remembered by a Python worker; the memory starts afresh beyond it.
 MEMORY = 100_000
 
@@ -98,11 +101,25 @@ def encoded_words(docs: DataFrame, ranks: dict[str, int]) -> dict[str, bytes]:
             for r in words.select("word", tokens.alias("tokens")).collect()}
 
 
-def merged_pieces(word: bytes, rank_of: dict[bytes, int]) -> list[int]:
-    """The ids of a word: adjacent pieces are joined by lowest rank, leftmost first among equals.
+def merged_by_search(word: bytes, rank_of: dict[bytes, int]) -> list[int]:
+    """The ids of a short word: the lowest rank is looked for again after each merge."""
+    pieces = [word[i:i + 1] for i in range(len(word))]
+    found = [rank_of.get(a + b, NO_RANK) for a, b in zip(pieces, pieces[1:])]
+    while found and (lowest := min(found)) != NO_RANK:
+        i = found.index(lowest)
+        pieces[i:i + 2] = [pieces[i] + pieces[i + 1]]
+        del found[i]
+        if i < len(found):
+            found[i] = rank_of.get(pieces[i] + pieces[i + 1], NO_RANK)
+        if i:
+            found[i - 1] = rank_of.get(pieces[i - 1] + pieces[i], NO_RANK)
+    return [rank_of[p] for p in pieces]
 
-    A heap gives the next pair and links between the pieces join it, so a long word takes little more
-    time for each of its bytes than a short one.
+
+def merged_by_heap(word: bytes, rank_of: dict[bytes, int]) -> list[int]:
+    """The ids of a long word: a heap gives the pair of lowest rank, and links between the pieces join it.
+
+    Each byte takes little more time than in a short word.
     """
     pieces: list[bytes | None] = [word[i:i + 1] for i in range(len(word))]
     end = len(pieces)
@@ -137,7 +154,9 @@ class Words(dict):
         self.split = regex.compile(SPLIT.replace(SPACE, r"\p{White_Space}")).findall
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(merged_pieces(word.encode(), self.ranks), "<u4").tobytes()
+        data = word.encode()
+        merged = merged_by_search if len(data) <= SEARCHED_BYTES else merged_by_heap
+        ids = np.array(merged(data, self.ranks), "<u4").tobytes()
         if len(word) <= KEPT_LENGTH:
             if len(self) > len(self.known) + MEMORY:
                 self.clear()
