@@ -40,7 +40,7 @@ KEPT_LENGTH = 60
 SEARCHED_BYTES = 50
 NO_RANK = 1 << 31
 #: Further words remembered by a Python worker; the memory starts afresh beyond it.
-MEMORY = 100_000
+MEMORY = 200_000
 
 
 def literal_map(entries: dict[str, int]) -> tuple[Column, int]:
