@@ -9,7 +9,7 @@ from ledgermend.functions.carrying import last_known
 from ledgermend.operators.balances import payload_number
 
 #: Positions that are looked at together when runs of missing ones are searched.
-BLOCK_POSITIONS = 1_000_000
+BLOCK_POSITIONS = 10_000
 
 
 def missing_runs(rows: DataFrame, keys: list[str], position: str, at: str,
