@@ -15,7 +15,7 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -235,10 +235,17 @@ def fold_commands(commands: DataFrame, seed: DataFrame | None = None) -> DataFra
     return ordered.mapInArrow(_fold_partition, TRANSITIONS)
 
 
-# The replay of payments whose refunds stay within their capture.
+# The replay of payments whose refunds stay within their capture, in SQL expressions.
 
-def _upto() -> Window:
-    return Window.partitionBy("payment_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+UPTO = "OVER (PARTITION BY payment_id ORDER BY seq ROWS UNBOUNDED PRECEDING)"
+RATE_OK = f"coalesce(fee_bps BETWEEN 0 AND {MAX_BPS}, false)"
+POSITIVE = "coalesce(amount_cents > 0, false)"
+REFUND_REASON = f"WHEN NOT {POSITIVE} THEN 'non-positive amount' WHEN captured IS NULL THEN 'refund exceeds capture'"
+
+
+def _fee_sql(captured: str, refunded: str, bps: str) -> str:
+    """:func:`fee_due` as SQL text."""
+    return f"CAST(floor((CAST({captured} - {refunded} AS DECIMAL(38,0)) * {bps} + 5000) / 10000) AS BIGINT)"
 
 
 def _once(commands: DataFrame) -> DataFrame:
@@ -246,40 +253,34 @@ def _once(commands: DataFrame) -> DataFrame:
     return commands.select(*COMMANDS_SCHEMA.fieldNames()).repartition("payment_id").dropDuplicates(["payment_id", "seq"])
 
 
-def _positive() -> Column:
-    return F.coalesce(F.col("amount_cents") > 0, F.lit(False))
-
-
-def _sums_of_refunds(rows: DataFrame, before: Column) -> DataFrame:
+def _sums_of_refunds(rows: DataFrame, before: str) -> DataFrame:
     """Add ``refunded``, the sum of refunds that count, and ``exceeds`` where it ever passes the capture.
 
     ``captured`` is null while nothing can be refunded, and ``before`` is what had been refunded already.
     """
-    counts = (F.col("command") == "REFUND") & _positive() & F.col("captured").isNotNull()
-    rows = rows.withColumn("refund", F.when(counts, F.col("amount_cents")).otherwise(0))
-    rows = rows.withColumn("refunded", before + F.sum("refund").over(_upto()))
-    return rows.withColumn("exceeds", F.coalesce(F.max((F.col("refund") > 0) & (F.col("refunded") > F.col("captured"))).over(
-        Window.partitionBy("payment_id")), F.lit(False)))
+    counted = rows.selectExpr("*", f"CASE WHEN command = 'REFUND' AND {POSITIVE} AND captured IS NOT NULL "
+                                   "THEN amount_cents ELSE 0 END AS refund")
+    return counted.selectExpr("*", f"{before} + sum(refund) {UPTO} AS refunded").selectExpr(
+        "*", "coalesce(max(refund > 0 AND refunded > captured) OVER (PARTITION BY payment_id), false) AS exceeds")
+
 
+def _as_transitions(rows: DataFrame, state: dict[str, str], fee_before: str) -> DataFrame:
+    """:data:`TRANSITIONS` of rows with a ``reason``: one per command, and one after a payment's last command.
 
-def _refund_reason() -> Column:
-    return F.when(~_positive(), "non-positive amount").when(F.col("captured").isNull(), "refund exceeds capture")
+    A row ``exists`` where its payment does after the command.
+    """
+    own = {"command": "command", "accepted": "reason IS NULL", "reason": "reason", "command_amount_cents": "amount_cents",
+           "fee_before_cents": fee_before, "source_txid": "source_txid", "ts": "ts"}
+    shown = rows.selectExpr(
+        "payment_id", "seq", "changed", *[f"{value} AS own_{name}" for name, value in own.items()],
+        *[f"CASE WHEN exists THEN {value} END AS state_{name}" for name, value in state.items()],
+        "CASE WHEN exists AND lead(seq) OVER (PARTITION BY payment_id ORDER BY seq) IS NULL "
+        "THEN array('command', 'final') ELSE array('command') END AS kinds").selectExpr("*", "explode(kinds) AS kind")
 
+    def value(name: str) -> str:
+        return f"CASE WHEN kind = 'command' THEN own_{name} END" if name in own else f"state_{name}" if name in state else name
 
-def _as_transitions(rows: DataFrame, state: dict[str, Column], fee_before: Column) -> DataFrame:
-    """:data:`TRANSITIONS` of rows with a ``reason``: one per command, and one after a payment's last command."""
-    last = F.lead("seq").over(Window.partitionBy("payment_id").orderBy("seq")).isNull()
-    kinds = F.when(last & F.col("exists"), F.array(F.lit("command"), F.lit("final"))).otherwise(F.array(F.lit("command")))
-    own = {"command": F.col("command"), "accepted": F.col("reason").isNull(), "reason": F.col("reason"),
-           "command_amount_cents": F.col("amount_cents"), "fee_before_cents": fee_before, "source_txid": F.col("source_txid"),
-           "ts": F.col("ts")}
-    known = {name: F.when(F.col("exists"), value) for name, value in state.items()}
-    plain = rows.select("payment_id", "seq", "changed", kinds.alias("kinds"), F.struct(*[c.alias(n) for n, c in own.items()]).alias("own"),
-                        F.struct(*[c.alias(n) for n, c in known.items()]).alias("state"))
-    shown = plain.select("payment_id", "seq", "changed", "own", "state", F.explode("kinds").alias("kind"))
-    return shown.select(*[
-        (F.when(F.col("kind") == "command", F.col(f"own.{f.name}")) if f.name in own
-         else F.col(f"state.{f.name}") if f.name in state else F.col(f.name)).cast(f.dataType).alias(f.name) for f in TRANSITIONS])
+    return shown.selectExpr(*[f"CAST({value(f.name)} AS {f.dataType.simpleString()}) AS {f.name}" for f in TRANSITIONS])
 
 
 def replay(commands: DataFrame) -> DataFrame:
@@ -288,41 +289,36 @@ def replay(commands: DataFrame) -> DataFrame:
     A payment begins with its first valid authorization or direct capture, and an authorized one is
     captured by the first valid capture after that. From then on refunds add up.
     """
-    command, upto = F.col("command"), _upto()
-    direct = command == "DIRECT_CAPTURE"
-    bad_start = F.when(~_positive(), "non-positive amount").when(F.col("merchant_id").isNull(), "missing merchant").when(
-        direct & ~bps_valid(F.col("fee_bps")), "invalid fee rate")
-    start = F.struct("seq", "command", "merchant_id", "amount_cents", "fee_bps")
-    starts = command.isin("AUTHORIZE", "DIRECT_CAPTURE")
-    rows = _once(commands).withColumn("bad_start", bad_start).withColumn("start", F.first(
-        F.when(starts & F.col("bad_start").isNull(), start), ignorenulls=True).over(upto))
-    by_capture = F.first(F.when((command == "CAPTURE") & F.col("start").isNotNull() & bps_valid(F.col("fee_bps")),
-                                F.struct("seq", "fee_bps")), ignorenulls=True).over(upto)
-    rows = rows.withColumn("by_capture", by_capture).withColumn("capture", F.when(
-        F.col("start.command") == "DIRECT_CAPTURE", F.struct("start.seq", "start.fee_bps")).otherwise(F.col("by_capture")))
-    rows = _sums_of_refunds(rows.withColumn("captured", F.when(F.col("capture").isNotNull(), F.col("start.amount_cents"))), F.lit(0))
-
-    here, unknown = F.col("seq"), F.col("start").isNull()
-    reason = (F.when(starts, F.when(unknown, F.col("bad_start")).when(F.col("start.seq") != here, "payment exists"))
-              .when(~command.isin("CAPTURE", "REFUND") | command.isNull(), "unknown command").when(unknown, "unknown payment")
-              .when(command == "REFUND", _refund_reason())
-              .when(F.col("capture").isNull(), "invalid fee rate").when(F.col("capture.seq") != here, "not authorized"))
-    easy = rows.filter(~F.col("exceeds")).withColumn("reason", reason).withColumn("exists", ~unknown).withColumn("changed", ~unknown)
-    taken = F.col("reason").isNull()
-    writer = F.last(F.when(taken, F.struct("code_version", "config_version", "ts")), ignorenulls=True).over(upto)
-    easy = easy.withColumn("writer", writer).withColumn("version", F.sum(taken.cast("long")).over(upto) - 1)
-
-    captured, bps = F.coalesce("captured", F.lit(0)), F.coalesce("capture.fee_bps", F.lit(0))
-    fee, refunded = fee_due(captured, F.col("refunded"), bps), F.col("refunded")
-    status = F.when(F.col("captured").isNull(), "AUTHORIZED").when(refunded == 0, "CAPTURED").when(
-        refunded == captured, "REFUNDED").otherwise("PARTIALLY_REFUNDED")
-    fee_before = F.when(F.col("start.seq") < here, F.when(F.col("capture.seq") < here, fee_due(
-        captured, refunded - F.col("refund"), bps)).otherwise(0))
+    bad_start = (f"CASE WHEN NOT {POSITIVE} THEN 'non-positive amount' WHEN merchant_id IS NULL THEN 'missing merchant' "
+                 f"WHEN command = 'DIRECT_CAPTURE' AND NOT {RATE_OK} THEN 'invalid fee rate' END")
+    rows = _once(commands).selectExpr("*", f"""
+        first(CASE WHEN command IN ('AUTHORIZE', 'DIRECT_CAPTURE') AND {bad_start} IS NULL
+              THEN struct(seq, command, merchant_id, amount_cents, fee_bps) END) IGNORE NULLS {UPTO} AS start""")
+    rows = rows.selectExpr("*", f"""
+        CASE WHEN start.command = 'DIRECT_CAPTURE' THEN struct(start.seq, start.fee_bps)
+             ELSE first(CASE WHEN command = 'CAPTURE' AND start IS NOT NULL AND {RATE_OK} THEN struct(seq, fee_bps) END)
+                  IGNORE NULLS {UPTO} END AS capture""")
+    rows = _sums_of_refunds(rows.selectExpr("*", "CASE WHEN capture IS NOT NULL THEN start.amount_cents END AS captured"), "0")
+
+    easy = rows.filter("NOT exceeds").selectExpr("*", "start IS NOT NULL AS exists", "start IS NOT NULL AS changed", f"""
+        CASE WHEN command IN ('AUTHORIZE', 'DIRECT_CAPTURE')
+             THEN CASE WHEN start IS NULL THEN {bad_start} WHEN start.seq <> seq THEN 'payment exists' END
+             WHEN command IS NULL OR command NOT IN ('CAPTURE', 'REFUND') THEN 'unknown command'
+             WHEN start IS NULL THEN 'unknown payment'
+             WHEN command = 'REFUND' THEN CASE {REFUND_REASON} END
+             WHEN capture IS NULL THEN 'invalid fee rate' WHEN capture.seq <> seq THEN 'not authorized' END AS reason""")
+    easy = easy.selectExpr(
+        "*", f"last(CASE WHEN reason IS NULL THEN struct(code_version, config_version, ts) END) IGNORE NULLS {UPTO} AS writer",
+        f"count_if(reason IS NULL) {UPTO} - 1 AS version", "coalesce(captured, 0) AS taken", "coalesce(capture.fee_bps, 0) AS bps")
+    fee = _fee_sql("taken", "refunded", "bps")
     done = _as_transitions(easy, {
-        "merchant_id": F.col("start.merchant_id"), "amount_cents": F.col("start.amount_cents"), "fee_bps": bps, "fee_cents": fee,
-        "merchant_net_cents": captured - refunded - fee, "status": status, "captured_cents": captured,
-        "refunded_cents": refunded, "code_version": F.col("writer.code_version"), "config_version": F.col("writer.config_version"),
-        "row_version": F.col("version"), "updated_at": F.col("writer.ts")}, fee_before)
+        "merchant_id": "start.merchant_id", "amount_cents": "start.amount_cents", "fee_bps": "bps", "fee_cents": fee,
+        "merchant_net_cents": f"taken - refunded - {fee}",
+        "status": "CASE WHEN captured IS NULL THEN 'AUTHORIZED' WHEN refunded = 0 THEN 'CAPTURED' "
+                  "WHEN refunded = captured THEN 'REFUNDED' ELSE 'PARTIALLY_REFUNDED' END",
+        "captured_cents": "taken", "refunded_cents": "refunded", "code_version": "writer.code_version",
+        "config_version": "writer.config_version", "row_version": "version", "updated_at": "writer.ts"},
+        f"CASE WHEN start.seq < seq THEN CASE WHEN capture.seq < seq THEN {_fee_sql('taken', '(refunded - refund)', 'bps')} ELSE 0 END END")
     return done.unionByName(fold_commands(rows.filter("exceeds").select(*COMMANDS_SCHEMA.fieldNames())))
 
 
@@ -436,28 +432,22 @@ def refund_transitions(commands: DataFrame, payments: DataFrame) -> DataFrame:
     targets = distinct_payments(payments.join(refunds.select("payment_id"), "payment_id", "left_semi"))
     stored = targets.select("payment_id", F.struct(*[
         F.col(name) for name, _ in STATE_FIELDS]).alias("stored"))
-    captured, before = F.col("stored.captured_cents"), F.coalesce("stored.refunded_cents", F.lit(0))
-    rows = _sums_of_refunds(_once(refunds).join(stored, "payment_id", "left").withColumn(
-        "captured", F.when(captured > 0, captured)), before)
-
-    upto, exists = _upto(), F.col("stored").isNotNull()
-    easy = rows.filter(~F.col("exceeds")).withColumn("exists", exists).withColumn(
-        "reason", F.when(~exists, "unknown payment").otherwise(_refund_reason()))
-    taken = F.col("reason").isNull()
-    writer = F.last(F.when(taken, F.struct("code_version", "config_version", "ts")), ignorenulls=True).over(upto)
-    easy = easy.withColumn("writer", writer).withColumn("steps", F.sum(taken.cast("long")).over(upto)).withColumn(
-        "changed", F.col("steps") > 0)
-
-    refunded, bps = F.col("refunded"), F.col("stored.fee_bps")
-    fee = fee_due(captured, refunded, bps)
-    now = {"fee_cents": fee, "merchant_net_cents": captured - refunded - fee,
-           "status": F.when(refunded == captured, "REFUNDED").otherwise("PARTIALLY_REFUNDED"), "refunded_cents": refunded,
-           "code_version": F.col("writer.code_version"), "config_version": F.col("writer.config_version"),
-           "row_version": F.col("stored.row_version") + F.col("steps"), "updated_at": F.col("writer.ts")}
-    state = {name: F.when(F.col("changed"), now[name]).otherwise(F.col(f"stored.{name}")) if name in now
-             else F.col(f"stored.{name}") for name, _ in STATE_FIELDS}
-    fee_before = F.when(exists, F.when((captured > 0) & bps.isNotNull(), fee_due(
-        captured, refunded - F.col("refund"), bps)).otherwise(F.col("stored.fee_cents")))
+    rows = _sums_of_refunds(_once(refunds).join(stored, "payment_id", "left").selectExpr(
+        "*", "CASE WHEN stored.captured_cents > 0 THEN stored.captured_cents END AS captured"), "coalesce(stored.refunded_cents, 0)")
+
+    easy = rows.filter("NOT exceeds").selectExpr("*", "stored IS NOT NULL AS exists", f"""
+        CASE WHEN stored IS NULL THEN 'unknown payment' {REFUND_REASON} END AS reason""").selectExpr(
+        "*", f"last(CASE WHEN reason IS NULL THEN struct(code_version, config_version, ts) END) IGNORE NULLS {UPTO} AS writer",
+        f"count_if(reason IS NULL) {UPTO} AS steps").selectExpr("*", "steps > 0 AS changed")
+    fee = _fee_sql("captured", "refunded", "stored.fee_bps")
+    now = {"fee_cents": fee, "merchant_net_cents": f"captured - refunded - {fee}",
+           "status": "CASE WHEN refunded = captured THEN 'REFUNDED' ELSE 'PARTIALLY_REFUNDED' END", "refunded_cents": "refunded",
+           "code_version": "writer.code_version", "config_version": "writer.config_version",
+           "row_version": "stored.row_version + steps", "updated_at": "writer.ts"}
+    state = {name: f"CASE WHEN changed THEN {now[name]} ELSE stored.{name} END" if name in now else f"stored.{name}"
+             for name, _ in STATE_FIELDS}
+    fee_before = (f"CASE WHEN captured IS NOT NULL AND stored.fee_bps IS NOT NULL "
+                  f"THEN {_fee_sql('captured', '(refunded - refund)', 'stored.fee_bps')} ELSE stored.fee_cents END")
     hard = rows.filter("exceeds").select(*COMMANDS_SCHEMA.fieldNames())
     return _as_transitions(easy, state, fee_before).unionByName(
         fold_commands(hard, seed=targets.join(hard.select("payment_id"), "payment_id", "left_semi")))
