@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ledgermend.functions.keys import natural_uuid_text
 from ledgermend.functions.scalars import scalar_of
 from ledgermend.operators import (balances, checks, jobs, lifecycle, lineage, outbox, reconciliation, repair, reports,
-                                  onset, sketches, timelines)
+                                  onset, seals, sketches, timelines)
 from ledgermend.plans import comparison, planning
 from ledgermend.sources.tables import Tables
 
@@ -509,6 +509,27 @@ def audit_trail(spark: SparkSession, data_dir: str, job_id: str | None = None,
     return jobs.audit_trail(evaluated, job, jobs.job_status(t.repair_jobs, after))
 
 
+def audit_seal(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Seal the audit history day by day and store the seals in the work folder.
+
+    Raises :class:`seals.BrokenSeal`, naming the first such day, when a day that an earlier call sealed
+    has changed; nothing is stored then.
+    """
+    from ledgermend.session import fresh_dir
+    from ledgermend.sources.tables import committed_children
+
+    store = open_store(spark, data_dir, work_dir)
+    root = f"{store.work}/seals"
+    target = fresh_dir(spark, "seals", root)
+    now = seals.daily_seals(store.audit())
+    earlier = committed_children(spark, root)
+    if earlier:
+        broken = seals.first_broken_day(spark.read.parquet(*earlier), now)
+        if broken is not None:
+            raise seals.BrokenSeal(f"the audit rows of {broken} have changed since they were sealed")
+    return store.write(now.withColumn("run", F.lit(target.rsplit("/", 1)[1])), target).drop("run")
+
+
 def dry_run_proof(spark: SparkSession, data_dir: str, job_id: str | None = None,
                   work_dir: str | None = None) -> DataFrame:
     """Attempts to run each dry-run job, which must be refused, and compares version sums around the attempts."""
