@@ -14,7 +14,6 @@ from typing import Any
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgermend.schemas import CONFLICT_ERROR, ROLLBACK_ERROR
@@ -136,25 +135,3 @@ def guarded_write_back(runnable: DataFrame, connect: Callable[[], Any], stamp: s
             conn.close()
 
     return spread.mapInPandas(write, OUTCOME)
-
-
-def load_live_store(frame: DataFrame, table: str, connect: Callable[[], Any]) -> int:
-    """Insert a table's rows into the live store from the tasks (test and seeding helper)."""
-    columns = frame.columns
-    marks = ", ".join("?" for _ in columns)
-    ship_package(frame.sparkSession)
-
-    def insert(batches):
-        conn = connect()
-        try:
-            for pdf in batches:
-                rows = [tuple(None if pd.isna(v) else (str(v) if isinstance(v, pd.Timestamp) else v) for v in r)
-                        for r in pdf.itertuples(index=False)]
-                conn.executemany(f"INSERT OR IGNORE INTO {table} ({', '.join(columns)}) VALUES ({marks})", rows)
-                conn.commit()
-                yield pd.DataFrame({"rows": [len(rows)]})
-        finally:
-            conn.close()
-
-    counted = frame.mapInPandas(insert, "rows long").agg(F.sum("rows")).collect()[0][0]
-    return int(counted or 0)

@@ -7,12 +7,34 @@ import os
 import sqlite3
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from ledgermend.operators import checks, repair
 from ledgermend.sources import jdbc
 
 
+def load_live_store(frame, table, connect):
+    """Insert a table's rows into the live store from the tasks."""
+    columns = frame.columns
+    marks = ", ".join("?" for _ in columns)
+
+    def insert(batches):
+        conn = connect()
+        try:
+            for pdf in batches:
+                rows = [tuple(None if pd.isna(v) else (str(v) if isinstance(v, pd.Timestamp) else v) for v in r)
+                        for r in pdf.itertuples(index=False)]
+                conn.executemany(f"INSERT OR IGNORE INTO {table} ({', '.join(columns)}) VALUES ({marks})", rows)
+                conn.commit()
+                yield pd.DataFrame({"rows": [len(rows)]})
+        finally:
+            conn.close()
+
+    counted = frame.mapInPandas(insert, "rows long").agg(F.sum("rows")).collect()[0][0]
+    return int(counted or 0)
+
+
 def test_partitioned_scan_reads_every_row_in_ranges(spark):
     folder = tempfile.mkdtemp(prefix="derby-test-")
     url = f"jdbc:derby:{folder}/db;create=true"
@@ -37,8 +59,8 @@ def _live_store(spark, data_root, folder):
             conn.execute(statement)
     payments = checks.distinct_payments(spark.read.parquet(f"{data_root}/{folder}/payments.parquet"))
     ledger = spark.read.parquet(f"{data_root}/{folder}/ledger_entries.parquet").dropDuplicates(["entry_id"])
-    assert jdbc.load_live_store(payments, "payments", connect) == payments.count()
-    jdbc.load_live_store(ledger, "ledger_entries", connect)
+    assert load_live_store(payments, "payments", connect) == payments.count()
+    load_live_store(ledger, "ledger_entries", connect)
     return connect
 
 
