@@ -18,7 +18,7 @@ from ledgermend.functions.scalars import scalar_of
 from ledgermend.operators import (balances, checks, jobs, lifecycle, lineage, outbox, reconciliation, repair, reports,
                                   onset, seals, sketches, timelines)
 from ledgermend.plans import comparison, planning
-from ledgermend.sources.tables import Tables
+from ledgermend.sources.tables import Tables, table_path
 
 BAD_CONFIG = "bad-fees-v2"
 TARGET_BPS = 290
@@ -107,6 +107,31 @@ def stale_event_fees(spark: SparkSession, data_dir: str, work_dir: str | None =
     return balances.stale_event_fees(t.outbox_events, t.payments)
 
 
+def fee_correction_events(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Append an event to the outbox for each payment whose latest event states an old fee; returns these events.
+
+    A stopped run leaves nothing that counts, and the next one adds the same events. With the same
+    work folder, the relay sends them.
+    """
+    from ledgermend.session import fresh_dir
+
+    store = open_store(spark, data_dir, work_dir)
+    t = store.tables()
+    events = store.write(balances.fee_correction_events(t.outbox_events, t.payments),
+                         fresh_dir(spark, "events", f"{store.work}/fee-corrections"))
+    if not events.isEmpty():
+        last = t.outbox_events.agg(F.max("sequence_id")).first()[0] or 0
+        store.write(balances.numbered_events(events, last, F.current_timestamp()),
+                    table_path(fresh_dir(spark, "corrections", f"{store.work}/events"), "outbox_events"))
+    return events.drop("event_id", "source_txid")
+
+
+def payment_history(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every version of every payment, with the time it held, to look up what was charged at any moment."""
+    t = _t(spark, data_dir, work_dir)
+    return reconciliation.payment_history(t.payment_commands, t.repair_items)
+
+
 def payment_reconciliation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     t = _t(spark, data_dir, work_dir)
     return reconciliation.payment_reconciliation(t.payment_commands, t.repair_items, t.payments)
@@ -734,7 +759,13 @@ def outbox_relay(spark: SparkSession, data_dir: str, work_dir: str | None = None
     from ledgermend.streaming import jobs as streams
 
     topic, acks, checkpoint = _stream_dirs(spark, work_dir, "relay", "topic", "acks", "checkpoint")
-    return streams.outbox_relay(spark, data_dir, topic, acks, checkpoint)
+    sent = streams.outbox_relay(spark, data_dir, topic, acks, checkpoint)
+    # Events that other jobs added are a source of their own each, since a stream can't gain sources later.
+    for added in open_store(spark, data_dir, work_dir).event_dirs() if work_dir else []:
+        name = added.rstrip("/").rsplit("/", 1)[1]
+        sent = sent.unionByName(streams.outbox_relay(
+            spark, added, *_stream_dirs(spark, work_dir, f"relay/added/{name}", "topic", "acks", "checkpoint")))
+    return sent
 
 
 def lineage_ingest_stream(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

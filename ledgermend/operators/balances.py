@@ -61,18 +61,22 @@ FROM d
 """
 
 
+def _stale(outbox: DataFrame, payments: DataFrame, of_event: tuple[str, ...], of_payment: tuple[str, ...]) -> DataFrame:
+    """Payments whose latest event states another fee than they have, with columns of both."""
+    stated = outbox.withColumn("event_fee_cents", F.coalesce(payload_number("feeCents"), F.lit(0)))
+    latest = stated.groupBy(F.col("aggregate_id").alias("payment_id")).agg(
+        F.max_by(F.struct(*of_event, "event_fee_cents"), "sequence_id").alias("e")).select("payment_id", "e.*")
+    current = payments.select("payment_id", *of_payment, "fee_cents").dropDuplicates()
+    return latest.join(current, "payment_id").filter(F.col("event_fee_cents") != F.col("fee_cents"))
+
+
 def stale_event_fees(outbox: DataFrame, payments: DataFrame) -> DataFrame:
     """Payments whose latest event states another fee than they have now.
 
     A repair publishes no event, so consumers of the events keep the old fee of these payments.
     """
-    fields = ("event_id", "sequence_id", "config_version", "event_fee_cents")
-    stated = outbox.withColumn("event_fee_cents", F.coalesce(payload_number("feeCents"), F.lit(0)))
-    latest = stated.groupBy(F.col("aggregate_id").alias("payment_id")).agg(
-        F.max_by(F.struct(*fields), "sequence_id").alias("e")).select("payment_id", "e.*")
-    current = payments.select("payment_id", "fee_cents").dropDuplicates()
-    return latest.join(current, "payment_id").filter(F.col("event_fee_cents") != F.col("fee_cents")).select(
-        "payment_id", *fields, "fee_cents")
+    return _stale(outbox, payments, ("event_id", "sequence_id", "config_version"), ()).select(
+        "payment_id", "event_id", "sequence_id", "config_version", "event_fee_cents", "fee_cents")
 
 
 STALE_EVENT_FEES_SQL = """
@@ -88,6 +92,54 @@ WHERE event_fee_cents <> fee_cents
 """
 
 
+FEE_CORRECTED = "PAYMENT_FEE_CORRECTED"
+
+
+def fee_correction_events(outbox: DataFrame, payments: DataFrame) -> DataFrame:
+    """One event for each payment whose latest event states a fee that is no longer true.
+
+    The id comes from the event that it corrects, so a repeated run gives the same one, and a
+    payment that is repaired again later gets another. The transaction is that of the corrected event.
+    """
+    stale = _stale(outbox, payments, ("event_id", "source_txid"),
+                   ("code_version", "config_version", "fee_bps", "merchant_net_cents"))
+    payload = F.to_json(F.struct(
+        F.col("payment_id").alias("paymentId"), F.col("fee_bps").alias("feeBps"), F.col("fee_cents").alias("feeCents"),
+        F.col("merchant_net_cents").alias("merchantNetCents")))
+    return stale.select(
+        natural_uuid(F.lit("fee-correction"), "event_id").alias("event_id"), F.col("payment_id").alias("aggregate_id"),
+        F.lit(FEE_CORRECTED).alias("event_type"), "source_txid", "code_version", "config_version", "fee_bps", "fee_cents",
+        "merchant_net_cents", payload.alias("payload"))
+
+
+FEE_CORRECTION_EVENTS_SQL = f"""
+WITH e AS (
+  SELECT aggregate_id, max_by(coalesce(CAST(payload->>'$.feeCents' AS BIGINT), 0), sequence_id) AS stated
+  FROM outbox_events GROUP BY aggregate_id)
+SELECT DISTINCT aggregate_id, '{FEE_CORRECTED}' AS event_type, code_version, config_version, fee_bps, fee_cents,
+       merchant_net_cents, CAST(json_object('paymentId', payment_id, 'feeBps', fee_bps, 'feeCents', fee_cents,
+                                            'merchantNetCents', merchant_net_cents) AS VARCHAR) AS payload
+FROM e JOIN payments ON payment_id = aggregate_id
+WHERE stated <> fee_cents
+"""
+
+#: Groups in which new events are counted, so that no task numbers all of them.
+NUMBERING_GROUPS = 1024
+
+
+def numbered_events(events: DataFrame, last_sequence_id: int, created_at: Column) -> DataFrame:
+    """New events in the outbox layout, unpublished, with numbers that follow ``last_sequence_id`` without gaps."""
+    grouped = events.withColumn("group", F.pmod(F.xxhash64("event_id"), F.lit(NUMBERING_GROUPS)))
+    before = Window.orderBy("group").rowsBetween(Window.unboundedPreceding, -1)
+    counts = grouped.groupBy("group").agg(F.count("event_id").alias("n"))
+    starts = counts.select("group", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    place = F.row_number().over(Window.partitionBy("group").orderBy("event_id"))
+    return grouped.withColumn("place", place).join(starts, "group").select(
+        (F.lit(last_sequence_id).cast("long") + F.col("start") + F.col("place")).alias("sequence_id"), "event_id",
+        "aggregate_id", "event_type", "source_txid", "code_version", "config_version", "payload",
+        created_at.alias("created_at"), F.lit(None).cast("timestamp").alias("published_at"))
+
+
 def owed_legs(outbox: DataFrame, items: DataFrame) -> DataFrame:
     """The three ledger legs that each capture and refund event owes.
 

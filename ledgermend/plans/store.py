@@ -27,7 +27,8 @@ from ledgermend.operators import repair
 from ledgermend.plans import planning
 from ledgermend.schemas import ITEM_COLUMNS, JOBS, PAYMENT_COLUMNS, UNFINISHED_STATES
 from ledgermend.session import fresh_dir
-from ledgermend.sources.tables import Tables, committed, committed_children, list_children, path_exists, read_many
+from ledgermend.sources.tables import (Tables, committed, committed_children, list_children, path_exists, read_many,
+                                       table_path)
 
 HEADER_COLUMNS = (*JOBS.fieldNames(), "plan_fingerprint")
 UPDATE_COLUMNS = ("job_id", "payment_id", "state", "error", "attempt_count", "worker_id", "claimed_at",
@@ -153,11 +154,21 @@ class RepairStore:
                  for p in committed_children(self.spark, f"{self.work}/lineage/{s}")]
         return self.base.record_lineage.unionByName(read_many(self.spark, parts, "record_lineage"))
 
+    def event_dirs(self) -> list[str]:
+        """Folders with events that jobs added to the outbox, each laid out like a folder of stored tables."""
+        return [d for d in list_children(self.spark, f"{self.work}/events")
+                if committed(self.spark, table_path(d, "outbox_events"))]
+
+    def outbox(self) -> DataFrame:
+        added = [table_path(d, "outbox_events") for d in self.event_dirs()]
+        return self.base.outbox_events.unionByName(read_many(self.spark, added, "outbox_events"))
+
     def tables(self) -> Tables:
         """The current state as a :class:`Tables`, for the read-only operators."""
         return self.base.with_tables(payments=self.payments(), ledger_entries=self.ledger(),
                                      audit_log=self.audit(), repair_jobs=self.jobs().select(*JOBS.fieldNames()),
-                                     repair_items=self.items(), record_lineage=self.lineage())
+                                     repair_items=self.items(), record_lineage=self.lineage(),
+                                     outbox_events=self.outbox())
 
     def write(self, frame: DataFrame, path: str) -> DataFrame:
         """Write a new dataset (never replacing one) and return it read back from storage."""

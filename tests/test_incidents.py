@@ -61,6 +61,23 @@ def test_missing_legs_are_posted_once(spark, data_root):
     assert commands.ledger_backfill(spark, data, work_dir=work).count() == 0
 
 
+def test_corrected_fees_are_announced_once_and_relayed(spark, data_root):
+    data, work = f"{data_root}/sf0.01", tempfile.mkdtemp(prefix="correction-test-")
+    waiting = commands.outbox_relay(spark, data, work_dir=work).count()
+    stored = commands._t(spark, data).outbox_events
+    count, last = stored.count(), stored.agg(F.max("sequence_id")).first()[0]
+    added = commands.fee_correction_events(spark, data, work_dir=work).count()
+    assert added == commands.stale_event_fees(spark, data).count() > 0
+    assert commands.stale_event_fees(spark, data, work_dir=work).isEmpty()
+    assert commands.fee_correction_events(spark, data, work_dir=work).isEmpty()
+    outbox = commands._t(spark, data, work).outbox_events
+    assert outbox.count() == count + added == outbox.select("event_id").distinct().count()
+    new = outbox.filter(F.col("sequence_id") > last).select("sequence_id").collect()
+    assert sorted(r[0] for r in new) == list(range(last + 1, last + 1 + added))
+    assert commands.outbox_relay(spark, data, work_dir=work).count() == waiting + added
+    assert commands.outbox_relay(spark, data, work_dir=work).count() == waiting + added
+
+
 def test_equal_refund_legs_settle_the_oldest_event_first(spark):
     # p1: two equal refunds of 1,000 at 290 bps, each moving 29 cents of fee; p2 was never captured.
     outbox = spark.createDataFrame([

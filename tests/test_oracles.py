@@ -71,6 +71,7 @@ CASES = {
     "capture_authorized": (commands.capture_authorized, lifecycle.CAPTURE_AUTHORIZED_SQL),
     "merchant_statement": (commands.merchant_statement, balances.MERCHANT_STATEMENT_SQL),
     "stale_event_fees": (commands.stale_event_fees, balances.STALE_EVENT_FEES_SQL),
+    "fee_correction_events": (commands.fee_correction_events, balances.FEE_CORRECTION_EVENTS_SQL),
     "ledger_backfill": (commands.ledger_backfill, balances.LEDGER_BACKFILL_SQL),
     "plan_diff": (commands.plan_diff, comparison.PLAN_DIFF_SQL),
     "fee_watch_stream": (commands.fee_watch_stream, fee_watch.FEE_WATCH_SQL),

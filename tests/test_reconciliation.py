@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
+from comparing import rows_of
 from ledgermend import commands
-from ledgermend.operators.reconciliation import expected_payments, payment_reconciliation
+from ledgermend.operators.reconciliation import COMPARED, expected_payments, payment_history, payment_reconciliation
 from ledgermend.schemas import TABLE_SCHEMAS
 
 T0 = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
@@ -55,3 +59,48 @@ def test_most_stored_payments_are_explained(spark, data_root):
     found = commands.payment_reconciliation(spark, data).groupBy("finding", "differing").count().collect()
     stored = commands._t(spark, data).payments.select("payment_id").distinct().count()
     assert 0 < sum(r["count"] for r in found) < stored / 20, found
+
+
+def test_history_shows_what_was_charged_between_commands_and_repairs(spark):
+    def at(hour):
+        return T0.replace(hour=hour)
+
+    def timed(row, hour):
+        return (*row[:-1], at(hour))
+
+    log = spark.createDataFrame([
+        timed(command(1, "DIRECT_CAPTURE", "p1", 10_000, 790), 1), timed(command(2, "REFUND", "p1", 1_000), 5),
+        # This clock runs behind, so the version begins with the one ahead of it.
+        timed(command(3, "REFUND", "p1", 9_000), 4), timed(command(4, "REFUND", "p1", 1), 6),
+        timed(command(5, "AUTHORIZE", "p2", 10_000), 1), timed(command(6, "CAPTURE", "p2", bps=790), 5),
+        timed(command(7, "DIRECT_CAPTURE", "p3", 10_000, 790), 1), timed(command(7, "DIRECT_CAPTURE", "p3", 10_000, 790), 1),
+    ], TABLE_SCHEMAS["payment_commands"])
+    items = spark.createDataFrame([
+        ("j1", "p1", 0, "APPLIED", (290,), at(3)), ("j1", "p2", 0, "APPLIED", (290,), at(3)),
+        ("j1", "p3", 0, "ROLLED_BACK", (290,), None), ("j2", "p3", 2, "APPLIED", (200,), at(8)),
+        ("j2", "p3", 2, "APPLIED", (200,), at(8)), ("j1", "stranger", 0, "APPLIED", (290,), at(3))],
+        ITEMS + ", completed_at timestamp")
+    rows = payment_history(log, items).selectExpr(
+        "payment_id", "row_version", "change", "hour(valid_from)", "hour(valid_to)", "fee_bps", "fee_cents",
+        "merchant_net_cents", "status").collect()
+    assert sorted(map(tuple, rows)) == [
+        ("p1", 0, "DIRECT_CAPTURE", 1, 3, 790, 790, 9_210, "CAPTURED"),
+        ("p1", 1, "REPAIR", 3, 5, 290, 290, 9_710, "CAPTURED"),
+        ("p1", 2, "REFUND", 5, 5, 290, 261, 8_739, "PARTIALLY_REFUNDED"),
+        ("p1", 3, "REFUND", 5, None, 290, 0, 0, "REFUNDED"),
+        ("p2", 0, "AUTHORIZE", 1, 3, 0, 0, 0, "AUTHORIZED"), ("p2", 1, "REPAIR", 3, 5, 290, 0, 0, "AUTHORIZED"),
+        ("p2", 2, "CAPTURE", 5, None, 790, 790, 9_210, "CAPTURED"),
+        ("p3", 0, "DIRECT_CAPTURE", 1, 1, 790, 790, 9_210, "CAPTURED"),
+        ("p3", 2, "ROLLBACK", 1, 8, 790, 790, 9_210, "CAPTURED"), ("p3", 3, "REPAIR", 8, None, 200, 200, 9_800, "CAPTURED")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_last_versions_are_the_expected_payments(spark, data_root, folder):
+    t = commands._t(spark, f"{data_root}/{folder}")
+    history = commands.payment_history(spark, f"{data_root}/{folder}").cache()
+    assert history.count() == history.select("payment_id", "row_version").distinct().count() > 0
+    fields = ["payment_id", *[c for c in COMPARED if c in history.columns]]
+    last = history.join(history.groupBy("payment_id").agg(F.max("row_version").alias("row_version")),
+                        ["payment_id", "row_version"])
+    assert last.filter("valid_to IS NOT NULL").isEmpty()
+    assert rows_of(last.select(fields)) == rows_of(expected_payments(t.payment_commands, t.repair_items).select(fields))
