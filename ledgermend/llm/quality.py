@@ -9,7 +9,10 @@ the base rules.
 
 Smoothing pulls a ratio towards 0, the more so the fewer occurrences it rests on. An n-gram's weight
 is the share of the ratio that smoothing leaves, so a text scores alike on small and large corpora.
-The ratios reach the tasks as a file in the shared folder, which the workers of a machine map together.
+Rare n-grams that trusted text lacks weigh next to nothing and are left out of the ratios sent to the
+tasks. The others can't outgrow the trusted documents: there are at most as many as these hold, and
+sqrt(t) / (PRIOR * LEAST_RATIO) more for t occurrences in them, however large the corpus is. The workers
+of a machine map the files together.
 
 A null text has no words and fails the base rules. Without trusted documents all ratios are 0,
 so only the base rules decide.
@@ -42,6 +45,8 @@ HELD_GRAMS = 1 << 22
 TRUSTED_DOCUMENTS = 50_000
 #: Each counter is smoothed with this many occurrences for the square root of all trusted ones, 1 at least.
 PRIOR = 0.04
+#: Smallest log ratio that is sent to the tasks for an n-gram that trusted text lacks.
+LEAST_RATIO = 0.001
 #: Weight that each n-gram has besides its own, so that a text of unknown words scores near 0.
 LEAST_WEIGHT = 0.1
 MIN_SCORE = -0.16
@@ -171,8 +176,40 @@ def gram_counts(docs: DataFrame, trusted: list[int], buckets: int, part_buckets:
         add_up, "part int, corpus long, target long, counts binary")
 
 
-def log_ratios(docs: DataFrame, trusted: list[int]) -> str:
-    """Name of the file, sent to all machines, with the weighted ratios; counts cover every document."""
+class Ratios:
+    """Log ratio and weight by counter, out of ``buckets``: both are 0 for those that ``keys`` lacks.
+
+    ``keys`` are ascending and end with one that is no counter.
+    """
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray, buckets: int):
+        self.keys, self.values, self.buckets = keys, values.reshape(-1, 2), buckets
+
+    def __len__(self) -> int:
+        return self.buckets
+
+    def __getitem__(self, wanted: np.ndarray) -> np.ndarray:
+        wanted = wanted.astype(self.keys.dtype)
+        at = np.searchsorted(self.keys, wanted)
+        found = self.values[at]
+        found[self.keys[at] != wanted] = 0
+        return found
+
+
+def key_type(buckets: int) -> str:
+    return "<u4" if buckets < 1 << 32 else "<u8"
+
+
+def telling(ratios: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The counters whose ratio can change a score; ``target`` counts their occurrences in trusted text."""
+    return np.flatnonzero((target > 0) | (np.abs(ratios[:, 0]) >= LEAST_RATIO))
+
+
+def log_ratios(docs: DataFrame, trusted: list[int]) -> tuple[str, int]:
+    """Name of the files, sent to all machines, with the weighted ratios, and the number of counters.
+
+    The counts behind them cover every document.
+    """
     spark = docs.sparkSession
     prepare_workers(spark)
     buckets = bucket_count(docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0)
@@ -182,43 +219,47 @@ def log_ratios(docs: DataFrame, trusted: list[int]) -> str:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, data in zip(batch.column(0), batch.column(1)):
+            for part, data in zip(batch.column(0).to_pylist(), batch.column(1)):
                 both = np.frombuffer(data.as_py(), np.float32).astype(float).reshape(-1, 2)
-                ratios = weighted_ratios(both[:, 0], both[:, 1], corpus, target).astype(np.float16)
-                yield pa.RecordBatch.from_arrays([pa.array([part.as_py()], pa.int32()), pa.array([ratios.tobytes()])],
-                                                 names=["part", "ratios"])
+                ratios = weighted_ratios(both[:, 0], both[:, 1], corpus, target)
+                kept = telling(ratios, both[:, 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([part], pa.int32()), pa.array([(kept + part * part_buckets).astype(key_type(buckets)).tobytes()]),
+                     pa.array([ratios[kept].astype(np.float16).tobytes()])], names=["part", "keys", "ratios"])
 
     path = fresh_dir(spark, "ratios")
-    target_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file = target_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(target_path, False)
+    paths = [spark._jvm.org.apache.hadoop.fs.Path(path + kind) for kind in (".keys", ".values")]
+    files = [p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, False) for p in paths]
     try:
-        empty, written = bytearray(4 * part_buckets), 0
-        for row in counts.select("part", "counts").mapInArrow(compare, "part int, ratios binary").orderBy(
-                "part").toLocalIterator():
-            for _ in range(written, row.part):
-                file.write(empty)
-            file.write(bytearray(row.ratios))
-            written = row.part + 1
-        for _ in range(written, buckets // part_buckets):
-            file.write(empty)
+        for row in counts.select("part", "counts").mapInArrow(
+                compare, "part int, keys binary, ratios binary").orderBy("part").toLocalIterator():
+            files[0].write(bytearray(row["keys"]))
+            files[1].write(bytearray(row["ratios"]))
+        files[0].write(bytearray(np.array([buckets], key_type(buckets)).tobytes()))
+        files[1].write(bytearray(np.zeros(2, np.float16).tobytes()))
     finally:
-        file.close()
-    spark.sparkContext.addFile(path)
-    return path.rsplit("/", 1)[-1]
+        for file in files:
+            file.close()
+    for kind in (".keys", ".values"):
+        spark.sparkContext.addFile(path + kind)
+    return path.rsplit("/", 1)[-1], buckets
 
 
 @lru_cache(maxsize=2)
-def read_ratios(name: str) -> np.ndarray:
-    return np.memmap(SparkFiles.get(name), np.float16, "r").reshape(-1, 2)
+def read_ratios(name: str, buckets: int) -> Ratios:
+    keys = np.memmap(SparkFiles.get(name + ".keys"), key_type(buckets), "r")
+    values = np.memmap(SparkFiles.get(name + ".values"), np.float16, "r")
+    return Ratios(np.asarray(keys), np.asarray(values), buckets)
 
 
-def likeness(buckets: np.ndarray, ratios: np.ndarray) -> float:
+def likeness(buckets: np.ndarray, ratios: np.ndarray | Ratios) -> float:
     """Score of a text with these counters: 0 where it is like the trusted ones, or has no words."""
-    ratio, weight = ratios[buckets].sum(axis=0, dtype=np.float64)
+    # In ascending order, the search for each begins where the last one ended.
+    ratio, weight = ratios[np.sort(buckets)].sum(axis=0, dtype=np.float64)
     return float(ratio / (weight + LEAST_WEIGHT * max(len(buckets), 1)))
 
 
-def verdict(text: str, ratios: np.ndarray) -> tuple:
+def verdict(text: str, ratios: np.ndarray | Ratios) -> tuple:
     words = text.encode().split()
     hashes = word_hashes(words)
     repeated = repeated_words(hashes)
@@ -235,7 +276,7 @@ VERDICT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 def judge(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Each document's measures, score and verdict beside its ``keep`` columns (``doc_id``)."""
     ratios = log_ratios(docs, trusted_ids(labels))
-    return map_texts(docs, "text", VERDICT, lambda texts: [verdict(t, read_ratios(ratios)) for t in texts], keep or ["doc_id"])
+    return map_texts(docs, "text", VERDICT, lambda texts: [verdict(t, read_ratios(*ratios)) for t in texts], keep or ["doc_id"])
 
 
 def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:

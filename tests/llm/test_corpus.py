@@ -259,6 +259,36 @@ def test_quality_verdict_holds_as_the_corpus_grows(size):
     assert [s >= quality.MIN_SCORE for s in scores] == [True, True, False]
 
 
+def test_quality_ratios_stay_bounded_as_the_corpus_grows():
+    # The same trusted text beside ever more other words, each about as frequent as the one before.
+    rng = np.random.default_rng(3)
+    kept = []
+    for size in (1 << 14, 1 << 20, 1 << 24):
+        corpus, target = rng.poisson(30, size), np.zeros(size)
+        target[:3000] = rng.poisson(30, 3000)
+        ratios = quality.weighted_ratios(corpus, target, corpus.sum(), target.sum())
+        keys = quality.telling(ratios, target)
+        kept.append(len(keys))
+        table = quality.Ratios(np.append(keys, size).astype("<u4"), np.append(ratios[keys], [[0, 0]], axis=0), size)
+        for grams in (np.arange(2000), np.arange(2000, 5000), np.array([size - 1]), np.arange(0)):
+            assert abs(quality.likeness(grams, table) - quality.likeness(grams, ratios)) < 0.02
+        assert len(keys) <= 3000 + target.sum() ** 0.5 / quality.PRIOR / quality.LEAST_RATIO
+    assert kept[0] == 1 << 14 and kept[2] < 4000
+
+
+def test_repeated_words_and_lines_equal_plain_counts():
+    rng = random.Random(11)
+    for _ in range(300):
+        text = "".join(rng.choice(["a", "b", "a b a b a b a b", "\u00a0"]) + rng.choice(" \n\t") for _ in range(rng.randrange(60)))
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i:i + 8]) for i in range(len(words) - 7)]
+        repeated = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(8)}
+        lines = text.split("\n")
+        again = sum(bool(re.search(r"[^\x20\x09-\x0D]", x)) and x in lines[:i] for i, x in enumerate(lines))
+        assert quality.repeated_words(quality.word_hashes(text.encode().split())) == len(repeated)
+        assert quality.duplicate_lines(text) == again
+
+
 def test_quality_tells_rare_junk_apart_in_a_large_corpus(spark):
     # Made-up words: each is rare, and junk has its own ones.
     rng = random.Random(7)
