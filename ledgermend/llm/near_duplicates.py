@@ -98,18 +98,24 @@ def shared_tokens(docs: DataFrame, counts: np.ndarray, parts: int) -> DataFrame:
 
     With n tokens and o = ceil(n * PERCENT / 100), a similar set shares o tokens or more. So the
     first k shared ones lie among the first n - o + k tokens of either set.
+
+    Of documents with equal sets a task hands on the first and any with a smaller id than those before
+    it, so a large group of copies brings each task of the second pass a few postings for each of the first.
     """
     def deciding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least = {}
         for batch in batches:
             for start, texts in text_slices(batch.column(1)):
                 keys, tokens, sizes = [], [], []
                 for i, text in enumerate(texts, start):
-                    found = shingles(text)
-                    if len(found):
+                    found, key = shingles(text), batch.column(0)[i].as_py()
+                    same = xxhash.xxh3_128_digest(found.tobytes())
+                    if len(found) and key < least.get(same, key + 1):
+                        least[same] = key
                         size = len(found) - -(-PERCENT * len(found) // 100) + least_shared(len(found))
                         order = np.lexsort((found, counts[(found >> np.uint64(44)).astype(np.int64)]))
                         tokens.append(found[order[:size]])
-                        keys.append(np.full(len(tokens[-1]), batch.column(0)[i].as_py(), np.int64))
+                        keys.append(np.full(len(tokens[-1]), key, np.int64))
                         sizes.append(np.full(len(tokens[-1]), len(found), np.uint32))
                 if not keys:
                     continue
