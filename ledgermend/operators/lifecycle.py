@@ -163,12 +163,13 @@ class _Fold:
             if cols["kind"][i] == "S":
                 if not self.seeded:
                     self.seeded = True
-                    self.state = PaymentState(*(cols[name][i] if name != "updated_at" else cols["ts"][i]
-                                                for name, _ in STATE_FIELDS))
+                    stored = [cols[name if name != "updated_at" else "ts"][i] for name, _ in STATE_FIELDS]
+                    self.state = PaymentState(*stored) if any(value is not None for value in stored) else None
+                    self.last_seq = cols["seq"][i]
                 continue
             seq = cols["seq"][i]
-            if seq is not None and seq == self.last_seq:
-                continue  # an exact repeat of the previous command
+            if seq is not None and self.last_seq is not None and seq <= self.last_seq:
+                continue  # a repeat of a command applied before
             self.last_seq = seq
             before = self.state
             self.state, reason = apply_command(before, cols["command"][i], cols["merchant_id"][i],
@@ -213,8 +214,9 @@ def command_rows(commands: DataFrame) -> DataFrame:
 
 
 def seed_rows(payments: DataFrame) -> DataFrame:
+    last_seq = F.col("last_seq") if "last_seq" in payments.columns else F.lit(None).cast("long")
     return payments.select(
-        F.lit("S").alias("kind"), "payment_id", F.lit(None).cast("long").alias("seq"),
+        F.lit("S").alias("kind"), "payment_id", last_seq.alias("seq"),
         F.lit(None).cast("string").alias("command"), "merchant_id", "amount_cents", "fee_bps", "code_version",
         "config_version", F.lit(None).cast("long").alias("source_txid"), F.col("updated_at").alias("ts"),
         "fee_cents", "merchant_net_cents", "status", "captured_cents", "refunded_cents", "row_version")
@@ -223,7 +225,8 @@ def seed_rows(payments: DataFrame) -> DataFrame:
 def fold_commands(commands: DataFrame, seed: DataFrame | None = None) -> DataFrame:
     """Apply every command per payment in ``seq`` order; returns :data:`TRANSITIONS` rows.
 
-    ``seed`` optionally gives stored payment state to start from. One shuffle on
+    ``seed`` optionally gives stored payment state to start from; with a column ``last_seq``, commands
+    up to that one were applied before and are skipped. One shuffle on
     ``payment_id`` and a sort within each partition bring each payment's rows together in
     order; exact repeats of a command end up adjacent and are skipped.
     """

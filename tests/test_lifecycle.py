@@ -6,12 +6,14 @@ import datetime as dt
 import os
 import random
 import tempfile
+import time
 
 from pyspark.sql import functions as F
 
 from ledgermend.operators import checks, lifecycle
 from ledgermend.schemas import COMMANDS_SCHEMA
 from ledgermend.streaming import jobs as streams
+from ledgermend.streaming import running
 
 from comparing import rows_of
 
@@ -231,3 +233,43 @@ def test_windows_and_fold_give_equal_transitions(spark):
     more = _random_commands(spark, rng).filter("command = 'REFUND'")
     seed = payments.join(more.select("payment_id"), "payment_id", "left_semi")
     assert rows_of(lifecycle.refund_transitions(more, payments)) == rows_of(lifecycle.fold_commands(more, seed=seed))
+
+
+def _stream(spark, parts):
+    """The live lifecycle over an invented log that arrives in ``parts``, each a micro-batch and a call of its own."""
+    root = tempfile.mkdtemp(prefix="lifecycle-test-")
+    for i, part in enumerate(parts):
+        part.coalesce(1).write.parquet(f"{root}/source/payment_commands-{i}.parquet")
+        life = streams.payment_lifecycle_stream(spark, f"{root}/source", f"{root}/out", f"{root}/checkpoint")
+    return life
+
+
+def test_stream_continues_from_stored_states(spark, monkeypatch):
+    monkeypatch.setattr(running, "MERGED_BATCHES", 2)
+    commands = _random_commands(spark, random.Random(5), 1200).localCheckpoint()
+    # Each part also repeats commands of the one before.
+    life = _stream(spark, [commands.filter(F.col("seq").between(i * 300 - 100, i * 300 + 299)) for i in range(4)])
+    batch = lifecycle.payment_lifecycle(commands)
+    assert rows_of(life.payments) == rows_of(batch.payments)
+    for output in ("ledger", "outbox", "rejects"):
+        assert rows_of(getattr(life, output)) == rows_of(getattr(batch, output))
+
+
+def test_stream_ignores_commands_older_than_a_rejected_one(spark):
+    log = [_cmd(9, "REFUND", "p", amount=10)], [_cmd(8, "AUTHORIZE", "p", "m", 100), _cmd(9, "REFUND", "p", amount=10)]
+    life = _stream(spark, [spark.createDataFrame(rows, COMMANDS_SCHEMA) for rows in log])
+    assert life.payments.count() == 0
+    assert [r["seq"] for r in life.rejects.collect()] == [9]
+
+
+def test_stream_of_many_payments_takes_little_longer_than_the_fold(spark):
+    commands = spark.range(200_000).selectExpr(
+        "id AS seq", "'DIRECT_CAPTURE' AS command", "concat('p', id) AS payment_id", "'m' AS merchant_id",
+        "100L AS amount_cents", "290 AS fee_bps", "'app-1' AS code_version", "'fees-v3' AS config_version",
+        "id AS source_txid", "TIMESTAMP '2026-05-01' AS ts")
+    _stream(spark, [commands.limit(10)])
+    started = time.monotonic()
+    lifecycle.fold_commands(commands).write.format("noop").mode("overwrite").save()
+    folded = time.monotonic()
+    assert _stream(spark, [commands]).payments.count() == 200_000
+    assert time.monotonic() - folded < 10 + 3 * (folded - started)
